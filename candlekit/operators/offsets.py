@@ -77,3 +77,26 @@ def commit_rows(landed_after: DataFrame, loaded: DataFrame, job: str = LOAD_JOB)
     marks = landed_after.join(loaded_series, schemas.SERIES_KEY, "left_semi").groupBy(*schemas.SERIES_KEY).agg(
         F.max("timestamp").alias("last_processed_ts"))
     return marks.select(F.lit(job).alias("job_name"), *schemas.SERIES_KEY, "last_processed_ts")
+
+
+def landing_reconcile(store: DataFrame, landed: DataFrame) -> DataFrame:
+    """Keys whose landing state is not the stored row: missing, extra or differing.
+
+    Landed copies are collapsed to distinct rows before the comparison, and a key counts as
+    'same' when any landed row equals the stored row in id and all five values.
+    """
+    counts = landed.groupBy(*schemas.NATURAL_KEY).agg(F.count(F.lit(1)).alias("landed_rows"))
+    distinct_landed = landed.dropDuplicates()
+    cond = [distinct_landed[k] == store[k] for k in schemas.NATURAL_KEY] + [
+        distinct_landed[c].eqNullSafe(store[c]) for c in ["id", *schemas.VALUE_COLUMNS]]
+    matched = store.join(distinct_landed, cond, "left_semi").select(*schemas.NATURAL_KEY).withColumn(
+        "_same", F.lit(True))
+    stored = store.select(*schemas.NATURAL_KEY, F.col("id").alias("store_id"))
+    both = stored.join(counts, schemas.NATURAL_KEY, "full_outer").join(matched, schemas.NATURAL_KEY, "left")
+    status = (
+        F.when(F.col("landed_rows").isNull(), "missing")
+        .when(F.col("store_id").isNull(), "extra")
+        .when(F.col("_same").isNull(), "differs")
+    )
+    return both.select(*schemas.NATURAL_KEY, status.alias("status"), "store_id", "landed_rows").where(
+        F.col("status").isNotNull())

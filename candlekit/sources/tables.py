@@ -55,19 +55,28 @@ def _write_slice(df: DataFrame) -> DataFrame:
     return df.repartition("symbol", "interval", slice_col).sortWithinPartitions("symbol", "interval", "timestamp")
 
 
-def append_partitioned(df: DataFrame, path: str) -> None:
+def append_partitioned(df: DataFrame, path: str, clustered=False) -> None:
     """Append rows to a table partitioned by symbol and interval."""
     (
-        _write_slice(df).write.mode("append")
+        (df if clustered else _write_slice(df)).write.mode("append")
         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
         .partitionBy(*schemas.SERIES_KEY)
         .parquet(path)
     )
 
 
-def replace_partitions(df: DataFrame, path: str, partition_cols=tuple(schemas.SERIES_KEY)) -> None:
-    """Replace exactly the partitions present in ``df``; other partitions stay untouched."""
-    writer_df = _write_slice(df) if "timestamp" in df.columns else df.repartition(*partition_cols)
+def replace_partitions(df: DataFrame, path: str, partition_cols=tuple(schemas.SERIES_KEY), clustered=False) -> None:
+    """Replace exactly the partitions present in ``df``; other partitions stay untouched.
+
+    ``clustered`` says the rows are already hash-clustered by series and sorted by time (the
+    output of a per-series window), so they are written as they are, without a shuffle.
+    """
+    if clustered:
+        writer_df = df
+    elif "timestamp" in df.columns and list(partition_cols) == schemas.SERIES_KEY:
+        writer_df = _write_slice(df)
+    else:
+        writer_df = df.repartition(*partition_cols)
     (
         writer_df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

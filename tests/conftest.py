@@ -16,9 +16,7 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         # Tests run on one machine, so a local folder stands in for the shared checkpoint folder.
-        folder = tempfile.mkdtemp(prefix="candlekit-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="candlekit-ckpt-"))
     yield session
 
 
