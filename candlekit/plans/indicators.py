@@ -65,7 +65,7 @@ def flag_volatility_anomalies(metrics: DataFrame, k: float = 3.0, baseline_rows:
     return (
         metrics.select("symbol", "interval", "timestamp", "vol_5", baseline.alias("baseline"))
         .where(F.col("vol_5").isNotNull() & (F.col("baseline") > 0) & (F.col("vol_5") > F.lit(k) * F.col("baseline")))
-        .withColumn("ratio", F.col("vol_5") / F.col("baseline"))
+        .withColumn("ratio", F.try_divide(F.col("vol_5"), F.col("baseline")))
     )
 
 
