@@ -27,7 +27,8 @@ def _as_text(candles: DataFrame) -> DataFrame:
 
 def write_candle_csv(candles: DataFrame, path: str) -> None:
     (_as_text(candles).write.mode("overwrite").option("header", "true").option("nullValue", "")
-     .option("emptyValue", "\"\"").csv(path))
+     .option("emptyValue", "\"\"").option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def write_candle_json(candles: DataFrame, path: str) -> None:
@@ -36,6 +37,7 @@ def write_candle_json(candles: DataFrame, path: str) -> None:
 
 def read_candle_csv(spark, path: str) -> DataFrame:
     return (spark.read.schema(schemas.CANDLES).option("header", "true").option("mode", "FAILFAST")
+            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("timestampFormat", TIMESTAMP_FORMAT).csv(path))
 
 
