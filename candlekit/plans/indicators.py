@@ -89,3 +89,58 @@ def approx_return_quantiles(spark, tables_dir, accuracy: int = 10_000) -> DataFr
                 F.col("q")[2].alias("p95"))
     )
 
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names) stating what
+# the indicator queries return; the tests compare the Spark plans with it.
+LANDED_METRICS_SQL = """
+WITH landed AS (
+  SELECT * FROM bronze_candles
+  QUALIFY row_number() OVER (PARTITION BY symbol, "interval", "timestamp" ORDER BY id) = 1
+), metrics AS (
+  SELECT *,
+    avg(close) OVER w5 AS ma_5, avg(close) OVER w15 AS ma_15, avg(close) OVER w60 AS ma_60,
+    stddev_samp(close) OVER w5 AS vol_5, stddev_samp(close) OVER w15 AS vol_15,
+    CASE WHEN lag(close) OVER w <> 0
+         THEN (close - lag(close) OVER w)::DOUBLE / (lag(close) OVER w)::DOUBLE END AS returns_1,
+    avg(volume) OVER w5 AS vol_ma_5, avg(volume) OVER w15 AS vol_ma_15,
+    CASE WHEN sum(close) OVER w5 * count(close) OVER w15 > sum(close) OVER w15 * count(close) OVER w5 THEN 1
+         WHEN sum(close) OVER w5 * count(close) OVER w15 < sum(close) OVER w15 * count(close) OVER w5 THEN -1
+         ELSE 0 END AS trend_signal
+  FROM landed
+  WINDOW w AS (PARTITION BY symbol, "interval" ORDER BY "timestamp"),
+         w5 AS (PARTITION BY symbol, "interval" ORDER BY "timestamp" ROWS BETWEEN 5 PRECEDING AND CURRENT ROW),
+         w15 AS (PARTITION BY symbol, "interval" ORDER BY "timestamp" ROWS BETWEEN 15 PRECEDING AND CURRENT ROW),
+         w60 AS (PARTITION BY symbol, "interval" ORDER BY "timestamp" ROWS BETWEEN 60 PRECEDING AND CURRENT ROW)
+)
+"""
+
+MOVING_AVERAGES_SQL = LANDED_METRICS_SQL + """
+SELECT symbol, "interval", "timestamp", ma_5, ma_15, ma_60 FROM metrics"""
+
+ROLLING_VOLATILITY_SQL = LANDED_METRICS_SQL + """
+SELECT symbol, "interval", "timestamp", vol_5, vol_15 FROM metrics"""
+
+SIMPLE_RETURNS_SQL = LANDED_METRICS_SQL + """
+SELECT symbol, "interval", "timestamp", returns_1 FROM metrics"""
+
+VOLUME_AVERAGES_SQL = LANDED_METRICS_SQL + """
+SELECT symbol, "interval", "timestamp", vol_ma_5, vol_ma_15 FROM metrics"""
+
+TREND_SIGNAL_SQL = LANDED_METRICS_SQL + """
+SELECT symbol, "interval", "timestamp", trend_signal,
+       CASE trend_signal WHEN 1 THEN 'bullish' WHEN -1 THEN 'bearish' ELSE 'neutral' END AS trend
+FROM metrics"""
+
+TREND_CHANGES_SQL = LANDED_METRICS_SQL + """
+SELECT symbol, "interval", "timestamp", previous_signal, trend_signal, close FROM (
+  SELECT *, lag(trend_signal) OVER (PARTITION BY symbol, "interval" ORDER BY "timestamp") AS previous_signal
+  FROM metrics)
+WHERE previous_signal IS NOT NULL AND previous_signal <> trend_signal"""
+
+VOLATILITY_ANOMALIES_SQL = LANDED_METRICS_SQL + """
+SELECT symbol, "interval", "timestamp", vol_5, baseline, vol_5 / baseline AS ratio FROM (
+  SELECT *, avg(vol_5) OVER (PARTITION BY symbol, "interval" ORDER BY "timestamp"
+                             ROWS BETWEEN 60 PRECEDING AND 1 PRECEDING) AS baseline
+  FROM metrics)
+WHERE vol_5 IS NOT NULL AND baseline > 0 AND vol_5 > 3 * baseline"""

@@ -10,7 +10,7 @@ from candlekit.functions.intervals import shortness
 from candlekit.functions.timefmt import floor_to, instant_literal, seconds_between, utc_date, utc_day_text
 from candlekit.operators import snapshot as snap
 from candlekit.operators.report import narrate, report_figures, with_prompt
-from candlekit.plans.indicators import landed_candles, landed_metrics
+from candlekit.plans.indicators import LANDED_METRICS_SQL, landed_candles, landed_metrics
 from candlekit.sources.tables import read_table
 from candlekit.operators.indicators import with_indicators
 
@@ -183,3 +183,41 @@ def report_backfill(spark, tables_dir, k: int = 5) -> DataFrame:
                                      F.col("bearish_count"), F.col("lines"), k).alias("statistics"))
 
 
+
+
+# Reference SQL (DuckDB dialect) for the snapshot-based queries.
+
+SNAPSHOT_SQL = LANDED_METRICS_SQL + """
+, snapshot AS (
+  SELECT symbol, "interval", "timestamp", close, ma_5, ma_15, vol_5, trend_signal FROM metrics
+  QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY "timestamp" DESC,
+    CASE "interval" WHEN '1m' THEN 1 WHEN '5m' THEN 2 WHEN '15m' THEN 3 WHEN '1h' THEN 4 ELSE 5 END,
+    "interval") = 1
+)
+"""
+
+LATEST_SNAPSHOT_SQL = SNAPSHOT_SQL + "SELECT * FROM snapshot"
+
+MARKET_SUMMARY_SQL = SNAPSHOT_SQL + """
+SELECT count(*)::BIGINT AS total_stocks, avg(vol_5) AS avg_volatility,
+       count(*) FILTER (WHERE trend_signal = 1)::BIGINT AS bullish_count,
+       count(*) FILTER (WHERE trend_signal = -1)::BIGINT AS bearish_count
+FROM snapshot"""
+
+TOP_VOLATILE_SQL = SNAPSHOT_SQL + """
+SELECT rank, symbol, vol_5, trend_signal, ma_5, ma_15 FROM (
+  SELECT *, row_number() OVER (ORDER BY vol_5 DESC NULLS LAST, symbol)::INT AS rank FROM snapshot)
+WHERE rank <= 5"""
+
+LATEST_PER_SERIES_SQL = LANDED_METRICS_SQL + """
+SELECT symbol, "interval", "timestamp", close, ma_5, ma_15, ma_60, vol_5, trend_signal FROM metrics
+QUALIFY row_number() OVER (PARTITION BY symbol, "interval" ORDER BY "timestamp" DESC) = 1"""
+
+TOP_VOLATILE_PER_INTERVAL_SQL = LANDED_METRICS_SQL + """
+, latest AS (
+  SELECT * FROM metrics
+  QUALIFY row_number() OVER (PARTITION BY symbol, "interval" ORDER BY "timestamp" DESC) = 1)
+SELECT "interval", rank, symbol, vol_5, trend_signal FROM (
+  SELECT *, row_number() OVER (PARTITION BY "interval" ORDER BY vol_5 DESC NULLS LAST, symbol)::INT AS rank
+  FROM latest)
+WHERE rank <= 5"""

@@ -96,3 +96,106 @@ def approx_active_symbols(spark, tables_dir, rsd: float = 0.01) -> DataFrame:
     store = _store(spark, tables_dir)
     return store.groupBy(floor_to(F.col("timestamp"), 3600).alias("hour")).agg(
         F.approx_count_distinct("symbol", rsd).alias("active"))
+
+
+# Reference SQL (DuckDB dialect) for the store queries.
+_ISO = """strftime(timezone('UTC', "timestamp"), '%Y-%m-%dT%H:%M:%S') || '+00:00'"""
+_PRICES = f"""{_ISO} AS "timestamp", open::DOUBLE AS open, high::DOUBLE AS high, low::DOUBLE AS low,
+       close::DOUBLE AS close, volume::DOUBLE AS volume"""
+
+PRICE_LOOKUP_SQL = f"""
+SELECT rank, {_PRICES} FROM (
+  SELECT *, row_number() OVER (ORDER BY "timestamp" DESC)::INT AS rank FROM market_candles
+  WHERE symbol = 'BTC-USD' AND "interval" = '1m')
+WHERE rank <= 500"""
+
+RECENT_PRICES_ALL_SERIES_SQL = f"""
+SELECT symbol, "interval", rank, {_PRICES} FROM (
+  SELECT *, row_number() OVER (PARTITION BY symbol, "interval" ORDER BY "timestamp" DESC)::INT AS rank
+  FROM market_candles)
+WHERE rank <= 500"""
+
+_BARS = """arg_min_null(open, "timestamp") AS open, max(high) AS high, min(low) AS low,
+       arg_max_null(close, "timestamp") AS close, sum(volume)::DECIMAL(20,8) AS volume"""
+
+ROLLUP_BARS_SQL = f"""
+SELECT symbol, iv AS "interval", make_timestamptz(epoch_us("timestamp") // (secs * 1000000::BIGINT) * secs * 1000000::BIGINT)
+         AS "timestamp", {_BARS}, count(*)::BIGINT AS minutes
+FROM market_candles, (VALUES ('5m', 300), ('15m', 900), ('1h', 3600)) g(iv, secs)
+WHERE "interval" = '1m'
+GROUP BY symbol, iv, 3"""
+
+DAILY_BARS_SQL = f"""
+SELECT symbol, timezone('UTC', "timestamp")::DATE AS date, {_BARS}, count(*)::BIGINT AS hours
+FROM market_candles WHERE "interval" = '1h' GROUP BY ALL"""
+
+DAILY_RETURNS_SQL = f"""
+WITH daily AS ({DAILY_BARS_SQL}),
+r AS (
+  SELECT symbol, date, close,
+         CASE WHEN lag(close) OVER w <> 0
+              THEN (close - lag(close) OVER w)::DOUBLE / (lag(close) OVER w)::DOUBLE END AS daily_return
+  FROM daily WINDOW w AS (PARTITION BY symbol ORDER BY date))
+SELECT symbol, date, close, daily_return,
+       CASE WHEN daily_return IS NOT NULL
+            THEN rank() OVER (PARTITION BY date ORDER BY daily_return DESC NULLS LAST)::INT END AS rank
+FROM r"""
+
+_REASONS = """list_sort(list_filter([
+    CASE WHEN "interval" NOT IN ('1m', '5m', '15m', '1h') THEN 'unknown_interval' END,
+    CASE WHEN "interval" IN ('1m', '5m', '15m', '1h') AND epoch_us("timestamp") %
+         (CASE "interval" WHEN '1m' THEN 60 WHEN '5m' THEN 300 WHEN '15m' THEN 900 ELSE 3600 END * 1000000::BIGINT) <> 0
+         THEN 'misaligned_time' END,
+    CASE WHEN open IS NULL OR high IS NULL OR low IS NULL OR close IS NULL THEN 'null_price' END,
+    CASE WHEN volume IS NULL THEN 'null_volume' END,
+    CASE WHEN open <= 0 OR high <= 0 OR low <= 0 OR close <= 0 THEN 'non_positive_price' END,
+    CASE WHEN volume < 0 THEN 'negative_volume' END,
+    CASE WHEN low > high THEN 'low_above_high' END,
+    CASE WHEN open < low OR open > high THEN 'open_outside_range' END,
+    CASE WHEN close < low OR close > high THEN 'close_outside_range' END], lambda x: x IS NOT NULL))"""
+
+VALIDATE_CANDLES_SQL = f"""
+SELECT id, symbol, "interval", "timestamp", reasons FROM (SELECT *, {_REASONS} AS reasons FROM market_candles)
+WHERE len(reasons) > 0"""
+
+CLEAN_CANDLES_SQL = f"""
+SELECT id, symbol, "interval", "timestamp", open, high, low, close, volume
+FROM (SELECT *, {_REASONS} AS reasons FROM market_candles) WHERE len(reasons) = 0"""
+
+_LENGTH = """CASE "interval" WHEN '1m' THEN 60 WHEN '5m' THEN 300 WHEN '15m' THEN 900 WHEN '1h' THEN 3600 END"""
+
+SERIES_GAPS_SQL = f"""
+SELECT symbol, "interval", make_timestamptz(epoch_us(earlier) + len) AS gap_start,
+       make_timestamptz(epoch_us("timestamp") - len) AS gap_end,
+       ((epoch_us("timestamp") - epoch_us(earlier)) // len - 1)::BIGINT AS missing
+FROM (
+  SELECT *, {_LENGTH}::BIGINT * 1000000 AS len,
+         lag("timestamp") OVER (PARTITION BY symbol, "interval" ORDER BY "timestamp") AS earlier
+  FROM market_candles WHERE "interval" IN ('1m', '5m', '15m', '1h'))
+WHERE epoch_us("timestamp") - epoch_us(earlier) > len"""
+
+DAILY_COVERAGE_SQL = f"""
+SELECT symbol, "interval", timezone('UTC', "timestamp")::DATE AS date, count(*)::BIGINT AS candles,
+       (86400 // {_LENGTH})::BIGINT AS expected, count(*) / (86400 // {_LENGTH}) AS coverage
+FROM market_candles WHERE "interval" IN ('1m', '5m', '15m', '1h') GROUP BY 1, 2, 3"""
+
+SYMBOL_COVERAGE_SQL = """
+WITH stats AS (
+  SELECT symbol, count(DISTINCT "interval")::BIGINT AS series, count(*)::BIGINT AS candles,
+         min("timestamp") AS first_ts, max("timestamp") AS last_ts
+  FROM market_candles GROUP BY symbol),
+listed AS (SELECT * FROM symbols QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY id) = 1)
+SELECT s.*, l.id IS NOT NULL AS listed, l.name, l.active FROM stats s LEFT JOIN listed l USING (symbol)"""
+
+SYMBOL_MISMATCHES_SQL = """
+WITH traded AS (SELECT DISTINCT symbol FROM market_candles),
+listed AS (SELECT DISTINCT symbol FROM symbols),
+nf_traded AS (SELECT replace(upper(trim(symbol)), '/', '-') AS nf, min(symbol) AS near FROM traded GROUP BY 1),
+nf_listed AS (SELECT replace(upper(trim(symbol)), '/', '-') AS nf, min(symbol) AS near FROM listed GROUP BY 1)
+SELECT 'unlisted' AS side, t.symbol, n.near AS near_match FROM traded t
+  LEFT JOIN nf_listed n ON n.nf = replace(upper(trim(t.symbol)), '/', '-')
+  WHERE t.symbol NOT IN (SELECT symbol FROM listed)
+UNION ALL
+SELECT 'untraded', l.symbol, n.near FROM listed l
+  LEFT JOIN nf_traded n ON n.nf = replace(upper(trim(l.symbol)), '/', '-')
+  WHERE l.symbol NOT IN (SELECT symbol FROM traded)"""
