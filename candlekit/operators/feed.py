@@ -32,29 +32,37 @@ def _is_integer(value: Column) -> Column:
 
 def classify_payloads(feed: DataFrame) -> DataFrame:
     """One row per distinct response with the parsed bars (``bars``) and a ``reason`` that
-    is null for accepted responses. Re-delivered copies (same fetch_id) count once."""
-    parsed = feed.dropDuplicates().select(
-        *feed.columns, F.try_parse_json("payload").alias("_v"))
-    bars = F.try_variant_get(F.col("_v"), "$", "array<variant>")
-    withbars = parsed.select(*feed.columns, "_v", bars.alias("bars"))
+    is null for accepted responses. Re-delivered copies (same fetch_id) count once.
+
+    Copies are collapsed by a buffer-free hash aggregate (map-side first). Each payload is
+    parsed once: the parsed value and the bar array are separate projected columns that
+    the checks and the decoder reference, so the optimizer does not re-inline the parse.
+    """
+    cols = feed.columns
+    parsed = feed.dropDuplicates().select(*cols, F.try_parse_json("payload").alias("_v"))
+    shaped = parsed.select(*cols, F.col("_v").isNull().alias("_bad_json"),
+                           F.try_variant_get(F.col("_v"), "$", "array<variant>").alias("bars"))
     short = F.exists("bars", lambda e: F.coalesce(F.size(_items(e)) < 6, F.lit(True)))
     bad_time = F.exists("bars", lambda e: ~_is_integer(F.try_variant_get(e, "$[0]", "variant")))
     reason = (
         F.when(F.col("payload").isNull(), "null_payload")
         .when(~F.coalesce(is_known_interval(F.col("interval")), F.lit(False)), "unknown_interval")
-        .when(F.col("_v").isNull(), "not_json")
+        .when(F.col("_bad_json"), "not_json")
         .when(F.col("bars").isNull(), "not_array")
         .when(short, "short_row")
         .when(bad_time, "bad_time")
     )
-    return withbars.select(*feed.columns, "bars", reason.alias("reason"))
+    return shaped.select(*cols, "bars", reason.alias("reason"))
 
 
 def decode_bars(classified: DataFrame) -> DataFrame:
-    """One candle per bar of every accepted response, with its 0-based position."""
-    ok = classified.where(F.col("reason").isNull())
-    exploded = ok.select("fetch_id", "fetched_at", "symbol", "interval",
-                         F.posexplode("bars").alias("position", "bar"))
+    """One candle per bar of every accepted response, with its 0-based position.
+
+    Rejected responses explode an empty value instead of being filtered out, which keeps
+    the parse from being pushed into a filter below the deduplication."""
+    accepted_bars = F.when(F.col("reason").isNull(), F.col("bars"))
+    exploded = classified.select("fetch_id", "fetched_at", "symbol", "interval",
+                                 F.posexplode(accepted_bars).alias("position", "bar"))
     item = F.try_variant_get(F.col("bar"), "$", "array<variant>")
     exploded = exploded.select("fetch_id", "position", "fetched_at", "symbol", "interval", item.alias("items"))
 
