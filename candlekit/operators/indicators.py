@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from candlekit import schemas
 
 SHORT, MEDIUM, LONG = 5, 15, 60
-# Decimal type for frame counts: wide enough for any frame and narrow enough that
-# sum(decimal(20,8)) * count keeps all eight decimals within 38 digits.
+# Decimal type for frame counts: wide enough for the longest frame and narrow enough that a
+# frame sum (decimal(31,8)) times a count keeps all eight decimals within 38 digits.
 COUNT_DECIMAL = "decimal(6,0)"
 
 
@@ -29,11 +29,6 @@ def trailing(preceding: int):
     return series_window().rowsBetween(-preceding, 0)
 
 
-def trailing_mean(col: str, preceding: int) -> Column:
-    frame = trailing(preceding)
-    return F.sum(col).over(frame).cast("double") / F.count(col).over(frame)
-
-
 def trailing_stddev(col: str, preceding: int) -> Column:
     return F.stddev_samp(F.col(col).cast("double")).over(trailing(preceding))
 
@@ -43,38 +38,57 @@ def one_bar_return(col: str = "close") -> Column:
     return F.try_divide((F.col(col) - prev).cast("double"), prev.cast("double"))
 
 
-def trend_state(col: str = "close", short: int = SHORT, medium: int = MEDIUM) -> Column:
-    """1 when the short mean is above the medium mean, -1 when below, else 0 (also for nulls)."""
-    fs, fm = trailing(short), trailing(medium)
-    lhs = F.sum(col).over(fs) * F.count(col).over(fm).cast(COUNT_DECIMAL)
-    rhs = F.sum(col).over(fm) * F.count(col).over(fs).cast(COUNT_DECIMAL)
-    return F.when(lhs > rhs, F.lit(1)).when(lhs < rhs, F.lit(-1)).otherwise(F.lit(0)).cast("int")
-
-
 def trend_label(signal: Column) -> Column:
     return F.when(signal == 1, "bullish").when(signal == -1, "bearish").otherwise("neutral")
 
 
-def indicator_columns() -> dict:
-    """The nine indicator expressions, by output name."""
-    return {
-        "ma_5": trailing_mean("close", SHORT),
-        "ma_15": trailing_mean("close", MEDIUM),
-        "ma_60": trailing_mean("close", LONG),
-        "vol_5": trailing_stddev("close", SHORT),
-        "vol_15": trailing_stddev("close", MEDIUM),
-        "returns_1": one_bar_return("close"),
-        "vol_ma_5": trailing_mean("volume", SHORT),
-        "vol_ma_15": trailing_mean("volume", MEDIUM),
-        "trend_signal": trend_state("close"),
-    }
+def _running():
+    return series_window().rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _frame_sum(name: str, preceding: int) -> Column:
+    """Exact sum over the current row and ``preceding`` rows: a difference of running sums."""
+    before = F.lag(name, preceding + 1).over(series_window())
+    return F.col(name) - F.coalesce(before, F.lit(0))
 
 
 def with_indicators(candles: DataFrame, names=None) -> DataFrame:
     """Add indicator columns to candles holding one row per natural key.
 
-    ``names`` selects a subset; unused indicators are never computed.
+    Frame sums and counts are differences of exact running decimal sums (incremental frames
+    and fixed-offset lags, constant work per row whatever the frame length), so every mean
+    and the trend comparison stay exact. Standard deviations use their own short frames.
+    ``names`` selects a subset; unused indicators are pruned by the optimizer.
     """
-    exprs = indicator_columns()
-    wanted = names or list(exprs)
-    return candles.select("*", *[exprs[n].alias(n) for n in wanted])
+    wanted = names or INDICATORS
+    base = candles.columns
+    running = candles.select(
+        "*",
+        F.sum("close").over(_running()).alias("_sc"), F.count("close").over(_running()).alias("_nc"),
+        F.sum("volume").over(_running()).alias("_sv"), F.count("volume").over(_running()).alias("_nv"),
+        trailing_stddev("close", SHORT).alias("_vol_5"), trailing_stddev("close", MEDIUM).alias("_vol_15"),
+        one_bar_return("close").alias("_returns_1"),
+    )
+    frames = running.select(
+        *base, "_vol_5", "_vol_15", "_returns_1",
+        *[_frame_sum(f"_s{c}", n).alias(f"_s{c}{n}") for c in "cv" for n in (SHORT, MEDIUM, LONG)],
+        *[_frame_sum(f"_n{c}", n).alias(f"_n{c}{n}") for c in "cv" for n in (SHORT, MEDIUM, LONG)],
+    )
+
+    def mean(c, n):
+        # a frame without values has sum 0 and count 0: its mean is null
+        return F.try_divide(F.col(f"_s{c}{n}").cast("double"), F.col(f"_n{c}{n}"))
+
+    lhs = F.col(f"_sc{SHORT}") * F.col(f"_nc{MEDIUM}").cast(COUNT_DECIMAL)
+    rhs = F.col(f"_sc{MEDIUM}") * F.col(f"_nc{SHORT}").cast(COUNT_DECIMAL)
+    trend = (F.when(F.col(f"_nc{SHORT}") == 0, F.lit(0)).when(lhs > rhs, F.lit(1)).when(lhs < rhs, F.lit(-1))
+             .otherwise(F.lit(0)).cast("int"))
+    exprs = {
+        "ma_5": mean("c", SHORT), "ma_15": mean("c", MEDIUM), "ma_60": mean("c", LONG),
+        "vol_5": F.col("_vol_5"), "vol_15": F.col("_vol_15"), "returns_1": F.col("_returns_1"),
+        "vol_ma_5": mean("v", SHORT), "vol_ma_15": mean("v", MEDIUM), "trend_signal": trend,
+    }
+    return frames.select(*base, *[exprs[n].alias(n) for n in wanted])
+
+
+INDICATORS = ["ma_5", "ma_15", "ma_60", "vol_5", "vol_15", "returns_1", "vol_ma_5", "vol_ma_15", "trend_signal"]
