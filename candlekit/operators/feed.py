@@ -136,3 +136,21 @@ def ingest_lag(decoded: DataFrame, store: DataFrame) -> DataFrame:
     both = fed.join(stored, schemas.SERIES_KEY, "full_outer")
     return both.select(*schemas.SERIES_KEY, "newest_fed", "newest_stored",
                        seconds_between(F.col("newest_fed"), F.col("newest_stored")).alias("lag_seconds"))
+
+
+def frozen_partial_bars(decoded: DataFrame, store: DataFrame) -> DataFrame:
+    """Stored candles whose values differ from the latest version the feed delivered for the
+    same key: bars stored before their bucket closed and never updated afterwards.
+
+    The feed side is reduced to its last arrival per key before the join (one row per key),
+    so the join is one-to-one whatever the number of overlapping responses."""
+    order = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
+    last = decoded.groupBy(*schemas.NATURAL_KEY).agg(
+        F.max_by(F.struct(*[F.col(c) for c in schemas.VALUE_COLUMNS]), order).alias("latest"),
+        F.max("fetched_at").alias("last_fetched_at"))
+    stored = store.select("id", *schemas.NATURAL_KEY, F.struct(*[F.col(c) for c in schemas.VALUE_COLUMNS]).alias("kept"))
+    both = stored.join(last, schemas.NATURAL_KEY)
+    return both.where(~F.col("kept").eqNullSafe(F.col("latest"))).select(
+        "id", *schemas.NATURAL_KEY, F.col("kept.close").alias("stored_close"),
+        F.col("latest.close").alias("latest_close"), F.col("kept.volume").alias("stored_volume"),
+        F.col("latest.volume").alias("latest_volume"), "last_fetched_at")

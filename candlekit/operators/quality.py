@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from candlekit import schemas
 from candlekit.functions.intervals import interval_seconds, is_known_interval
-from candlekit.functions.timefmt import MICROS, utc_date
+from candlekit.functions.timefmt import MICROS, seconds_between, utc_date
 
 PRICES = ["open", "high", "low", "close"]
 
@@ -53,3 +53,29 @@ def daily_coverage(store: DataFrame) -> DataFrame:
     expected = (F.lit(86_400) / interval_seconds(F.col("interval"))).cast("long")
     return counts.select(*schemas.SERIES_KEY, "date", "candles", expected.alias("expected")).withColumn(
         "coverage", F.col("candles") / F.col("expected"))
+
+
+def series_health(store: DataFrame, gaps: DataFrame, failures: DataFrame, seeded: DataFrame,
+                  fed: DataFrame) -> DataFrame:
+    """One row per stored series for operations: size and span, gap runs and missing
+    buckets, candles failing a check, and how far the load offset and the store trail.
+
+    Every input is first reduced to one row per series, so the joins are one-to-one.
+    """
+    base = store.groupBy(*schemas.SERIES_KEY).agg(
+        F.count(F.lit(1)).alias("candles"), F.min("timestamp").alias("first_ts"),
+        F.max("timestamp").alias("last_ts"))
+    gap_stats = gaps.groupBy(*schemas.SERIES_KEY).agg(
+        F.count(F.lit(1)).alias("gap_runs"), F.sum("missing").alias("missing_buckets"))
+    failed = failures.groupBy(*schemas.SERIES_KEY).agg(F.count(F.lit(1)).alias("failed_checks"))
+    newest_fed = fed.groupBy(*schemas.SERIES_KEY).agg(F.max("timestamp").alias("newest_fed"))
+    offs = seeded.select(*schemas.SERIES_KEY, F.col("last_processed_ts").alias("load_offset"))
+    out = (base.join(gap_stats, schemas.SERIES_KEY, "left").join(failed, schemas.SERIES_KEY, "left")
+           .join(offs, schemas.SERIES_KEY, "left").join(newest_fed, schemas.SERIES_KEY, "left"))
+    return out.select(
+        *schemas.SERIES_KEY, "candles", "first_ts", "last_ts",
+        F.coalesce("gap_runs", F.lit(0)).alias("gap_runs"),
+        F.coalesce("missing_buckets", F.lit(0)).cast("long").alias("missing_buckets"),
+        F.coalesce("failed_checks", F.lit(0)).alias("failed_checks"),
+        seconds_between(F.col("last_ts"), F.col("load_offset")).alias("load_lag_seconds"),
+        seconds_between(F.col("newest_fed"), F.col("last_ts")).alias("ingest_lag_seconds"))

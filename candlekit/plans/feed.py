@@ -55,3 +55,8 @@ def ingest_counts(spark, tables_dir) -> DataFrame:
     """Per series, how many candles an ingest run over these tables stores."""
     return new_candle_keys(spark, tables_dir).groupBy(*schemas.SERIES_KEY).agg(
         F.count(F.lit(1)).alias("stored"))
+
+
+def frozen_partial_bars(spark, tables_dir) -> DataFrame:
+    """Stored candles that still hold values the feed later revised (stored unfinished)."""
+    return ops.frozen_partial_bars(ops.decode_feed(_feed(spark, tables_dir)), _store(spark, tables_dir))

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 from candlekit import schemas
 from candlekit.functions.timefmt import floor_to
 from candlekit.operators import bars, prices, quality
+from candlekit.operators import feed as feed_ops
+from candlekit.operators import offsets as offset_ops
 from candlekit.operators import symbols as sym
 from candlekit.sources.tables import read_table
 
@@ -199,3 +201,12 @@ UNION ALL
 SELECT 'untraded', l.symbol, n.near FROM listed l
   LEFT JOIN nf_traded n ON n.nf = replace(upper(trim(l.symbol)), '/', '-')
   WHERE l.symbol NOT IN (SELECT symbol FROM traded)"""
+
+
+def series_health(spark, tables_dir) -> DataFrame:
+    """One operations row per stored series: size, span, gaps, failed checks and lags."""
+    store = _store(spark, tables_dir)
+    checked = quality.with_reasons(store).where(F.size("reasons") > 0)
+    seeded = offset_ops.seeded_offsets(store, read_table(spark, tables_dir, "job_offsets"))
+    fed = feed_ops.decode_feed(read_table(spark, tables_dir, "feed_payloads"))
+    return quality.series_health(store, quality.series_gaps(store), checked, seeded, fed)

@@ -35,10 +35,18 @@ def write_candle_json(candles: DataFrame, path: str) -> None:
     _as_text(candles).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 
+# Marker for a quoted empty field while reading; bare empty fields are nulls.
+_EMPTY_MARK = "\u0000"
+
+
 def read_candle_csv(spark, path: str) -> DataFrame:
-    return (spark.read.schema(schemas.CANDLES).option("header", "true").option("mode", "FAILFAST")
-            .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
-            .option("timestampFormat", TIMESTAMP_FORMAT).csv(path))
+    df = (spark.read.schema(schemas.CANDLES).option("header", "true").option("mode", "FAILFAST")
+          .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
+          .option("nullValue", "").option("emptyValue", _EMPTY_MARK)
+          .option("timestampFormat", TIMESTAMP_FORMAT).csv(path))
+    text = [f.name for f in schemas.CANDLES.fields if f.dataType.simpleString() == "string"]
+    return df.select(*[F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c) if c in text
+                       else F.col(c) for c in df.columns])
 
 
 def read_candle_json(spark, path: str) -> DataFrame:

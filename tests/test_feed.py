@@ -126,3 +126,21 @@ def test_small_payloads(spark):
                        9: "null_payload"}
     unfinished = ops.unfinished_bars(ops.decode_feed(feed)).collect()
     assert [(r["fetch_id"], r["elapsed"]) for r in unfinished] == [(3, 0.0)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_frozen_partial_bars_match_reference(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    rows, _ = reference_decode(_feed_rows(tables))
+    latest = {}
+    for r in rows:
+        key, order = (r[3], r[4], _utc(r[5])), (_utc(r[2]), r[0], r[1])
+        if key not in latest or order > latest[key][0]:
+            latest[key] = (order, r[6:11])
+    expected = set()
+    for s in pq.read_table(f"{tables}/market_candles.parquet").to_pylist():
+        key = (s["symbol"], s["interval"], _utc(s["timestamp"]))
+        if key in latest and tuple(s[c] for c in schemas.VALUE_COLUMNS) != latest[key][1]:
+            expected.add(s["id"])
+    got = {r["id"] for r in plans.frozen_partial_bars(spark, tables).collect()}
+    assert got == expected
