@@ -221,3 +221,45 @@ SELECT "interval", rank, symbol, vol_5, trend_signal FROM (
   SELECT *, row_number() OVER (PARTITION BY "interval" ORDER BY vol_5 DESC NULLS LAST, symbol)::INT AS rank
   FROM latest)
 WHERE rank <= 5"""
+
+_NEWEST = '(SELECT max("timestamp") FROM bronze_candles)'
+
+SUMMARY_AS_OF_SQL = SNAPSHOT_SQL + f"""
+SELECT {_NEWEST} AS as_of, count(*)::BIGINT AS total_stocks, avg(vol_5) AS avg_volatility,
+       count(*) FILTER (WHERE trend_signal = 1)::BIGINT AS bullish_count,
+       count(*) FILTER (WHERE trend_signal = -1)::BIGINT AS bearish_count
+FROM snapshot"""
+
+STALE_SYMBOLS_SQL = SNAPSHOT_SQL + f"""
+SELECT symbol, "interval", "timestamp", (epoch_us({_NEWEST}) - epoch_us("timestamp")) // 1000000 AS age_seconds
+FROM snapshot WHERE epoch_us("timestamp") < epoch_us({_NEWEST}) - 7200000000"""
+
+HOURLY_BREADTH_SQL = LANDED_METRICS_SQL + """
+, per_hour AS (
+  SELECT symbol, epoch_us("timestamp") // 3600000000 AS hr, trend_signal FROM metrics
+  QUALIFY row_number() OVER (PARTITION BY symbol, epoch_us("timestamp") // 3600000000 ORDER BY "timestamp" DESC,
+    CASE "interval" WHEN '1m' THEN 1 WHEN '5m' THEN 2 WHEN '15m' THEN 3 WHEN '1h' THEN 4 ELSE 5 END, "interval") = 1),
+hours AS (SELECT unnest(range((SELECT min(hr) FROM per_hour) + 1, (SELECT max(hr) FROM per_hour) + 2)) AS h),
+state AS (SELECT h, symbol, arg_max(trend_signal, hr) AS sig FROM hours JOIN per_hour ON hr < h GROUP BY h, symbol)
+SELECT make_timestamptz(h * 3600000000) AS hour_end, count(*)::BIGINT AS total_stocks,
+       count(*) FILTER (WHERE sig = 1)::BIGINT AS bullish_count,
+       count(*) FILTER (WHERE sig = -1)::BIGINT AS bearish_count,
+       count(*) FILTER (WHERE sig = 0)::BIGINT AS neutral
+FROM state GROUP BY h"""
+
+REPORT_STATISTICS_SQL = SNAPSHOT_SQL + """
+, top AS (
+  SELECT *, row_number() OVER (ORDER BY vol_5 DESC NULLS LAST, symbol) AS rank FROM snapshot QUALIFY rank <= 5),
+lines AS (
+  SELECT list('- ' || symbol || ': vol=' || coalesce(printf('%.4f', vol_5), 'n/a') || ', trend='
+              || CASE trend_signal WHEN 1 THEN 'bullish' WHEN -1 THEN 'bearish' ELSE 'neutral' END
+              || ', MA5=' || coalesce(printf('%.2f', ma_5), 'n/a') || ', MA15=' || coalesce(printf('%.2f', ma_15), 'n/a')
+              ORDER BY rank) AS l FROM top),
+totals AS (
+  SELECT count(*) AS n, avg(vol_5) AS v, count(*) FILTER (WHERE trend_signal = 1) AS bull,
+         count(*) FILTER (WHERE trend_signal = -1) AS bear FROM snapshot)
+SELECT array_to_string(list_concat(
+  ['Total Stocks Analyzed: ' || n, 'Average Volatility: ' || coalesce(printf('%.4f', v), 'n/a'),
+   'Bullish Stocks: ' || bull, 'Bearish Stocks: ' || bear, '', 'Top 5 Most Volatile Stocks:'],
+  coalesce((SELECT l FROM lines), [])), chr(10)) AS statistics
+FROM totals"""
