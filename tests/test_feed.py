@@ -144,3 +144,55 @@ def test_frozen_partial_bars_match_reference(spark, data_root, folder):
             expected.add(s["id"])
     got = {r["id"] for r in plans.frozen_partial_bars(spark, tables).collect()}
     assert got == expected
+
+
+def _first_arrivals(rows):
+    best = {}
+    for r in rows:
+        key, order = (r[3], r[4], _utc(r[5])), (_utc(r[2]), r[0], r[1])
+        if key not in best or order < best[key][0]:
+            best[key] = (order, r)
+    return best
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_revisions_new_keys_counts_and_lag_match_reference(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    rows, _ = reference_decode(_feed_rows(tables))
+    versions, first, last = {}, {}, {}
+    for r in rows:
+        key, order = (r[3], r[4], _utc(r[5])), (_utc(r[2]), r[0], r[1])
+        versions.setdefault(key, set()).add(tuple(r[6:11]))
+        if key not in first or order < first[key][0]:
+            first[key] = (order, r)
+        if key not in last or order > last[key][0]:
+            last[key] = (order, r)
+    expected = {k: (len(v), first[k][1][9], last[k][1][9], first[k][1][10], last[k][1][10])
+                for k, v in versions.items() if len(v) >= 2}
+    got = {(r["symbol"], r["interval"], _utc(r["timestamp"])):
+           (r["versions"], r["first_close"], r["last_close"], r["first_volume"], r["last_volume"])
+           for r in plans.candle_revisions(spark, tables).collect()}
+    assert got == expected
+
+    stored = pq.read_table(f"{tables}/market_candles.parquet").to_pylist()
+    stored_keys = {(s["symbol"], s["interval"], _utc(s["timestamp"])) for s in stored}
+    new = {k for k in _first_arrivals(rows) if k not in stored_keys}
+    got_new = {(r["symbol"], r["interval"], _utc(r["timestamp"])) for r in plans.new_candle_keys(spark, tables).collect()}
+    assert got_new == new
+    counts = {}
+    for k in new:
+        counts[(k[0], k[1])] = counts.get((k[0], k[1]), 0) + 1
+    assert {(r["symbol"], r["interval"]): r["stored"] for r in plans.ingest_counts(spark, tables).collect()} == counts
+
+    fed, kept = {}, {}
+    for r in rows:
+        fed[(r[3], r[4])] = max(fed.get((r[3], r[4]), _utc(r[5])), _utc(r[5]))
+    for s in stored:
+        kept[(s["symbol"], s["interval"])] = max(kept.get((s["symbol"], s["interval"]), _utc(s["timestamp"])),
+                                                 _utc(s["timestamp"]))
+    lag = {}
+    for series in set(fed) | set(kept):
+        f, k = fed.get(series), kept.get(series)
+        lag[series] = None if f is None or k is None else int((f - k).total_seconds())
+    got_lag = {(r["symbol"], r["interval"]): r["lag_seconds"] for r in plans.ingest_lag(spark, tables).collect()}
+    assert got_lag == lag
