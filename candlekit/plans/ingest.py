@@ -33,7 +33,7 @@ def ingest_candles(spark, feed_path, store_path, run_dir, quarantine_path, count
     store = read_or_empty(spark, store_path, schemas.CANDLES)
     rows, rejects = new_store_rows(feed, store)
     staged = f"{run_dir}/new_rows"
-    rows.write.mode("overwrite").parquet(staged)
+    rows.write.mode("errorifexists").parquet(staged)
     appended = read_path(spark, staged, schemas.CANDLES)
     append_rows(rejects, quarantine_path)
     append_rows(appended.select(*schemas.CANDLE_COLUMNS), store_path)

@@ -53,7 +53,7 @@ def generate_report(spark, landing_path, metrics_path, reports_path, markdown_pa
     metrics = read_merged(spark, metrics_path, schemas.METRICS)
     row = report_row(metrics, _as_of(spark, landing_path, as_of), generator, k)
     staged = f"{run_dir}/report"
-    row.write.mode("overwrite").parquet(staged)
+    row.write.mode("errorifexists").parquet(staged)
     kept = spark.read.parquet(staged)
     store_report(kept, reports_path, markdown_path)
     return kept.select(*REPORT_COLUMNS)

@@ -26,13 +26,13 @@ def _as_text(candles: DataFrame) -> DataFrame:
 
 
 def write_candle_csv(candles: DataFrame, path: str) -> None:
-    (_as_text(candles).write.mode("overwrite").option("header", "true").option("nullValue", "")
+    (_as_text(candles).write.mode("errorifexists").option("header", "true").option("nullValue", "")
      .option("emptyValue", "\"\"").option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false").csv(path))
 
 
 def write_candle_json(candles: DataFrame, path: str) -> None:
-    _as_text(candles).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    _as_text(candles).write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
 
 
 # Marker for a quoted empty field while reading; bare empty fields are nulls.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window, functions as F, types as T
 from candlekit import schemas
 from candlekit.operators.dedup import dedupe_landed
 from candlekit.operators.indicators import LONG, SHORT, series_window, with_indicators
+from candlekit.plans.metrics_jobs import with_context
 from candlekit.sources.tables import append_partitioned, append_rows
 from candlekit.streaming.common import file_stream, latest_by_batch, read_if_exists, run_until_caught_up
 
@@ -28,27 +29,16 @@ ALERT_SCHEMA = T.StructType([
 METRICS_LOG_SCHEMA = T.StructType([*schemas.METRICS.fields, T.StructField("batch_id", T.LongType())])
 
 
-def _window_inputs(seen: DataFrame, new: DataFrame) -> DataFrame:
-    """State rows of the touched series that the new rows' frames can reach, plus the new
-    rows, with ``_new`` marking the latter."""
-    first_new = new.groupBy(*schemas.SERIES_KEY).agg(F.min("timestamp").alias("_first"))
-    hist = seen.join(first_new, schemas.SERIES_KEY)
-    later = hist.where(F.col("timestamp") >= F.col("_first"))
-    rn = F.row_number().over(Window.partitionBy(*schemas.SERIES_KEY).orderBy(F.desc("timestamp")))
-    earlier = (hist.where(F.col("timestamp") < F.col("_first")).select("*", rn.alias("_rn"))
-               .where(F.col("_rn") <= REACH + 1).drop("_rn"))
-    old = later.unionByName(earlier).drop("_first").withColumn("_new", F.lit(0))
-    return old.unionByName(new.withColumn("_new", F.lit(1)))
-
-
 def metrics_batch(spark, batch: DataFrame, batch_id: int, state_path: str, metrics_log: str, alerts_log: str,
                   k: float = 3.0) -> None:
     rows = dedupe_landed(batch.select(*schemas.CANDLE_COLUMNS))
-    seen = dedupe_landed(read_if_exists(spark, state_path, schemas.CANDLES).join(
-        rows.select(*schemas.SERIES_KEY).distinct(), schemas.SERIES_KEY, "left_semi"))
+    state = read_if_exists(spark, state_path, schemas.CANDLES)
+    # seen rows of the touched series from the batch's earliest time on, plus the rows before
+    # it that any recomputed frame can reach
+    seen = with_context(state, rows, REACH + 1)
     new = rows.join(seen.select(*schemas.NATURAL_KEY, F.col("id").alias("_old")), schemas.NATURAL_KEY, "left").where(
         F.col("_old").isNull() | (F.col("id") < F.col("_old"))).drop("_old")
-    inputs = _window_inputs(seen, new)
+    inputs = seen.withColumn("_new", F.lit(0)).unionByName(new.withColumn("_new", F.lit(1)))
     # when a key arrives again with a smaller id, the new row replaces the seen one
     current = inputs.withColumn("_rk", F.row_number().over(
         Window.partitionBy(*schemas.NATURAL_KEY).orderBy(F.desc("_new")))).where(F.col("_rk") == 1).drop("_rk")
