@@ -17,9 +17,9 @@ from candlekit.sources.tables import append_rows, read_or_empty, read_path
 INGEST_COLUMNS = ["symbol", "interval", "timestamp", *schemas.VALUE_COLUMNS]
 
 
-def new_store_rows(feed: DataFrame, store: DataFrame):
+def new_store_rows(feed: DataFrame, store: DataFrame, classified: DataFrame = None):
     """(new rows with ids, quarantined responses) for one ingest run."""
-    classified = ops.classify_payloads(feed)
+    classified = classified if classified is not None else ops.classify_payloads(feed)
     kept = ops.dedupe_feed(ops.decode_bars(classified)).drop("copies")
     fresh = ops.unstored(kept, store)
     base = store.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
@@ -31,11 +31,16 @@ def ingest_candles(spark, feed_path, store_path, run_dir, quarantine_path, count
     """Append new candles to the store; returns the appended rows (without ids)."""
     feed = read_path(spark, feed_path, schemas.FEED_PAYLOADS)
     store = read_or_empty(spark, store_path, schemas.CANDLES)
-    rows, rejects = new_store_rows(feed, store)
-    staged = f"{run_dir}/new_rows"
-    rows.write.mode("errorifexists").parquet(staged)
+    # the parsed responses feed both the new rows and the quarantine; keep them for the run
+    classified = ops.classify_payloads(feed).persist()
+    try:
+        rows, rejects = new_store_rows(feed, store, classified)
+        staged = f"{run_dir}/new_rows"
+        rows.write.mode("errorifexists").parquet(staged)
+        append_rows(rejects, quarantine_path)
+    finally:
+        classified.unpersist()
     appended = read_path(spark, staged, schemas.CANDLES)
-    append_rows(rejects, quarantine_path)
     append_rows(appended.select(*schemas.CANDLE_COLUMNS), store_path)
     append_rows(appended.groupBy(*schemas.SERIES_KEY).agg(F.count(F.lit(1)).alias("stored"))
                 .withColumn("run", F.lit(run_dir)), counts_path)
