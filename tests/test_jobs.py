@@ -91,3 +91,44 @@ def test_streaming_rollup_equals_batch(spark, data_root, workdir):
     cols = [*schemas.VALUE_COLUMNS, "minutes"]
     exp = rollup_bars(spark, tables).where(F.col("interval") == "1h")
     assert _rows(got, cols) == _rows(exp, cols)
+
+
+def test_stream_landing_survives_restart(spark, data_root, workdir):
+    from candlekit.streaming import landing
+
+    tables = f"{data_root}/sf0.001"
+    bronze = read_table(spark, tables, "bronze_candles")
+    append_partitioned(bronze, f"{workdir}/landing")
+    store = read_table(spark, tables, "market_candles")
+    ranked = store.withColumn("_slice", F.ntile(4).over(Window.orderBy("id")))
+    for i in (1, 2):
+        ranked.where(F.col("_slice") == i).drop("_slice").coalesce(1).write.mode("append").parquet(f"{workdir}/src")
+    landing.stream_load_candles(spark, f"{workdir}/src", f"{workdir}/landing", f"{workdir}/ckpt")
+    for i in (3, 4):
+        ranked.where(F.col("_slice") == i).drop("_slice").coalesce(1).write.mode("append").parquet(f"{workdir}/src")
+    landing.stream_load_candles(spark, f"{workdir}/src", f"{workdir}/landing", f"{workdir}/ckpt")
+    landed = read_path(spark, f"{workdir}/landing", schemas.CANDLES)
+    added = landed.join(bronze.select(*schemas.NATURAL_KEY), schemas.NATURAL_KEY, "left_anti")
+    expected = store.join(bronze.select(*schemas.NATURAL_KEY), schemas.NATURAL_KEY, "left_anti")
+    assert sorted(r["id"] for r in added.collect()) == sorted(r["id"] for r in expected.collect())
+
+
+def test_refresh_twice_adds_nothing(spark, data_root, workdir):
+    tables = f"{data_root}/sf0.001"
+    read_table(spark, tables, "market_candles").write.parquet(f"{workdir}/store")
+    read_table(spark, tables, "job_offsets").write.parquet(f"{workdir}/offsets")
+    _landing(spark, tables, f"{workdir}/landing")
+    paths = {"feed": table_path(tables, "feed_payloads"), "store": f"{workdir}/store",
+             "offsets": f"{workdir}/offsets", "landing": f"{workdir}/landing", "metrics": f"{workdir}/metrics",
+             "reports": f"{workdir}/reports", "markdown": f"{workdir}/markdown",
+             "quarantine": f"{workdir}/quarantine", "ingest_counts": f"{workdir}/counts"}
+
+    def sizes():
+        return [read_path(spark, paths[n], s).count() for n, s in
+                (("store", schemas.CANDLES), ("landing", schemas.CANDLES), ("reports", schemas.REPORTS))]
+
+    first = reporting.hourly_refresh(spark, paths, f"{workdir}/run1", as_of="2025-03-10T00:30:00Z").collect()
+    after_first = sizes()
+    second = reporting.hourly_refresh(spark, paths, f"{workdir}/run2", as_of="2025-03-10T00:30:00Z").collect()
+    assert sizes() == after_first
+    assert first == second and first[0]["date"] == "2025-03-10"

@@ -54,3 +54,32 @@ def test_empty_snapshot(spark):
     assert (row["total_stocks"], row["avg_volatility"], row["bullish_count"], row["bearish_count"]) == (0, None, 0, 0)
     assert row["statistics"].split("\n")[1] == "Average Volatility: n/a"
     assert row["statistics"].endswith("Top 5 Most Volatile Stocks:")
+
+
+def test_price_documents_equal_the_lookup_rows(spark, data_root):
+    import json
+
+    from candlekit.plans import store
+
+    tables = f"{data_root}/odd"
+    rows = [r.asDict() for r in store.price_lookup(spark, tables).orderBy("rank").collect()]
+    doc = store.price_lookup_json(spark, tables).first()
+    assert (doc["symbol"], doc["interval"]) == ("BTC-USD", "1m")
+    assert json.loads(doc["body"]) == [{k: v for k, v in r.items() if k != "rank"} for r in rows]
+    assert json.loads(store.price_lookup_json(spark, tables, symbol="NOPE-USD").first()["body"]) == []
+    per_series = {(r["symbol"], r["interval"]): json.loads(r["body"])
+                  for r in store.prices_json_all_series(spark, tables).collect()}
+    assert per_series[("BTC-USD", "1m")] == json.loads(doc["body"])
+    assert all(len(v) <= 500 for v in per_series.values())
+
+
+def test_markdown_page_layout(spark, data_root):
+    from candlekit.plans import market
+
+    tables = f"{data_root}/sf0.001"
+    row = market.markdown_report(spark, tables, as_of="2025-03-10T01:00:00Z", narrative="Calm day.").first()
+    stats = market.report_statistics(spark, tables).first()["statistics"]
+    assert row["date"] == "2025-03-10"
+    assert row["report"].split("\n") == ["# Daily Stock Market Summary", "**Date:** 2025-03-10", "",
+                                         "## AI Analysis", "Calm day.", "", "## Raw Statistics",
+                                         *stats.split("\n")]
