@@ -98,10 +98,16 @@ def dedupe_feed(decoded: DataFrame) -> DataFrame:
                        *schemas.VALUE_COLUMNS)
 
 
-def unstored(candidates: DataFrame, store: DataFrame) -> DataFrame:
-    """Candidates whose natural key the store does not hold (exact strings)."""
-    return candidates.join(store.select(*schemas.NATURAL_KEY), schemas.NATURAL_KEY, "left_anti").select(
-        *candidates.columns)
+def unstored(candidates: DataFrame, store: DataFrame, since=None) -> DataFrame:
+    """Candidates whose natural key the store does not hold (exact strings).
+
+    ``since`` (the candidates' earliest timestamp, when known) bounds the store scan: a key
+    can only match a stored row with the same timestamp, so older row groups are skipped.
+    """
+    keys = store.select(*schemas.NATURAL_KEY)
+    if since is not None:
+        keys = keys.where(F.col("timestamp") >= F.lit(since))
+    return candidates.join(keys, schemas.NATURAL_KEY, "left_anti").select(*candidates.columns)
 
 
 def candle_revisions(decoded: DataFrame) -> DataFrame:

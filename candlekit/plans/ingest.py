@@ -20,8 +20,9 @@ INGEST_COLUMNS = ["symbol", "interval", "timestamp", *schemas.VALUE_COLUMNS]
 def new_store_rows(feed: DataFrame, store: DataFrame, classified: DataFrame = None):
     """(new rows with ids, quarantined responses) for one ingest run."""
     classified = classified if classified is not None else ops.classify_payloads(feed)
-    kept = ops.dedupe_feed(ops.decode_bars(classified)).drop("copies")
-    fresh = ops.unstored(kept, store)
+    decoded = ops.decode_bars(classified)
+    kept = ops.dedupe_feed(decoded).drop("copies")
+    fresh = ops.unstored(kept, store, decoded.agg(F.min("timestamp")).first()[0])
     base = store.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     with_ids = fresh.select((base + 1 + F.monotonically_increasing_id()).alias("id"), *INGEST_COLUMNS)
     return with_ids, ops.rejected_payloads(classified)

@@ -12,8 +12,12 @@ from candlekit.streaming.common import file_stream, read_if_exists, run_until_ca
 def land_batch(spark, batch: DataFrame, landing_path: str) -> None:
     """Append the batch's candles whose natural key is not landed yet (smallest id per key).
     Only the landing partitions of the batch's series are consulted."""
-    rows = dedupe_landed(batch.select(*schemas.CANDLE_COLUMNS))
+    rows = dedupe_landed(batch.select(*schemas.CANDLE_COLUMNS)).persist()
+    since = rows.agg(F.min("timestamp")).first()[0]
     landed = read_if_exists(spark, landing_path, schemas.CANDLES)
+    if since is not None:
+        # a batch key can only match a landed row with the same time: skip older row groups
+        landed = landed.where(F.col("timestamp") >= F.lit(since))
     series = rows.select(*schemas.SERIES_KEY).distinct()
     keys = landed.join(series, schemas.SERIES_KEY, "left_semi").select(*schemas.NATURAL_KEY)
     fresh = rows.join(keys, schemas.NATURAL_KEY, "left_anti")
@@ -23,6 +27,7 @@ def land_batch(spark, batch: DataFrame, landing_path: str) -> None:
             append_partitioned(fresh, landing_path)
     finally:
         fresh.unpersist()
+        rows.unpersist()
 
 
 def stream_load_candles(spark, store_stream_path: str, landing_path: str, checkpoint: str,
@@ -44,9 +49,9 @@ def ingest_batch(spark, batch: DataFrame, batch_id: int, store_path: str, quaran
     rejects = feed_ops.rejected_payloads(classified).join(quarantine.select("fetch_id"), "fetch_id", "left_anti")
     decoded = feed_ops.decode_bars(classified.select("*")).join(
         classified.select("fetch_id", "_arrival"), "fetch_id")
-    first = first_per_key(decoded, schemas.NATURAL_KEY, ["_arrival", "position"])
+    first = first_per_key(decoded, schemas.NATURAL_KEY, ["_arrival", "position"]).persist()
     store = read_if_exists(spark, store_path, schemas.CANDLES)
-    fresh = feed_ops.unstored(first, store)
+    fresh = feed_ops.unstored(first, store, first.agg(F.min("timestamp")).first()[0])
     base = store.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     rows = fresh.select((base + 1 + F.monotonically_increasing_id()).alias("id"), "symbol", "interval",
                         "timestamp", *schemas.VALUE_COLUMNS)
@@ -60,6 +65,7 @@ def ingest_batch(spark, batch: DataFrame, batch_id: int, store_path: str, quaran
     finally:
         rows.unpersist()
         rejects.unpersist()
+        first.unpersist()
 
 
 def streaming_feed_ingest(spark, feed_stream_path: str, store_path: str, quarantine_path: str, checkpoint: str,
