@@ -132,3 +132,34 @@ def test_refresh_twice_adds_nothing(spark, data_root, workdir):
     second = reporting.hourly_refresh(spark, paths, f"{workdir}/run2", as_of="2025-03-10T00:30:00Z").collect()
     assert sizes() == after_first
     assert first == second and first[0]["date"] == "2025-03-10"
+
+
+def test_metrics_repair_recomputes_late_rows_and_the_next_sixty(spark, data_root, workdir):
+    tables = f"{data_root}/sf0.01"
+    bronze = read_table(spark, tables, "bronze_candles")
+    # hold back one landed minute bar three minutes before its series' newest landed bar,
+    # and commit an offset at that newest bar: the held-back row is then a late row
+    series = bronze.where(F.col("interval") == "1m").groupBy("symbol").count().orderBy(F.desc("count")).first()
+    s = bronze.where((F.col("symbol") == series["symbol"]) & (F.col("interval") == "1m"))
+    newest = s.agg(F.max("timestamp")).first()[0]
+    late_ts = s.where(F.col("timestamp") < newest).orderBy(F.desc("timestamp")).limit(3).orderBy(
+        "timestamp").first()["timestamp"]
+    held = (F.col("symbol") == series["symbol"]) & (F.col("interval") == "1m") & (F.col("timestamp") == late_ts)
+    append_partitioned(bronze.where(~held), f"{workdir}/landing")
+    offsets = spark.createDataFrame([("process_candles", series["symbol"], "1m", newest)], schemas.JOB_OFFSETS)
+    offsets.write.parquet(f"{workdir}/offsets")
+    bronze.write.parquet(f"{workdir}/store")
+    metrics_jobs.compute_metrics(spark, f"{workdir}/landing", f"{workdir}/metrics")
+    out = metrics_jobs.metrics_repair(spark, f"{workdir}/store", f"{workdir}/offsets", f"{workdir}/landing",
+                                      f"{workdir}/metrics", f"{workdir}/run")
+    got = _rows(out, schemas.INDICATOR_COLUMNS)
+    full = metrics_jobs.metrics_of(bronze).where(
+        (F.col("symbol") == series["symbol"]) & (F.col("interval") == "1m") & (F.col("timestamp") >= late_ts))
+    ordered = sorted(full.collect(), key=lambda r: r["timestamp"])[:61]
+    expected = {tuple(norm(r[c]) for c in schemas.NATURAL_KEY): tuple(r[c] for c in schemas.INDICATOR_COLUMNS)
+                for r in ordered}
+    assert set(got) == set(expected)
+    _assert_same(got, expected)
+    stored = read_path(spark, f"{workdir}/metrics", schemas.METRICS).where(
+        (F.col("symbol") == series["symbol"]) & (F.col("interval") == "1m"))
+    assert stored.count() == s.select("timestamp").distinct().count()
