@@ -187,6 +187,12 @@ def report_backfill(spark, tables_dir, k: int = 5) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) for the snapshot-based queries.
 
+
+def _fixed_sql(expr, places):
+    """Fixed decimals, rounded half away from zero on the decimal value, or n/a."""
+    return f"coalesce(printf('%.{places}f', round(({expr})::DECIMAL(38, 12), {places})), 'n/a')"
+
+
 SNAPSHOT_SQL = LANDED_METRICS_SQL + """
 , snapshot AS (
   SELECT symbol, "interval", "timestamp", close, ma_5, ma_15, vol_5, trend_signal FROM metrics
@@ -247,19 +253,44 @@ SELECT make_timestamptz(h * 3600000000) AS hour_end, count(*)::BIGINT AS total_s
        count(*) FILTER (WHERE sig = 0)::BIGINT AS neutral
 FROM state GROUP BY h"""
 
-REPORT_STATISTICS_SQL = SNAPSHOT_SQL + """
+_LINE_SQL = ("'- ' || symbol || ': vol=' || " + _fixed_sql("vol_5", 4) + " || ', trend=' || "
+             "CASE trend_signal WHEN 1 THEN 'bullish' WHEN -1 THEN 'bearish' ELSE 'neutral' END || "
+             "', MA5=' || " + _fixed_sql("ma_5", 2) + " || ', MA15=' || " + _fixed_sql("ma_15", 2))
+
+REPORT_STATISTICS_SQL = SNAPSHOT_SQL + f"""
 , top AS (
   SELECT *, row_number() OVER (ORDER BY vol_5 DESC NULLS LAST, symbol) AS rank FROM snapshot QUALIFY rank <= 5),
 lines AS (
-  SELECT list('- ' || symbol || ': vol=' || coalesce(printf('%.4f', vol_5), 'n/a') || ', trend='
-              || CASE trend_signal WHEN 1 THEN 'bullish' WHEN -1 THEN 'bearish' ELSE 'neutral' END
-              || ', MA5=' || coalesce(printf('%.2f', ma_5), 'n/a') || ', MA15=' || coalesce(printf('%.2f', ma_15), 'n/a')
-              ORDER BY rank) AS l FROM top),
+  SELECT list({_LINE_SQL} ORDER BY rank) AS l FROM top),
 totals AS (
   SELECT count(*) AS n, avg(vol_5) AS v, count(*) FILTER (WHERE trend_signal = 1) AS bull,
          count(*) FILTER (WHERE trend_signal = -1) AS bear FROM snapshot)
 SELECT array_to_string(list_concat(
-  ['Total Stocks Analyzed: ' || n, 'Average Volatility: ' || coalesce(printf('%.4f', v), 'n/a'),
+  ['Total Stocks Analyzed: ' || n, 'Average Volatility: ' || {_fixed_sql("v", 4)},
    'Bullish Stocks: ' || bull, 'Bearish Stocks: ' || bear, '', 'Top 5 Most Volatile Stocks:'],
   coalesce((SELECT l FROM lines), [])), chr(10)) AS statistics
 FROM totals"""
+
+REPORT_BACKFILL_SQL = LANDED_METRICS_SQL + f"""
+, per_day AS (
+  SELECT symbol, timezone('UTC', "timestamp")::DATE AS day, vol_5, trend_signal, ma_5, ma_15 FROM metrics
+  QUALIFY row_number() OVER (PARTITION BY symbol, timezone('UTC', "timestamp")::DATE ORDER BY "timestamp" DESC,
+    CASE "interval" WHEN '1m' THEN 1 WHEN '5m' THEN 2 WHEN '15m' THEN 3 WHEN '1h' THEN 4 ELSE 5 END, "interval") = 1),
+days AS (SELECT unnest(range(min(day), max(day) + INTERVAL 1 DAY, INTERVAL 1 DAY))::DATE AS d FROM per_day),
+state AS (
+  SELECT d, symbol, arg_max({{'vol_5': vol_5, 'trend_signal': trend_signal, 'ma_5': ma_5, 'ma_15': ma_15}}, day) AS s
+  FROM days JOIN per_day ON day <= d GROUP BY d, symbol),
+flat AS (SELECT d, symbol, s.vol_5 AS vol_5, s.trend_signal AS trend_signal, s.ma_5 AS ma_5, s.ma_15 AS ma_15
+         FROM state),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY d ORDER BY vol_5 DESC NULLS LAST, symbol) AS rank FROM flat),
+lines AS (SELECT d, list({_LINE_SQL} ORDER BY rank) AS l FROM ranked WHERE rank <= 5 GROUP BY d),
+totals AS (
+  SELECT d, count(*) AS n, avg(vol_5) AS v, count(*) FILTER (WHERE trend_signal = 1) AS bull,
+         count(*) FILTER (WHERE trend_signal = -1) AS bear FROM flat GROUP BY d)
+SELECT strftime(d, '%Y-%m-%d') AS date, n::BIGINT AS total_stocks, v AS avg_volatility,
+       bull::BIGINT AS bullish_count, bear::BIGINT AS bearish_count,
+       array_to_string(list_concat(
+         ['Total Stocks Analyzed: ' || n, 'Average Volatility: ' || {_fixed_sql("v", 4)},
+          'Bullish Stocks: ' || bull, 'Bearish Stocks: ' || bear, '', 'Top 5 Most Volatile Stocks:'],
+         coalesce(l, [])), chr(10)) AS statistics
+FROM totals LEFT JOIN lines USING (d)"""
