@@ -22,10 +22,3 @@ def shortness(interval: Column) -> Column:
     """Ordering key that is larger for shorter intervals; unknown labels rank below all."""
     return -F.coalesce(interval_seconds(interval), F.lit(1 << 30))
 
-
-def require_interval_seconds(interval: Column) -> Column:
-    """Interval length that raises on an unknown label instead of returning null."""
-    return F.coalesce(
-        interval_seconds(interval),
-        F.raise_error(F.concat(F.lit("unknown interval: "), F.coalesce(interval, F.lit("null")))),
-    )

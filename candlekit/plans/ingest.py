@@ -46,3 +46,19 @@ def ingest_candles(spark, feed_path, store_path, run_dir, quarantine_path, count
     append_rows(appended.groupBy(*schemas.SERIES_KEY).agg(F.count(F.lit(1)).alias("stored"))
                 .withColumn("run", F.lit(run_dir)), counts_path)
     return appended.select(*INGEST_COLUMNS)
+
+
+def quarantine_feed(spark, feed_path, quarantine_path, run_dir) -> DataFrame:
+    """Append rejected responses, unchanged and with their reason, to the quarantine table;
+    responses already quarantined (same fetch_id) are not added again. Returns one row per
+    rejected fetch_id of the feed."""
+    feed = read_path(spark, feed_path, schemas.FEED_PAYLOADS)
+    rejects = ops.rejected_payloads(ops.classify_payloads(feed))
+    staged = f"{run_dir}/rejects"
+    rejects.write.mode("errorifexists").parquet(staged)
+    kept = read_path(spark, staged, schemas.QUARANTINE)
+    held = read_or_empty(spark, quarantine_path, schemas.QUARANTINE).select("fetch_id")
+    fresh = kept.join(held, "fetch_id", "left_anti")
+    if not fresh.isEmpty():
+        append_rows(fresh.select(*schemas.QUARANTINE.fieldNames()), quarantine_path)
+    return kept.select("fetch_id", "symbol", "interval", "fetched_at", "reason")

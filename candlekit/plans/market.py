@@ -82,7 +82,8 @@ def hourly_breadth(spark, tables_dir) -> DataFrame:
     candle before that hour end.
 
     Each symbol contributes only when its state changes: its latest state per hour is diffed
-    against the previous one and the changes are summed cumulatively over the hours.
+    against the previous one and the changes are summed cumulatively over the hours. Only the
+    final running sum is a single ordered pass, over one row per hour of history.
     """
     m = landed_metrics(spark, tables_dir, ["trend_signal"])
     hour = floor_to(F.col("timestamp"), 3600)

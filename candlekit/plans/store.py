@@ -8,7 +8,7 @@ from candlekit.operators import bars, prices, quality
 from candlekit.operators import feed as feed_ops
 from candlekit.operators import offsets as offset_ops
 from candlekit.operators import symbols as sym
-from candlekit.sources.tables import read_table
+from candlekit.sources.tables import read_path, read_table
 
 
 def _store(spark, tables_dir):
@@ -210,3 +210,13 @@ def series_health(spark, tables_dir) -> DataFrame:
     seeded = offset_ops.seeded_offsets(store, read_table(spark, tables_dir, "job_offsets"))
     fed = feed_ops.decode_feed(read_table(spark, tables_dir, "feed_payloads"))
     return quality.series_health(store, quality.series_gaps(store), checked, seeded, fed)
+
+
+def split_candles(spark, store_path, rejected_path, clean_path) -> None:
+    """Write stored candles failing a check, with all reasons, to the rejected table and the
+    others unchanged to the clean table; each stored row lands in exactly one of them."""
+    checked = quality.with_reasons(read_path(spark, store_path, schemas.CANDLES))
+    checked.where(F.size("reasons") > 0).select("id", "symbol", "interval", "timestamp", "reasons").write.mode(
+        "errorifexists").parquet(rejected_path)
+    checked.where(F.size("reasons") == 0).select(*schemas.CANDLE_COLUMNS).write.mode("errorifexists").parquet(
+        clean_path)

@@ -63,9 +63,14 @@ def metrics_batch(spark, batch: DataFrame, batch_id: int, state_path: str, metri
         emitted.unpersist()
 
 
-def streaming_metrics(spark, landed_stream_path: str, state_path: str, metrics_log: str, alerts_log: str,
+def streaming_metrics(spark, landed_stream_path: str, state_path, metrics_log: str, alerts_log: str,
                       checkpoint: str, files_per_batch: int | None = 1, k: float = 3.0):
-    """Run the indicator and alert maintenance over everything landed so far."""
+    """Run the indicator and alert maintenance over everything landed so far.
+
+    ``state_path=None`` keeps the per-series state table inside the checkpoint folder, so
+    progress and state move together when the job is restarted elsewhere.
+    """
+    state_path = state_path or f"{checkpoint}/candle_state"
     stream = file_stream(spark, landed_stream_path, schemas.CANDLES, files_per_batch)
     writer = stream.writeStream.foreachBatch(
         lambda df, batch_id: metrics_batch(spark, df, batch_id, state_path, metrics_log, alerts_log, k))

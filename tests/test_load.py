@@ -109,3 +109,26 @@ def test_stop_before_commit_then_resume(spark, workdir):
     assert again.count() == 0
     assert read_path(spark, f"{workdir}/landing", schemas.CANDLES).count() == 4
     assert _current(spark, workdir) == _ts(3)
+
+
+def test_split_candles_writes_each_row_once(spark, data_root, workdir):
+    from candlekit.plans import store
+
+    tables = f"{data_root}/odd"
+    store.split_candles(spark, f"{tables}/market_candles.parquet", f"{workdir}/rejected", f"{workdir}/clean")
+    rejected = {r["id"] for r in spark.read.parquet(f"{workdir}/rejected").collect()}
+    clean = {r["id"] for r in spark.read.parquet(f"{workdir}/clean").collect()}
+    everything = {r["id"] for r in read_path(spark, f"{tables}/market_candles.parquet", schemas.CANDLES).collect()}
+    assert not rejected & clean and rejected | clean == everything
+    assert rejected == {r["id"] for r in store.validate_candles(spark, tables).collect()}
+
+
+def test_quarantine_keeps_rejected_payloads_once(spark, data_root, workdir):
+    tables = f"{data_root}/odd"
+    first = ingest.quarantine_feed(spark, f"{tables}/feed_payloads.parquet", f"{workdir}/q", f"{workdir}/r1")
+    again = ingest.quarantine_feed(spark, f"{tables}/feed_payloads.parquet", f"{workdir}/q", f"{workdir}/r2")
+    held = read_path(spark, f"{workdir}/q", schemas.QUARANTINE)
+    assert first.count() == again.count() == held.count() == held.select("fetch_id").distinct().count() > 0
+    raw = read_path(spark, f"{tables}/feed_payloads.parquet", schemas.FEED_PAYLOADS)
+    joined = held.join(raw, ["fetch_id", "payload"], "left_semi")
+    assert joined.count() == held.where(F.col("payload").isNotNull()).count()
