@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import Window, functions as F
 
 from candlekit import schemas
@@ -67,8 +69,9 @@ def _files_in_order(spark, df, order, folder, files=4):
         ranked.where(F.col("_slice") == i).drop("_slice").coalesce(1).write.mode("append").parquet(folder)
 
 
-def test_streaming_metrics_with_out_of_order_arrival_equal_batch(spark, data_root, workdir):
-    tables = f"{data_root}/sf0.001"
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_streaming_metrics_with_out_of_order_arrival_equal_batch(spark, data_root, workdir, folder):
+    tables = f"{data_root}/{folder}"
     bronze = read_table(spark, tables, "bronze_candles")
     _files_in_order(spark, bronze, [F.xxhash64("symbol", "interval", "timestamp", "id")], f"{workdir}/src")
     stream_metrics.streaming_metrics(spark, f"{workdir}/src", f"{workdir}/state", f"{workdir}/mlog",
