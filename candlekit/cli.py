@@ -2,7 +2,7 @@
 
     python -m candlekit.cli ingest  --feed F --store S --work W
     python -m candlekit.cli load    --store S --offsets O --landing L --work W [--lookback-minutes N]
-    python -m candlekit.cli metrics --landing L --metrics M
+    python -m candlekit.cli metrics --landing L --metrics M [--slice-buckets N]
     python -m candlekit.cli report  --landing L --metrics M --reports R --markdown D --work W [--as-of T]
     python -m candlekit.cli refresh --feed F --store S --offsets O --landing L --metrics M \\
                                     --reports R --markdown D --work W [--as-of T]
@@ -40,6 +40,9 @@ def main(argv=None):
             p.add_argument("--as-of", default=None)
         if stage == "load":
             p.add_argument("--lookback-minutes", type=int, default=0)
+        if stage == "metrics":
+            p.add_argument("--slice-buckets", type=int, default=None,
+                           help="compute each series in time slices of this many bars")
         p.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
@@ -53,7 +56,7 @@ def main(argv=None):
         load.process_candles(spark, args.store, args.offsets, args.landing, _run_dir(args.work),
                              lookback=timedelta(minutes=args.lookback_minutes))
     elif args.stage == "metrics":
-        metrics_jobs.compute_metrics(spark, args.landing, args.metrics)
+        metrics_jobs.compute_metrics(spark, args.landing, args.metrics, args.slice_buckets)
     elif args.stage == "report":
         reporting.generate_report(spark, args.landing, args.metrics, args.reports, args.markdown,
                                   _run_dir(args.work), args.as_of)

@@ -101,3 +101,19 @@ def test_indicator_plan_reuses_the_series_clustering(spark):
     assert plan.count("Exchange ") == 2
     assert plan.count("Sort [") == 1
     assert "Python" not in plan
+
+
+@pytest.mark.parametrize("folder,buckets", [("sf0.01", 7), ("odd", 3), ("sf0.01", 100000)])
+def test_sliced_series_equal_whole_series(spark, data_root, folder, buckets):
+    from candlekit.operators.indicators import with_indicators_sliced
+    from candlekit.sources.tables import read_table
+
+    landed = dedupe_landed(read_table(spark, f"{data_root}/{folder}", "bronze_candles"))
+    cols = ["symbol", "interval", "timestamp", "ma_5", "ma_15", "ma_60", "vol_5", "vol_15", "returns_1",
+            "vol_ma_5", "vol_ma_15", "trend_signal"]
+    whole = {tuple(r[:3]): tuple(r[3:]) for r in with_indicators(landed).select(*cols).collect()}
+    sliced = {tuple(r[:3]): tuple(r[3:]) for r in with_indicators_sliced(landed, buckets).select(*cols).collect()}
+    assert whole.keys() == sliced.keys()
+    for k, v in whole.items():
+        assert all(_close(a, b) if isinstance(a, float) or isinstance(b, float) else a == b
+                   for a, b in zip(v, sliced[k])), (k, v, sliced[k])
