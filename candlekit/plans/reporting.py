@@ -41,10 +41,11 @@ def store_report(row: DataFrame, reports_path: str, markdown_path: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("date").text(markdown_path))
 
 
-def generate_report(spark, landing_path, metrics_path, reports_path, markdown_path, run_dir, as_of=None,
-                    generator=None, k: int = 5) -> DataFrame:
-    """Recompute metrics, build the report for ``as_of``'s UTC day from each symbol's latest
-    metrics (read with columns added to later partitions), store it and export it.
+def build_and_store_report(spark, landing_path, metrics_path, reports_path, markdown_path, run_dir, as_of=None,
+                           generator=None, k: int = 5) -> DataFrame:
+    """Recompute metrics, build the report row for ``as_of``'s UTC day from each symbol's
+    latest metrics (read with columns added to later partitions), store and export it.
+    Returns the stored row with the summary counts and the statistics block.
 
     The row is written to the run folder first, so the narrative is generated exactly once.
     ``as_of`` only labels the report and defaults to the newest landed candle time.
@@ -56,7 +57,14 @@ def generate_report(spark, landing_path, metrics_path, reports_path, markdown_pa
     row.write.mode("errorifexists").parquet(staged)
     kept = spark.read.parquet(staged)
     store_report(kept, reports_path, markdown_path)
-    return kept.select(*REPORT_COLUMNS)
+    return kept
+
+
+def generate_report(spark, landing_path, metrics_path, reports_path, markdown_path, run_dir, as_of=None,
+                    generator=None, k: int = 5) -> DataFrame:
+    """The stored report row for ``as_of``: date, Markdown text, symbols and mean volatility."""
+    return build_and_store_report(spark, landing_path, metrics_path, reports_path, markdown_path, run_dir,
+                                  as_of, generator, k).select(*REPORT_COLUMNS)
 
 
 def report_store(spark, landing_path, metrics_path, reports_path, markdown_path, run_dir, as_of=None,
@@ -77,9 +85,8 @@ def hourly_refresh(spark, paths: dict, run_dir: str, as_of=None, generator=None)
     ingest_candles(spark, paths["feed"], paths["store"], f"{run_dir}/ingest", paths["quarantine"],
                    paths["ingest_counts"])
     process_candles(spark, paths["store"], paths["offsets"], paths["landing"], f"{run_dir}/load")
-    generate_report(spark, paths["landing"], paths["metrics"], paths["reports"], paths["markdown"],
-                    f"{run_dir}/report", as_of, generator)
-    figures = spark.read.parquet(f"{run_dir}/report/report")
+    figures = build_and_store_report(spark, paths["landing"], paths["metrics"], paths["reports"],
+                                     paths["markdown"], f"{run_dir}/report", as_of, generator)
     return figures.select("date", "total_stocks", "avg_volatility", "bullish_count", "bearish_count")
 
 
