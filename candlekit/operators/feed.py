@@ -69,9 +69,12 @@ def decode_bars(classified: DataFrame) -> DataFrame:
     def field(name):
         return F.try_variant_get(F.col("items")[FEED_FIELDS.index(name)], "$", "decimal(20,8)").alias(name)
 
+    seconds = F.variant_get(F.col("items")[0], "$", "bigint")
+    # a time outside years 1..9999 cannot be a timestamp; it decodes as null instead of failing the job
+    in_range = seconds.between(F.lit(-62135596800), F.lit(253402300799))
     return exploded.select(
         "fetch_id", F.col("position").cast("int").alias("position"), "fetched_at", "symbol", "interval",
-        F.timestamp_seconds(F.variant_get(F.col("items")[0], "$", "bigint")).alias("timestamp"),
+        F.when(in_range, F.timestamp_seconds(seconds)).alias("timestamp"),
         *[field(c) for c in schemas.VALUE_COLUMNS],
     )
 

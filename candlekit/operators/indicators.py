@@ -2,7 +2,8 @@
 
 Frames count rows, not time, and a frame of N holds the current row plus the N preceding
 rows, so the 5/15/60 frames hold 6/16/61 rows. All indicators share one window
-specification, so Catalyst plans a single shuffle, sort and ``Window`` operator.
+specification, so Catalyst plans a single shuffle and sort for them. Frame sums are
+differences of running sums, so every frame costs constant work per row.
 
 Numeric policy: means are exact decimal sums divided by the count of non-null values; the
 trend compares the two means exactly by cross-multiplying decimal sums and counts, so a flat
