@@ -20,6 +20,10 @@ def build_session(master="local[*]", app_name="candlekit", shuffle_partitions=8,
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # streaming aggregations keep one state row per key for all history (late rows are
+        # never dropped), so state lives in RocksDB on local disk rather than on the JVM heap
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
