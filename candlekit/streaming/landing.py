@@ -42,9 +42,9 @@ def stream_load_candles(spark, store_stream_path: str, landing_path: str, checkp
 def ingest_batch(spark, batch: DataFrame, batch_id: int, store_path: str, quarantine_path: str) -> None:
     """Decode one batch of feed responses, quarantine rejected ones and append to the store
     every candle key it does not hold, first arrival in stream order winning."""
-    ordered = batch.withColumn("_arrival", F.monotonically_increasing_id())
-    classified = feed_ops.classify_payloads(ordered.drop("_arrival")).join(
-        ordered.groupBy("fetch_id").agg(F.min("_arrival").alias("_arrival")), "fetch_id")
+    feed_cols = schemas.FEED_PAYLOADS.fieldNames()
+    arrival = batch.groupBy("fetch_id").agg(F.min("_landed").alias("_arrival"))
+    classified = feed_ops.classify_payloads(batch.select(*feed_cols)).join(arrival, "fetch_id")
     quarantine = read_if_exists(spark, quarantine_path, schemas.QUARANTINE)
     rejects = feed_ops.rejected_payloads(classified).join(quarantine.select("fetch_id"), "fetch_id", "left_anti")
     decoded = feed_ops.decode_bars(classified.select("*")).join(
@@ -70,9 +70,13 @@ def ingest_batch(spark, batch: DataFrame, batch_id: int, store_path: str, quaran
 
 def streaming_feed_ingest(spark, feed_stream_path: str, store_path: str, quarantine_path: str, checkpoint: str,
                           files_per_batch: int | None = 1):
-    """Ingest feed responses continuously as they land. Batches run in arrival order, so a
-    key's values come from its first arrival in the stream."""
-    stream = file_stream(spark, feed_stream_path, schemas.FEED_PAYLOADS, files_per_batch)
+    """Ingest feed responses continuously as they land. Batches run in arrival order, and
+    inside a batch rows are ordered by the landing of their file and their row index in it,
+    so a key's values come from its first arrival in the stream whatever the batch size."""
+    stream = file_stream(spark, feed_stream_path, schemas.FEED_PAYLOADS, files_per_batch).select(
+        *schemas.FEED_PAYLOADS.fieldNames(),
+        F.struct(F.col("_metadata.file_modification_time"), F.col("_metadata.file_path"),
+                 F.col("_metadata.row_index")).alias("_landed"))
     writer = stream.writeStream.foreachBatch(
         lambda df, batch_id: ingest_batch(spark, df, batch_id, store_path, quarantine_path))
     return run_until_caught_up(writer, checkpoint)
