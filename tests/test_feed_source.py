@@ -29,3 +29,27 @@ def test_one_request_per_series_in_parallel(spark):
     hourly = sorted((r for r in decoded if r["interval"] == "1h"), key=lambda r: r["position"])
     assert hourly[0]["timestamp"].timestamp() - hourly[1]["timestamp"].timestamp() == 3600
     assert float(hourly[0]["open"]) == 2.0 and float(hourly[0]["low"]) == 1.0
+
+
+def test_streaming_ingest_keeps_first_landed_values_within_a_batch(spark, workdir):
+    import datetime as dt
+    import time
+
+    from candlekit import schemas
+    from candlekit.sources.tables import read_path
+    from candlekit.streaming.landing import streaming_feed_ingest
+
+    t = dt.datetime(2025, 3, 3, 0, 5, tzinfo=dt.timezone.utc)
+    # made-up responses: the same candle reported by two fetches landed in two files
+    first = [(2, "BTC-USD", "1m", t, "[[1740960000, 1, 3, 2, 2.5, 10]]"),
+             (9, "BTC-USD", "1m", t, '{"message": "rate limited"}')]
+    second = [(1, "BTC-USD", "1m", t, "[[1740960000, 1, 3, 2, 2.75, 11], [1740960060, 1, 3, 2, 2.9, 12]]")]
+    spark.createDataFrame(first, schemas.FEED_PAYLOADS).coalesce(1).write.parquet(f"{workdir}/src")
+    time.sleep(1.1)
+    spark.createDataFrame(second, schemas.FEED_PAYLOADS).coalesce(1).write.mode("append").parquet(f"{workdir}/src")
+    streaming_feed_ingest(spark, f"{workdir}/src", f"{workdir}/store", f"{workdir}/quarantine", f"{workdir}/ckpt",
+                          files_per_batch=None)
+    stored = {int(r["timestamp"].timestamp()): float(r["close"])
+              for r in read_path(spark, f"{workdir}/store", schemas.CANDLES).collect()}
+    assert stored == {1740960000: 2.5, 1740960060: 2.9}
+    assert [r["fetch_id"] for r in read_path(spark, f"{workdir}/quarantine", schemas.QUARANTINE).collect()] == [9]
