@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from candlekit.llm.batches import ship_package
 
-PAGE = 256
+PAGE = 1024
 FAN_OUT = 16
-BLOCK_VECTORS = 50_000
+BLOCK_VECTORS = 10_000
 BLOCK_QUERIES = 5_000
 
 
