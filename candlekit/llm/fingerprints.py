@@ -48,11 +48,14 @@ def distinct_shingles(a, size=SIZE):
 
 
 def containment(a, b, size=SIZE):
-    """Estimated share of the first text's shingles that the second has; an empty text is contained."""
-    if not len(a):
-        return 1.0
-    union = distinct_shingles(merge([a, b], size), size)
-    return min(1.0, resemblance(a, b, size) * union / distinct_shingles(a, size))
+    """Estimated share of the first text's shingles that the second has; an empty text is contained.
+
+    Counted on the hashes up to which both sketches are complete.
+    """
+    common = a[a <= b[-1]] if len(b) == size else a
+    if len(common):
+        return len(np.intersect1d(common, b, True)) / len(common)
+    return float(not len(a))
 
 
 def encode(sketch):

@@ -94,7 +94,7 @@ class WordEncoder(dict):
         ends, ids = np.asarray(ids.offsets), memoryview(np.asarray(ids.values)).cast("B")
         for row, (first, last) in enumerate(zip(texts.offsets[:-1], texts.offsets[1:], strict=True)):
             if apart[row]:
-                yield self.encode(column[row].as_py())
+                yield self.encode(column[row].as_py() or "")
             else:
                 yield self.ids(texts.words[texts.index[first]]) + ids[4 * ends[first + 1]:4 * ends[last]]
 
