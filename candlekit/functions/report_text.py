@@ -24,12 +24,13 @@ STATISTICS_HEADING = "## Raw Statistics"
 
 # Request sent to the text generator; {statistics} is replaced by the statistics block.
 ANALYST_PROMPT = (
-    "You are a market analyst writing the daily briefing for a trading desk.\n"
-    "Below are today's figures for the tracked crypto symbols.\n\n"
     "{statistics}\n\n"
-    "Write three or four short paragraphs in plain language that cover: how active and broad "
-    "the market was; which symbols moved most and what could explain it; how volatility is "
-    "distributed; and any trend that deserves caution. Stay factual and refer to the figures."
+    "Turn this table into a risk note of at most 120 words for people who hold these symbols overnight.\n"
+    "1. Headline: the share of symbols with a rising trend, as a percentage.\n"
+    "2. One line for each symbol in the list: its volatility as a multiple of the average, and by how many "
+    "percent MA5 lies above or below MA15.\n"
+    "3. Name the symbol with the widest gap between the two averages.\n"
+    "Compute every number from the table. Give no reasons, forecasts or advice; write \"n/a\" where a figure is missing."
 )
 
 

@@ -39,9 +39,11 @@ def classify_payloads(feed: DataFrame) -> DataFrame:
     the checks and the decoder reference, so the optimizer does not re-inline the parse.
     """
     cols = feed.columns
-    parsed = feed.dropDuplicates().select(*cols, F.try_parse_json("payload").alias("_v"))
-    shaped = parsed.select(*cols, F.col("_v").isNull().alias("_bad_json"),
-                           F.try_variant_get(F.col("_v"), "$", "array<variant>").alias("bars"))
+    # the parser stops after the first value; a field behind the body shows that nothing else followed it
+    whole = F.concat(F.lit('{"body":'), "payload", F.lit(',"end":0}'))
+    parsed = feed.dropDuplicates().select(*cols, F.try_parse_json(whole).alias("_v"))
+    shaped = parsed.select(*cols, F.try_variant_get(F.col("_v"), "$.end", "int").isNull().alias("_bad_json"),
+                           F.try_variant_get(F.col("_v"), "$.body", "array<variant>").alias("bars"))
     short = F.exists("bars", lambda e: F.coalesce(F.size(_items(e)) < 6, F.lit(True)))
     bad_time = F.exists("bars", lambda e: ~_is_integer(F.try_variant_get(e, "$[0]", "variant")))
     reason = (
@@ -70,8 +72,8 @@ def decode_bars(classified: DataFrame) -> DataFrame:
         return F.try_variant_get(F.col("items")[FEED_FIELDS.index(name)], "$", "decimal(20,8)").alias(name)
 
     seconds = F.variant_get(F.col("items")[0], "$", "bigint")
-    # a time outside years 1..9999 cannot be a timestamp; it decodes as null instead of failing the job
-    in_range = seconds.between(F.lit(-62135596800), F.lit(253402300799))
+    # timestamps count microseconds in 64 bits; a time beyond that decodes as null instead of failing the job
+    in_range = seconds.between(F.lit(-(2**63) // 1_000_000 + 1), F.lit(2**63 // 1_000_000 - 1))
     return exploded.select(
         "fetch_id", F.col("position").cast("int").alias("position"), "fetched_at", "symbol", "interval",
         F.when(in_range, F.timestamp_seconds(seconds)).alias("timestamp"),
@@ -104,12 +106,12 @@ def dedupe_feed(decoded: DataFrame) -> DataFrame:
 def unstored(candidates: DataFrame, store: DataFrame, since=None) -> DataFrame:
     """Candidates whose natural key the store does not hold (exact strings).
 
-    ``since`` (the candidates' earliest timestamp, when known) bounds the store scan: a key
+    ``since`` (the candidates' earliest timestamp in microseconds since 1970, when known) bounds the store scan: a key
     can only match a stored row with the same timestamp, so older row groups are skipped.
     """
     keys = store.select(*schemas.NATURAL_KEY)
     if since is not None:
-        keys = keys.where(F.col("timestamp") >= F.lit(since))
+        keys = keys.where(F.col("timestamp") >= F.timestamp_micros(F.lit(since)))
     return candidates.join(keys, schemas.NATURAL_KEY, "left_anti").select(*candidates.columns)
 
 

@@ -21,13 +21,21 @@ def new_store_rows(feed: DataFrame, store: DataFrame, classified: DataFrame = No
     """(new rows with ids, quarantined responses) for one ingest run."""
     classified = classified if classified is not None else ops.classify_payloads(feed)
     decoded = ops.decode_bars(classified)
-    kept = ops.dedupe_feed(decoded).drop("copies")
-    fresh = ops.unstored(kept, store, decoded.agg(F.min("timestamp")).first()[0])
+    kept = ops.dedupe_feed(decoded).drop("copies").where(F.col("timestamp").isNotNull())
+    fresh = ops.unstored(kept, store, decoded.agg(F.min(F.unix_micros("timestamp"))).first()[0])
     base = store.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     with_ids = fresh.select((base + 1 + F.monotonically_increasing_id()).alias("id"), *INGEST_COLUMNS)
     return with_ids, ops.rejected_payloads(classified)
 
 
+def append_unheld(spark, rejects: DataFrame, quarantine_path) -> None:
+    """Append rejected responses that the quarantine table does not hold yet (by fetch_id)."""
+    held = read_or_empty(spark, quarantine_path, schemas.QUARANTINE).select("fetch_id")
+    fresh = rejects.join(held, "fetch_id", "left_anti").select(*schemas.QUARANTINE.fieldNames())
+    if not fresh.isEmpty():
+        append_rows(fresh, quarantine_path)
+
+
 def ingest_candles(spark, feed_path, store_path, run_dir, quarantine_path, counts_path) -> DataFrame:
     """Append new candles to the store; returns the appended rows (without ids)."""
     feed = read_path(spark, feed_path, schemas.FEED_PAYLOADS)
@@ -38,7 +46,7 @@ def ingest_candles(spark, feed_path, store_path, run_dir, quarantine_path, count
         rows, rejects = new_store_rows(feed, store, classified)
         staged = f"{run_dir}/new_rows"
         rows.write.mode("errorifexists").parquet(staged)
-        append_rows(rejects, quarantine_path)
+        append_unheld(spark, rejects, quarantine_path)
     finally:
         classified.unpersist()
     appended = read_path(spark, staged, schemas.CANDLES)
@@ -57,8 +65,5 @@ def quarantine_feed(spark, feed_path, quarantine_path, run_dir) -> DataFrame:
     staged = f"{run_dir}/rejects"
     rejects.write.mode("errorifexists").parquet(staged)
     kept = read_path(spark, staged, schemas.QUARANTINE)
-    held = read_or_empty(spark, quarantine_path, schemas.QUARANTINE).select("fetch_id")
-    fresh = kept.join(held, "fetch_id", "left_anti")
-    if not fresh.isEmpty():
-        append_rows(fresh.select(*schemas.QUARANTINE.fieldNames()), quarantine_path)
+    append_unheld(spark, kept, quarantine_path)
     return kept.select("fetch_id", "symbol", "interval", "fetched_at", "reason")

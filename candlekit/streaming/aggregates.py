@@ -15,7 +15,7 @@ def _log_updates(path):
 
 
 def streaming_latest_prices(spark, store_stream_path: str, updates_log: str, checkpoint: str,
-                            files_per_batch: int | None = 1):
+                            files_per_batch: int | None = None):
     """Keep the newest close of every series: a streaming aggregation with one state row per
     series; an older row arriving later never replaces a newer one."""
     stream = file_stream(spark, store_stream_path, schemas.CANDLES, files_per_batch)
@@ -27,7 +27,7 @@ def streaming_latest_prices(spark, store_stream_path: str, updates_log: str, che
 
 
 def streaming_rollup_bars(spark, store_stream_path: str, updates_log: str, checkpoint: str,
-                          files_per_batch: int | None = 1, seconds: int = 3600, label: str = "1h"):
+                          files_per_batch: int | None = None, seconds: int = 3600, label: str = "1h"):
     """Hourly bars from one-minute candles as they stream in. No watermark: a late minute
     still updates its bar, so the state holds one row per bar."""
     stream = file_stream(spark, store_stream_path, schemas.CANDLES, files_per_batch)

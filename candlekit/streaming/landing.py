@@ -13,11 +13,11 @@ def land_batch(spark, batch: DataFrame, landing_path: str) -> None:
     """Append the batch's candles whose natural key is not landed yet (smallest id per key).
     Only the landing partitions of the batch's series are consulted."""
     rows = dedupe_landed(batch.select(*schemas.CANDLE_COLUMNS)).persist()
-    since = rows.agg(F.min("timestamp")).first()[0]
+    since = rows.agg(F.min(F.unix_micros("timestamp"))).first()[0]
     landed = read_if_exists(spark, landing_path, schemas.CANDLES)
     if since is not None:
         # a batch key can only match a landed row with the same time: skip older row groups
-        landed = landed.where(F.col("timestamp") >= F.lit(since))
+        landed = landed.where(F.col("timestamp") >= F.timestamp_micros(F.lit(since)))
     series = rows.select(*schemas.SERIES_KEY).distinct()
     keys = landed.join(series, schemas.SERIES_KEY, "left_semi").select(*schemas.NATURAL_KEY)
     fresh = rows.join(keys, schemas.NATURAL_KEY, "left_anti")
@@ -31,7 +31,7 @@ def land_batch(spark, batch: DataFrame, landing_path: str) -> None:
 
 
 def stream_load_candles(spark, store_stream_path: str, landing_path: str, checkpoint: str,
-                        files_per_batch: int | None = 1):
+                        files_per_batch: int | None = None):
     """Continuously land the store's appended rows into the landing table. Late rows are
     landed too; a key is landed once even when a batch is replayed after a restart."""
     stream = file_stream(spark, store_stream_path, schemas.CANDLES, files_per_batch)
@@ -49,9 +49,9 @@ def ingest_batch(spark, batch: DataFrame, batch_id: int, store_path: str, quaran
     rejects = feed_ops.rejected_payloads(classified).join(quarantine.select("fetch_id"), "fetch_id", "left_anti")
     decoded = feed_ops.decode_bars(classified.select("*")).join(
         classified.select("fetch_id", "_arrival"), "fetch_id")
-    first = first_per_key(decoded, schemas.NATURAL_KEY, ["_arrival", "position"]).persist()
+    first = first_per_key(decoded.where(F.col("timestamp").isNotNull()), schemas.NATURAL_KEY, ["_arrival", "position"]).persist()
     store = read_if_exists(spark, store_path, schemas.CANDLES)
-    fresh = feed_ops.unstored(first, store, first.agg(F.min("timestamp")).first()[0])
+    fresh = feed_ops.unstored(first, store, first.agg(F.min(F.unix_micros("timestamp"))).first()[0])
     base = store.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
     rows = fresh.select((base + 1 + F.monotonically_increasing_id()).alias("id"), "symbol", "interval",
                         "timestamp", *schemas.VALUE_COLUMNS)
@@ -69,7 +69,7 @@ def ingest_batch(spark, batch: DataFrame, batch_id: int, store_path: str, quaran
 
 
 def streaming_feed_ingest(spark, feed_stream_path: str, store_path: str, quarantine_path: str, checkpoint: str,
-                          files_per_batch: int | None = 1):
+                          files_per_batch: int | None = None):
     """Ingest feed responses continuously as they land. Batches run in arrival order, and
     inside a batch rows are ordered by the landing of their file and their row index in it,
     so a key's values come from its first arrival in the stream whatever the batch size."""

@@ -64,7 +64,7 @@ def metrics_batch(spark, batch: DataFrame, batch_id: int, state_path: str, metri
 
 
 def streaming_metrics(spark, landed_stream_path: str, state_path, metrics_log: str, alerts_log: str,
-                      checkpoint: str, files_per_batch: int | None = 1, k: float = 3.0):
+                      checkpoint: str, files_per_batch: int | None = None, k: float = 3.0):
     """Run the indicator and alert maintenance over everything landed so far.
 
     ``state_path=None`` keeps the per-series state table inside the checkpoint folder, so

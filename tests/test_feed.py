@@ -100,7 +100,7 @@ def test_small_payloads(spark):
     # made-up responses for the test, including broken ones
     rows = [
         (1, "BTC-USD", "1m", dt.datetime(2023, 3, 1, 0, 5, tzinfo=dt.timezone.utc),
-         "[[1677628800, 98.5, 101.2, 99.1, 100.3, 1250]]"),
+         "[[1677628800, 7.25, 9.5, 8.125, 9, 40.5]]"),
         (2, "BTC-USD", "1m", dt.datetime(2023, 3, 1, 0, 5, tzinfo=dt.timezone.utc), "[]"),
         (3, "BTC-USD", "1m", dt.datetime(2023, 3, 1, 0, 5, tzinfo=dt.timezone.utc),
          "[[1677629100, 1, 2, 1.5, null, 3, 99]]"),
@@ -111,14 +111,14 @@ def test_small_payloads(spark):
         (8, "BTC-USD", "1m", dt.datetime(2023, 3, 1, 0, 5, tzinfo=dt.timezone.utc), "nonsense"),
         (9, "BTC-USD", "1m", dt.datetime(2023, 3, 1, 0, 5, tzinfo=dt.timezone.utc), None),
         (1, "BTC-USD", "1m", dt.datetime(2023, 3, 1, 0, 5, tzinfo=dt.timezone.utc),
-         "[[1677628800, 98.5, 101.2, 99.1, 100.3, 1250]]"),
+         "[[1677628800, 7.25, 9.5, 8.125, 9, 40.5]]"),
     ]
     feed = spark.createDataFrame(rows, schemas.FEED_PAYLOADS)
     decoded = sorted(ops.decode_feed(feed).collect(), key=lambda r: r["fetch_id"])
     assert len(decoded) == 2
     first = decoded[0]
     assert (first["open"], first["high"], first["low"], first["close"], first["volume"]) == (
-        Decimal("99.1"), Decimal("101.2"), Decimal("98.5"), Decimal("100.3"), Decimal("1250"))
+        Decimal("8.125"), Decimal("9.5"), Decimal("7.25"), Decimal("9"), Decimal("40.5"))
     assert _utc(first["timestamp"]) == dt.datetime(2023, 3, 1, tzinfo=dt.timezone.utc)
     assert decoded[1]["close"] is None and decoded[1]["open"] == Decimal("1.5")
     reasons = {r["fetch_id"]: r["reason"] for r in ops.feed_rejects(feed).collect()}
