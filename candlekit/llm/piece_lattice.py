@@ -101,7 +101,10 @@ def encode(docs, pieces, text="text", kind=MERGES):
     """
     keyed = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), words(F.coalesce(text, F.lit(""))).alias("words"))
     placed = keyed.select("row", "doc_id", F.posexplode_outer("words").alias("place", "word"))
-    coded = encode_words(placed.where("word IS NOT NULL").select("word").distinct(), pieces, kind)
+    different = placed.where("word IS NOT NULL").select("word").distinct()
+    # words are small but take long to encode, so their number of partitions must not follow their bytes
+    spread = different.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "word")
+    coded = encode_words(spread, pieces, kind)
     parts = placed.join(coded, "word", "left").groupBy("row", "doc_id").agg(F.array_sort(F.collect_list(F.struct("place", "ids"))).alias("parts"))
     return parts.select("doc_id", F.flatten(F.transform(F.filter("parts", lambda p: p["ids"].isNotNull()), lambda p: p["ids"])).alias("ids"))
 
