@@ -1,5 +1,6 @@
 """Adding computed columns to a DataFrame batch by batch, in Python workers that know this package."""
 
+import re
 import shutil
 import tempfile
 from functools import lru_cache
@@ -8,6 +9,8 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import types as T
 
+from candlekit.session import fresh_workspace
+
 
 def ship_package(spark):
     """Send this package to the executors, once per application.
@@ -25,6 +28,20 @@ def _ship(_application, context):
     context.addPyFile(archive)
 
 
+def working_folder(spark, label):
+    """A new folder for one run's tables, below the shared checkpoint folder the session names.
+
+    Where none is named, a run in a single process gets a temporary one; on a cluster that is an error.
+    """
+    try:
+        return fresh_workspace(spark, label)
+    except RuntimeError:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp())
+        return fresh_workspace(spark, label)
+
+
 def add_columns(docs, fields, compute, rows=2000):
     """Append columns that ``compute`` derives from each Arrow record batch.
 
