@@ -7,8 +7,8 @@ the same columns as they got; the last returns the pieces of packed sequences.
 from pyspark.sql import functions as F
 
 from candlekit.llm import jaccard_join, language_id, packing, secret_scan, toxicity
+from candlekit.llm.batches import working_folder
 from candlekit.llm.queries import vocabulary
-from candlekit.session import fresh_workspace
 
 
 def known_language(spark, docs, sf_dir):
@@ -61,7 +61,7 @@ STAGES = [
 
 def run(spark, sf_dir):
     """Apply all stages to the documents of a folder; each result is written to shared storage and read again."""
-    docs, folder = spark.read.parquet(f"{sf_dir}/documents.parquet"), fresh_workspace(spark, "pipeline")
+    docs, folder = spark.read.parquet(f"{sf_dir}/documents.parquet"), working_folder(spark, "pipeline")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
