@@ -26,6 +26,15 @@ def first_per_key(df: DataFrame, keys, order, count_as=None) -> DataFrame:
     return out.select(*cols)
 
 
+def newest_timestamps(landed: DataFrame, n: int) -> DataFrame:
+    """Landed rows of each series' ``n`` newest distinct timestamps, copies included.
+
+    Spark applies the rank limit in every map task, so older history is never shuffled.
+    """
+    rank = F.dense_rank().over(Window.partitionBy(*schemas.SERIES_KEY).orderBy(F.desc("timestamp")))
+    return landed.select("*", rank.alias("_rk")).where(F.col("_rk") <= n).drop("_rk")
+
+
 def dedupe_landed(landed: DataFrame, count_as=None) -> DataFrame:
     """One landed candle per natural key; when a key has several ids the smallest wins.
 

@@ -5,18 +5,30 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from candlekit import schemas
 from candlekit.functions import report_text
 from candlekit.functions.intervals import shortness
 from candlekit.functions.timefmt import floor_to, instant_literal, seconds_between, utc_date, utc_day_text
 from candlekit.operators import snapshot as snap
 from candlekit.operators.report import narrate, report_figures, with_prompt
-from candlekit.plans.indicators import LANDED_METRICS_SQL, landed_candles, landed_metrics
+from candlekit.plans.indicators import LANDED_METRICS_SQL, landed_metrics
 from candlekit.sources.tables import read_table
-from candlekit.operators.indicators import with_indicators
+from candlekit.operators.dedup import dedupe_landed, newest_timestamps
+from candlekit.operators.indicators import LONG, with_indicators
+
+
+def recent_metrics(landed: DataFrame) -> DataFrame:
+    """Indicators of every series from its newest timestamps alone.
+
+    They are right for the newest row of each series, as no frame reaches further back; rows
+    before it serve only as context.
+    """
+    return with_indicators(dedupe_landed(newest_timestamps(landed, LONG + 1)),
+                           ["ma_5", "ma_15", "ma_60", "vol_5", "trend_signal"])
 
 
 def _metrics(spark, tables_dir):
-    return landed_metrics(spark, tables_dir, ["ma_5", "ma_15", "ma_60", "vol_5", "trend_signal"])
+    return recent_metrics(read_table(spark, tables_dir, "bronze_candles"))
 
 
 def _as_of(spark, tables_dir, as_of):
@@ -58,9 +70,9 @@ def stale_symbols(spark, tables_dir, as_of=None, max_age=timedelta(hours=2)) ->
     """
     now = _as_of(spark, tables_dir, as_of)
     limit_micros = int(max_age.total_seconds() * 1_000_000)
-    s = latest_snapshot(spark, tables_dir)
+    newest = snap.latest_snapshot(read_table(spark, tables_dir, "bronze_candles"), schemas.NATURAL_KEY)
     return (
-        s.where(F.unix_micros("timestamp") < F.unix_micros(now) - F.lit(limit_micros))
+        newest.where(F.unix_micros("timestamp") < F.unix_micros(now) - F.lit(limit_micros))
         .select("symbol", "interval", "timestamp", seconds_between(now, F.col("timestamp")).alias("age_seconds"))
     )
 
@@ -72,8 +84,7 @@ def summary_as_of(spark, tables_dir, as_of=None) -> DataFrame:
     bound reaches the Parquet scan as a pushed filter when ``as_of`` is given.
     """
     now = _as_of(spark, tables_dir, as_of)
-    candles = landed_candles(spark, tables_dir).where(F.col("timestamp") <= now)
-    m = with_indicators(candles, ["ma_5", "ma_15", "vol_5", "trend_signal"])
+    m = recent_metrics(read_table(spark, tables_dir, "bronze_candles").where(F.col("timestamp") <= now))
     return snap.market_summary(snap.latest_snapshot(m)).select(now.alias("as_of"), "*")
 
 
@@ -153,7 +164,7 @@ def report_backfill(spark, tables_dir, k: int = 5) -> DataFrame:
     Each symbol's latest state per day is carried forward over the following days until its
     next state, so every day sees every symbol that had landed by then.
     """
-    m = _metrics(spark, tables_dir)
+    m = landed_metrics(spark, tables_dir, ["ma_5", "ma_15", "vol_5", "trend_signal"])
     day = utc_date(F.col("timestamp"))
     cols = ["vol_5", "trend_signal", "ma_5", "ma_15"]
     per_day = m.groupBy("symbol", day.alias("day")).agg(
