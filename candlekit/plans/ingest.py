@@ -1,4 +1,4 @@
-"""The ingest job: landed feed responses -> new candles appended to the candle store.
+"""Landing exchange responses, and the ingest job: landed responses -> new candles in the candle store.
 
 Stages: decode every distinct response (rejected ones go to a quarantine table with their
 reason), keep the first arrival per natural key, drop keys the store already holds, give
@@ -12,20 +12,17 @@ from pyspark.sql import DataFrame, functions as F
 
 from candlekit import schemas
 from candlekit.operators import feed as ops
-from candlekit.sources.tables import append_rows, read_or_empty, read_path
+from candlekit.sources.feed_source import request_series
+from candlekit.sources.tables import append_rows, read_or_empty, read_path, stage_numbered
 
 INGEST_COLUMNS = ["symbol", "interval", "timestamp", *schemas.VALUE_COLUMNS]
 
 
-def new_store_rows(feed: DataFrame, store: DataFrame, classified: DataFrame = None):
-    """(new rows with ids, quarantined responses) for one ingest run."""
-    classified = classified if classified is not None else ops.classify_payloads(feed)
+def new_candles(classified: DataFrame, store: DataFrame) -> DataFrame:
+    """The candles of decoded responses that the store does not hold yet."""
     decoded = ops.decode_bars(classified)
     kept = ops.dedupe_feed(decoded).drop("copies").where(F.col("timestamp").isNotNull())
-    fresh = ops.unstored(kept, store, decoded.agg(F.min(F.unix_micros("timestamp"))).first()[0])
-    base = store.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    with_ids = fresh.select((base + 1 + F.monotonically_increasing_id()).alias("id"), *INGEST_COLUMNS)
-    return with_ids, ops.rejected_payloads(classified)
+    return ops.unstored(kept, store, decoded.agg(F.min(F.unix_micros("timestamp"))).first()[0]).select(*INGEST_COLUMNS)
 
 
 def append_unheld(spark, rejects: DataFrame, quarantine_path) -> None:
@@ -43,19 +40,33 @@ def ingest_candles(spark, feed_path, store_path, run_dir, quarantine_path, count
     # the parsed responses feed both the new rows and the quarantine; keep them for the run
     classified = ops.classify_payloads(feed).persist()
     try:
-        rows, rejects = new_store_rows(feed, store, classified)
-        staged = f"{run_dir}/new_rows"
-        rows.write.mode("errorifexists").parquet(staged)
-        append_unheld(spark, rejects, quarantine_path)
+        greatest = store.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+        appended = stage_numbered(new_candles(classified, store), f"{run_dir}/new_rows", "id", greatest)
+        append_unheld(spark, ops.rejected_payloads(classified), quarantine_path)
     finally:
         classified.unpersist()
-    appended = read_path(spark, staged, schemas.CANDLES)
     append_rows(appended.select(*schemas.CANDLE_COLUMNS), store_path)
     append_rows(appended.groupBy(*schemas.SERIES_KEY).agg(F.count(F.lit(1)).alias("stored"))
                 .withColumn("run", F.lit(run_dir)), counts_path)
     return appended.select(*INGEST_COLUMNS)
 
 
+def land_responses(spark, feed_path, run_dir, transport, series=None) -> DataFrame:
+    """Request the newest candles of every series once and append the responses to the landed feed.
+
+    ``series`` has columns symbol and interval; by default they are the series the feed already
+    holds. Intervals without a known bar length are not requested. ``transport`` (symbol, interval,
+    seconds per bar) returns a response body; if it raises, the stage fails and nothing is landed.
+    Returns the appended rows.
+    """
+    feed = read_or_empty(spark, feed_path, schemas.FEED_PAYLOADS)
+    wanted = (feed if series is None else series).select(*schemas.SERIES_KEY).dropna().distinct()
+    greatest = feed.agg(F.coalesce(F.max("fetch_id"), F.lit(0))).first()[0]
+    landed = stage_numbered(request_series(wanted, transport), f"{run_dir}/responses", "fetch_id", greatest)
+    append_rows(landed, feed_path)
+    return landed
+
+
 def quarantine_feed(spark, feed_path, quarantine_path, run_dir) -> DataFrame:
     """Append rejected responses, unchanged and with their reason, to the quarantine table;
     responses already quarantined (same fetch_id) are not added again. Returns one row per

@@ -11,15 +11,13 @@ from candlekit.operators.report import narrate, report_figures, with_prompt
 from candlekit.plans.ingest import ingest_candles
 from candlekit.plans.load import process_candles
 from candlekit.plans.metrics_jobs import compute_metrics
-from candlekit.sources.tables import read_merged, read_or_empty, read_path, replace_partitions
+from candlekit.sources.tables import read_merged, read_path, replace_partitions
 
 REPORT_COLUMNS = ["date", "report", "total_stocks", "avg_volatility"]
 
 
-def _as_of(spark, landing_path, as_of):
-    if as_of is not None:
-        return instant_literal(as_of)
-    return read_path(spark, landing_path, schemas.CANDLES).agg(F.max("timestamp")).scalar()
+def _as_of(metrics, as_of):
+    return instant_literal(as_of) if as_of is not None else metrics.agg(F.max("timestamp")).scalar()
 
 
 def report_row(metrics: DataFrame, as_of_col, generator=None, k: int = 5) -> DataFrame:
@@ -41,18 +39,17 @@ def store_report(row: DataFrame, reports_path: str, markdown_path: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("date").text(markdown_path))
 
 
-def build_and_store_report(spark, landing_path, metrics_path, reports_path, markdown_path, run_dir, as_of=None,
+def build_and_store_report(spark, metrics_path, reports_path, markdown_path, run_dir, as_of=None,
                            generator=None, k: int = 5) -> DataFrame:
-    """Recompute metrics, build the report row for ``as_of``'s UTC day from each symbol's
-    latest metrics (read with columns added to later partitions), store and export it.
-    Returns the stored row with the summary counts and the statistics block.
+    """Build the report row for ``as_of``'s UTC day from each symbol's latest stored metrics
+    (read with columns added to later partitions), store and export it. Returns the stored row
+    with the summary counts and the statistics block. The metrics table is only read.
 
     The row is written to the run folder first, so the narrative is generated exactly once.
-    ``as_of`` only labels the report and defaults to the newest landed candle time.
+    ``as_of`` only labels the report and defaults to the newest time with metrics.
     """
-    compute_metrics(spark, landing_path, metrics_path)
     metrics = read_merged(spark, metrics_path, schemas.METRICS)
-    row = report_row(metrics, _as_of(spark, landing_path, as_of), generator, k)
+    row = report_row(metrics, _as_of(metrics, as_of), generator, k)
     staged = f"{run_dir}/report"
     row.write.mode("errorifexists").parquet(staged)
     kept = spark.read.parquet(staged)
@@ -60,17 +57,17 @@ def build_and_store_report(spark, landing_path, metrics_path, reports_path, mark
     return kept
 
 
-def generate_report(spark, landing_path, metrics_path, reports_path, markdown_path, run_dir, as_of=None,
+def generate_report(spark, metrics_path, reports_path, markdown_path, run_dir, as_of=None,
                     generator=None, k: int = 5) -> DataFrame:
     """The stored report row for ``as_of``: date, Markdown text, symbols and mean volatility."""
-    return build_and_store_report(spark, landing_path, metrics_path, reports_path, markdown_path, run_dir,
+    return build_and_store_report(spark, metrics_path, reports_path, markdown_path, run_dir,
                                   as_of, generator, k).select(*REPORT_COLUMNS)
 
 
-def report_store(spark, landing_path, metrics_path, reports_path, markdown_path, run_dir, as_of=None,
+def report_store(spark, metrics_path, reports_path, markdown_path, run_dir, as_of=None,
                  generator=None) -> DataFrame:
     """Upsert the report for ``as_of`` and return the whole reports table afterwards."""
-    generate_report(spark, landing_path, metrics_path, reports_path, markdown_path, run_dir, as_of, generator)
+    generate_report(spark, metrics_path, reports_path, markdown_path, run_dir, as_of, generator)
     return read_path(spark, reports_path, schemas.REPORTS).select(*REPORT_COLUMNS)
 
 
@@ -85,10 +82,7 @@ def hourly_refresh(spark, paths: dict, run_dir: str, as_of=None, generator=None)
     ingest_candles(spark, paths["feed"], paths["store"], f"{run_dir}/ingest", paths["quarantine"],
                    paths["ingest_counts"])
     process_candles(spark, paths["store"], paths["offsets"], paths["landing"], f"{run_dir}/load")
-    figures = build_and_store_report(spark, paths["landing"], paths["metrics"], paths["reports"],
-                                     paths["markdown"], f"{run_dir}/report", as_of, generator)
+    compute_metrics(spark, paths["landing"], paths["metrics"])
+    figures = build_and_store_report(spark, paths["metrics"], paths["reports"], paths["markdown"],
+                                     f"{run_dir}/report", as_of, generator)
     return figures.select("date", "total_stocks", "avg_volatility", "bullish_count", "bearish_count")
-
-
-def reports_table(spark, reports_path) -> DataFrame:
-    return read_or_empty(spark, reports_path, schemas.REPORTS)

@@ -8,9 +8,10 @@ granularity; tests and replays pass their own callable.
 """
 
 import json
+import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from candlekit import schemas
@@ -53,8 +54,7 @@ class FeedReader(DataSourceReader):
         if granularity is None:
             raise ValueError(f"unknown interval: {partition.interval}")
         body = self.transport(partition.symbol, partition.interval, granularity)
-        micros = int(fetched_at.timestamp() * 1_000_000)
-        yield (micros * 1000 + partition.index % 1000, partition.symbol, partition.interval, fetched_at, body)
+        yield (uuid.uuid4().int >> 65, partition.symbol, partition.interval, fetched_at, body)
 
 
 def feed_source(transport=None):
@@ -91,3 +91,25 @@ def fetch_payloads(spark, series, transport=None, url=None) -> DataFrame:
     if url:
         reader = reader.option("url", url)
     return reader.load()
+
+
+def request_series(series: DataFrame, transport) -> DataFrame:
+    """Ask for every row of ``series`` (symbol, interval) once, spread over all partitions.
+
+    Returns symbol, interval, fetched_at (the time of the request) and the unchanged payload.
+    """
+    from candlekit.session import portable_worker_code
+
+    portable_worker_code()
+    partitions = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    known = series.where(F.col("interval").isin(*INTERVAL_SECONDS)).repartition(partitions, *schemas.SERIES_KEY)
+
+    def run(batches):
+        for pdf in batches:
+            times, bodies = [], []
+            for symbol, interval in zip(pdf["symbol"], pdf["interval"], strict=True):
+                times.append(datetime.now(timezone.utc))
+                bodies.append(transport(symbol, interval, INTERVAL_SECONDS[interval]))
+            yield pdf[["symbol", "interval"]].assign(fetched_at=times, payload=bodies)
+
+    return known.select(*schemas.SERIES_KEY).mapInPandas(run, "symbol string, interval string, fetched_at timestamp, payload string")

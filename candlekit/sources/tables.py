@@ -5,7 +5,7 @@ A table lives either in a single Parquet file or in a folder of partition direct
 values stay exact strings and added columns can be discovered on request.
 """
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from candlekit import schemas
 
@@ -33,8 +33,12 @@ def read_merged(spark, path: str, schema) -> DataFrame:
     """Read a partitioned table whose later partitions may carry added columns.
 
     The union of all file schemas is discovered first; the declared columns keep their
-    declared types (partition keys stay strings) and added columns keep theirs.
+    declared types (partition keys stay strings) and added columns keep theirs. A table
+    without rows, or not written yet, is empty.
     """
+    stored = read_or_empty(spark, path, schema)
+    if stored.isEmpty():
+        return stored
     discovered = (
         spark.read.option("mergeSchema", "true")
         .option("basePath", path)
@@ -91,6 +95,21 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def stage_numbered(rows: DataFrame, path: str, name: str, above: int) -> DataFrame:
+    """Write rows to a new folder and return them with a number column ``name``: consecutive, from ``above`` + 1.
+
+    Each task numbers its own rows and the counts of the tasks before it are added on reading,
+    so no task sees all rows, and reading again gives the same numbers.
+    """
+    part = F.spark_partition_id()
+    placed = rows.select(part.alias("_part"), (F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)).alias("_row"), "*")
+    placed.write.mode("errorifexists").parquet(path)
+    staged = read_path(rows.sparkSession, path, placed.schema)
+    before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    starts = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n")).select("_part", F.coalesce(before, F.lit(0)).alias("_start"))
+    return staged.join(starts, "_part").select((F.col("_start") + F.col("_row") + (above + 1)).alias(name), *rows.columns)
+
+
 def path_exists(spark, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)

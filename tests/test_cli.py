@@ -9,7 +9,7 @@ def test_metrics_and_report_stages(spark, data_root, workdir):
     append_partitioned(read_table(spark, tables, "bronze_candles"), f"{workdir}/landing")
     cli.main(["metrics", "--landing", f"{workdir}/landing", "--metrics", f"{workdir}/metrics"])
     assert read_path(spark, f"{workdir}/metrics", schemas.METRICS).count() > 0
-    cli.main(["report", "--landing", f"{workdir}/landing", "--metrics", f"{workdir}/metrics", "--reports",
+    cli.main(["report", "--metrics", f"{workdir}/metrics", "--reports",
               f"{workdir}/reports", "--markdown", f"{workdir}/markdown", "--work", f"{workdir}/work",
               "--as-of", "2025-03-10T00:00:00Z"])
     assert [r["date"] for r in read_path(spark, f"{workdir}/reports", schemas.REPORTS).collect()] == ["2025-03-10"]

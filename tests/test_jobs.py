@@ -50,7 +50,8 @@ def test_metrics_rerun_replaces_partitions(spark, data_root, workdir):
 def test_report_twice_keeps_one_row_per_date(spark, data_root, workdir):
     tables = f"{data_root}/sf0.001"
     _landing(spark, tables, f"{workdir}/landing")
-    args = (f"{workdir}/landing", f"{workdir}/metrics", f"{workdir}/reports", f"{workdir}/markdown")
+    metrics_jobs.compute_metrics(spark, f"{workdir}/landing", f"{workdir}/metrics")
+    args = (f"{workdir}/metrics", f"{workdir}/reports", f"{workdir}/markdown")
     row = reporting.generate_report(spark, *args, f"{workdir}/r1", as_of="2025-03-09T12:00:00Z").first()
     reporting.generate_report(spark, *args, f"{workdir}/r2", as_of="2025-03-09T18:00:00Z")
     stored = read_path(spark, f"{workdir}/reports", schemas.REPORTS).collect()
