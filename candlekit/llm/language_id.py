@@ -9,10 +9,10 @@ the highest mean probability over its windows, each weighted by its length.
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from candlekit.llm.batches import add_columns
+from candlekit.llm.samples import sample_per_label
 from candlekit.llm.shingles import utf8_buffers
 
 WINDOW = 256
@@ -124,17 +124,14 @@ def windows(data, offsets):
 
 
 def training_sample(labelled, per_language=SAMPLE_PER_LANGUAGE, chars=SAMPLE_CHARS):
-    """At most ``per_language`` passages of each language, from anywhere in their texts.
+    """At most ``per_language`` passages of each language, from different texts and anywhere in them.
 
     ``labelled`` has columns text and lang; rows where either is null or the text has no letter are left out. Which rows are
     taken depends on a hash of the text alone.
     """
-    order = F.xxhash64("text")
     start = F.pmod(F.xxhash64("text", F.lit(1)), F.greatest(F.length("text") - chars, F.lit(1))) + 1
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    passages = usable.select("lang", order.alias("order"), F.substr("text", start.cast("int"), F.lit(chars)).alias("text"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("order", "text"))
-    return passages.withColumn("rank", rank).where(F.col("rank") <= per_language).select("text", "lang")
+    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
+    return sample_per_label(usable, "lang", "text", per_language).select(F.substr("text", start.cast("int"), F.lit(chars)).alias("text"), "lang")
 
 
 def train(labelled, per_language=SAMPLE_PER_LANGUAGE):

@@ -12,10 +12,10 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from candlekit.llm.batches import add_columns, ship_package
+from candlekit.llm.samples import sample_per_label
 
 SAMPLE_PER_LABEL = 3000
 CONTEXT = 48
@@ -145,10 +145,13 @@ def train(labelled, per_label=SAMPLE_PER_LABEL, trees=24, depth=6, seed=3):
 
     With findings of one kind only there is nothing to learn, and the labelling rule decides.
     """
-    rank = F.row_number().over(Window.partitionBy("is_secret").orderBy(F.xxhash64("candidate", "before"), "after"))
     columns = ["is_secret", "before", "candidate", "after"]
-    sample = (labelled.where(F.col("is_secret").isin(0, 1)).groupBy("is_secret", "candidate").agg(F.min("before").alias("before"), F.min("after").alias("after"))
-              .withColumn("rank", rank).where(F.col("rank") <= per_label).select(columns).orderBy(columns).toPandas())
+    different = (labelled.where(F.col("is_secret").isin(0, 1)).groupBy("is_secret", "candidate")
+                 .agg(F.min("before").alias("before"), F.min("after").alias("after")).persist())
+    try:
+        sample = sample_per_label(different, "is_secret", "candidate", per_label).select(columns).toPandas().sort_values(columns, ignore_index=True)
+    finally:
+        different.unpersist()
     if sample.is_secret.nunique() < 2:
         return Scanner()
     words = [w.lower() for w in _WORD.findall(" ".join(sample.before + " " + sample.after))]

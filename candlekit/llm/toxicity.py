@@ -17,10 +17,10 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from candlekit.llm.batches import add_columns, ship_package
+from candlekit.llm.samples import sample_per_label
 
 SAMPLE_PER_LABEL = 3000
 MOST_TERMS = 2000
@@ -98,12 +98,10 @@ def score(docs, lexicon, text="text", threshold=THRESHOLD):
     return add_columns(docs, "score double, predicted int", compute)
 
 
-def training_sample(labelled, per_label=SAMPLE_PER_LABEL):
+def training_sample(labelled, per_label=SAMPLE_PER_LABEL, totals=None):
     """At most ``per_label`` different texts of each label 0 and 1, chosen by a hash of the text."""
     rows = labelled.where(F.col("toxic").isin(0, 1)).select(F.col("toxic").cast("int").alias("toxic"), F.coalesce("text", F.lit("")).alias("text"))
-    marked = rows.withColumn("order", F.xxhash64("text"))
-    rank = F.dense_rank().over(Window.partitionBy("toxic").orderBy("order"))
-    return marked.withColumn("rank", rank).where(F.col("rank") <= per_label).dropDuplicates(["toxic", "order"]).select("toxic", "text")
+    return sample_per_label(rows, "toxic", "text", per_label, totals)
 
 
 def _terms(text):
@@ -180,7 +178,7 @@ def learn(labelled, per_label=SAMPLE_PER_LABEL, least_weight=2.5, least_evidence
     labels = {r.toxic: r["count"] for r in labelled.where(F.col("toxic").isin(0, 1)).groupBy("toxic").count().collect()}
     if len(labels) < 2:
         return Lexicon()
-    sample = training_sample(labelled, per_label).persist()
+    sample = training_sample(labelled, per_label, labels).persist()
     try:
         sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
         toxic, clean, every = F.col("toxic"), F.col("clean"), F.col("toxic") + F.col("clean")

@@ -1,10 +1,12 @@
 """Language, toxicity and secrets: held-out accuracy on the tables, defined results for odd rows."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from candlekit.llm import language_id, queries, secret_scan, toxicity
+from candlekit.llm.samples import sample_per_label
 
 ODD = "doc_id long, text string, score string, lang string"
 
@@ -71,3 +73,11 @@ def test_secrets_are_found_and_other_codes_left(spark):
     assert clean[0] == 'new token = "[secret]" here' and "commit" in clean[1] and "[secret]" not in clean[1]
     assert clean[None] is None and clean[99] == "" and secret_scan.redact(new, scanner).columns == new.columns
     assert secret_scan.train(spark.createDataFrame([], secret_scan.FINDINGS + ", is_secret int")).trees == []
+
+
+def test_samples_hold_different_rows_of_every_label(spark):
+    rows = [("a", "copy")] * 500 + [("a", f"text {i}") for i in range(400)] + [("b", "only")]
+    sample = sample_per_label(spark.createDataFrame(rows, "label string, text string"), "label", "text", 50).collect()
+    assert len({tuple(r) for r in sample}) == len(sample)
+    assert Counter(r.label for r in sample) == {"a": 50, "b": 1}
+    assert sample_per_label(spark.createDataFrame([], "label string, text string"), "label", "text", 5).isEmpty()
