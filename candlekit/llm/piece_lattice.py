@@ -4,16 +4,23 @@ Every different word of the corpus is cut into all its substrings of bounded len
 joined to the table of pieces: the matches are the edges of the word's lattice. Edges are grouped
 by word and folded with a higher-order ``aggregate``: the best path by piece scores (Viterbi) for
 unigram models, the model's merges in order of rank for byte-pair models. Documents then take the
-ids of their words by a join.
+ids of their words, a part of the corpus at a time.
 """
 
 import re
+from array import array
 
+import numpy as np
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import functions as F
 
+from candlekit.llm.batches import ship_package, working_folder
+
 SPACE = "▁"
 UNIGRAM, MERGES = "unigram", "merges"
+PART_CHARS = 8_000_000
+_WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 _INNER_SPACE = re.compile(f"[^{SPACE}]{SPACE}")
 
 
@@ -96,17 +103,36 @@ def encode_words(different, pieces, kind=MERGES):
 def encode(docs, pieces, text="text", kind=MERGES):
     """Encode every whole text: doc_id and ids. A null or empty text has no ids.
 
-    Each row is encoded on its own, repeated rows and ids too. Every different word is encoded once;
-    a document's words then meet again by a key of its row.
+    Each row is encoded on its own, repeated rows and ids too. Documents are dealt into parts of
+    about ``PART_CHARS`` characters. The different words of each part are listed, every different
+    word is encoded once, and each part then looks up the ids of its own words. The list of words
+    goes to the shared checkpoint folder.
     """
-    keyed = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), words(F.coalesce(text, F.lit(""))).alias("words"))
-    placed = keyed.select("row", "doc_id", F.posexplode_outer("words").alias("place", "word"))
-    different = placed.where("word IS NOT NULL").select("word").distinct()
+    spark = docs.sparkSession
+    ship_package(spark)
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
+    chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    texts = texts.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(least, chars // PART_CHARS))))
+    listed = f"{working_folder(spark, 'pieces')}/words"
+    texts.select("part", F.explode(words(F.col("text"))).alias("word")).distinct().write.parquet(listed)
+    needed = spark.read.schema("part long, word string").parquet(listed)
     # words are small but take long to encode, so their number of partitions must not follow their bytes
-    spread = different.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "word")
-    coded = encode_words(spread, pieces, kind)
-    parts = placed.join(coded, "word", "left").groupBy("row", "doc_id").agg(F.array_sort(F.collect_list(F.struct("place", "ids"))).alias("parts"))
-    return parts.select("doc_id", F.flatten(F.transform(F.filter("parts", lambda p: p["ids"].isNotNull()), lambda p: p["ids"])).alias("ids"))
+    coded = encode_words(needed.select("word").distinct().repartition(least, "word"), pieces, kind)
+    known = needed.join(coded, "word").select("part", "word", "ids")
+    return texts.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(_look_up, "doc_id long, ids array<int>")
+
+
+def _look_up(texts, known):
+    """Ids of each text of a part from the ids of the part's words."""
+    ids_of = dict(zip(known.column("word").to_pylist(), known.column("ids").to_pylist(), strict=True))
+    ids, ends = array("i"), [0]
+    for value in texts.column("text"):
+        content = value.as_py()
+        for word in _WORD.findall(SPACE + content.replace(" ", SPACE)) if content else ():
+            ids.extend(ids_of[word])
+        ends.append(len(ids))
+    return pa.table({"doc_id": texts.column("doc_id"), "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(ids, "i4")))})
 
 
 def decode(encoded, pieces):
