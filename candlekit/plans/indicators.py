@@ -74,6 +74,16 @@ def volatility_anomalies(spark, tables_dir, k: float = 3.0) -> DataFrame:
     return flag_volatility_anomalies(landed_metrics(spark, tables_dir, ["vol_5"]), k)
 
 
+def signal_backtest(spark, tables_dir) -> DataFrame:
+    """Per series, how often and how well the trend signal foretold the next candle's return."""
+    m = landed_metrics(spark, tables_dir, ["returns_1", "trend_signal"])
+    result = F.when(F.col("trend_signal") != 0, F.col("trend_signal") * F.lead("returns_1").over(series_window()))
+    calls, hits = F.count("result"), F.count_if(F.col("result") > 0)
+    return m.select("symbol", "interval", "returns_1", result.alias("result")).groupBy("symbol", "interval").agg(
+        calls.alias("calls"), hits.alias("hits"), F.try_divide(hits, calls).alias("hit_rate"),
+        F.avg("result").alias("mean_result"), F.avg("returns_1").alias("mean_return"))
+
+
 def approx_return_quantiles(spark, tables_dir, accuracy: int = 10_000) -> DataFrame:
     """Approximate 5th, 50th and 95th percentiles of one-bar returns per series.
 
@@ -115,6 +125,13 @@ WITH landed AS (
 )
 """
 
+SIGNAL_BACKTEST_SQL = LANDED_METRICS_SQL + """
+SELECT symbol, "interval", count(result) AS calls, count(*) FILTER (result > 0) AS hits,
+       count(*) FILTER (result > 0) / nullif(count(result), 0) AS hit_rate, avg(result) AS mean_result, avg(returns_1) AS mean_return
+FROM (SELECT *, CASE WHEN trend_signal <> 0 THEN trend_signal * lead(returns_1) OVER (
+        PARTITION BY symbol, "interval" ORDER BY "timestamp") END AS result FROM metrics)
+GROUP BY ALL"""
+
 MOVING_AVERAGES_SQL = LANDED_METRICS_SQL + """
 SELECT symbol, "interval", "timestamp", ma_5, ma_15, ma_60 FROM metrics"""
 

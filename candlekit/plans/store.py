@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, Window, functions as F
 
 from candlekit import schemas
+from candlekit.functions.intervals import interval_seconds
 from candlekit.functions.timefmt import floor_to
 from candlekit.operators import bars, prices, quality
 from candlekit.operators import feed as feed_ops
 from candlekit.operators import offsets as offset_ops
 from candlekit.operators import symbols as sym
+from candlekit.operators.dedup import first_per_key
 from candlekit.sources.tables import read_path, read_table
 
 
@@ -35,6 +37,34 @@ def prices_json_all_series(spark, tables_dir, n: int = 500) -> DataFrame:
     return prices.price_documents(prices.recent_prices(_store(spark, tables_dir), n))
 
 
+def closed_bars_only(spark, tables_dir) -> DataFrame:
+    """Stored candles that are known to be final: stored at or after the end of their time bucket."""
+    written = read_table(spark, tables_dir, "candle_writes").groupBy("id").agg(F.min("stored_at").alias("stored_at"))
+    closed = F.unix_micros("timestamp") + interval_seconds(F.col("interval")).cast("long") * 1_000_000
+    return _store(spark, tables_dir).join(written, "id").where(F.unix_micros("stored_at") >= closed).select(
+        *schemas.CANDLE_COLUMNS, "stored_at")
+
+
+def market_beta(spark, tables_dir, lead: str = "BTC-USD") -> DataFrame:
+    """How closely each symbol's hourly returns follow those of the ``lead`` symbol.
+
+    A return needs a close exactly one hour earlier. The lead's returns, one row per hour, are joined by time.
+    """
+    hourly = first_per_key(_store(spark, tables_dir).where("interval = '1h'").select("symbol", "timestamp", "id", "close"),
+                           ["symbol", "timestamp"], ["id"])
+    hour = 3_600_000_000
+    earlier = F.max("close").over(Window.partitionBy("symbol").orderBy(F.unix_micros("timestamp")).rangeBetween(-hour, -hour))
+    returns = hourly.select("symbol", "timestamp", F.try_divide((F.col("close") - earlier).cast("double"), earlier.cast("double")).alias("own"))
+    market = returns.where((F.col("symbol") == lead) & F.col("own").isNotNull()).select("timestamp", F.col("own").alias("market"))
+    both = returns.join(market, "timestamp", "left").select(
+        "symbol", F.when(F.col("market").isNotNull(), F.col("own")).alias("own"), F.when(F.col("own").isNotNull(), F.col("market")).alias("market"))
+    hours, market_moves, own_moves = F.count("own"), F.min("market") < F.max("market"), F.min("own") < F.max("own")
+    return both.groupBy("symbol").agg(
+        hours.alias("hours"),
+        F.when(market_moves, F.try_divide(F.covar_pop("own", "market"), F.var_pop("market"))).alias("beta"),
+        F.when(market_moves & own_moves, F.corr("own", "market")).alias("correlation"))
+
+
 def rollup_bars(spark, tables_dir) -> DataFrame:
     """5-minute, 15-minute and hourly bars built from the stored one-minute bars."""
     return bars.rollup_bars(_store(spark, tables_dir).where(F.col("interval") == "1m"))
@@ -220,3 +250,24 @@ def split_candles(spark, store_path, rejected_path, clean_path) -> None:
         "errorifexists").parquet(rejected_path)
     checked.where(F.size("reasons") == 0).select(*schemas.CANDLE_COLUMNS).write.mode("errorifexists").parquet(
         clean_path)
+
+CLOSED_BARS_ONLY_SQL = """
+SELECT c.*, w.stored_at FROM market_candles c JOIN (SELECT DISTINCT * FROM candle_writes) w USING (id)
+WHERE w.stored_at >= c."timestamp" + CASE c."interval" WHEN '1m' THEN INTERVAL 1 MINUTE WHEN '5m' THEN INTERVAL 5 MINUTE
+                                     WHEN '15m' THEN INTERVAL 15 MINUTE WHEN '1h' THEN INTERVAL 1 HOUR END"""
+
+MARKET_BETA_SQL = """
+WITH hourly AS (
+  SELECT symbol, "timestamp", close FROM market_candles WHERE "interval" = '1h'
+  QUALIFY row_number() OVER (PARTITION BY symbol, "timestamp" ORDER BY id) = 1
+), moves AS (
+  SELECT a.symbol, a."timestamp", (a.close - b.close)::DOUBLE / nullif(b.close, 0)::DOUBLE AS r
+  FROM hourly a JOIN hourly b ON a.symbol = b.symbol AND a."timestamp" = b."timestamp" + INTERVAL 1 HOUR
+), pairs AS (
+  SELECT a.symbol, a.r AS own, b.r AS market FROM moves a JOIN moves b USING ("timestamp")
+  WHERE b.symbol = 'BTC-USD' AND a.r IS NOT NULL AND b.r IS NOT NULL
+)
+SELECT s.symbol, count(own) AS hours,
+       CASE WHEN min(market) < max(market) THEN regr_slope(own, market) END AS beta,
+       CASE WHEN min(market) < max(market) AND min(own) < max(own) THEN corr(own, market) END AS correlation
+FROM (SELECT DISTINCT symbol FROM hourly) s LEFT JOIN pairs p ON s.symbol = p.symbol GROUP BY s.symbol"""

@@ -65,6 +65,11 @@ METRICS = T.StructType([
     T.StructField("trend_signal", T.IntegerType(), True),
 ])
 
+CANDLE_WRITES = T.StructType([
+    T.StructField("id", T.LongType(), True),
+    T.StructField("stored_at", T.TimestampType(), True),
+])
+
 QUARANTINE = T.StructType([
     *FEED_PAYLOADS.fields,
     T.StructField("reason", T.StringType(), True),
@@ -75,6 +80,7 @@ TABLE_SCHEMAS = {
     "market_candles": CANDLES,
     "bronze_candles": CANDLES,
     "job_offsets": JOB_OFFSETS,
+    "candle_writes": CANDLE_WRITES,
     "symbols": SYMBOLS,
     "report_history": REPORTS,
 }

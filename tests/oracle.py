@@ -6,7 +6,8 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["feed_payloads", "market_candles", "bronze_candles", "job_offsets", "symbols", "report_history"]
+TABLES = ["feed_payloads", "market_candles", "bronze_candles", "job_offsets", "symbols", "report_history",
+          "candle_writes"]
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
