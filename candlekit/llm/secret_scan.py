@@ -1,9 +1,11 @@
-"""Secrets in texts: token-like strings, with false positives removed by a random forest.
-
-Candidates are long runs of letters, digits and a few signs that hold a digit. The forest judges
-each by its length, how it moves between kinds of characters, how likely its letter pairs are in
-ordinary words, how much of it is made of known words, whether it is part of a path or address,
-and the words next to it. It is trained on labelled findings.
+"""Secrets in texts: values given as credentials and token-like strings, with false positives removed by a random forest.
+
+Candidates are values of any length and signs that are assigned to a credential's name, passwords
+in addresses (``scheme://user:password@host``), and long runs of letters, digits and a few signs,
+also joined by dots. The forest judges each by its length, how it moves between kinds of characters,
+how likely its letter pairs are in ordinary words, how much of it is made of known words, whether it
+is given as a credential or is part of a path or address, and the words next to it. It is trained on
+labelled findings.
 """
 
 import hashlib
@@ -22,30 +24,121 @@ CONTEXT = 48
 REDACTED = "[secret]"
 FINDINGS = "doc_id long, start long, length long, before string, candidate string, after string"
 
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
-_DIGIT = re.compile(r"[0-9]")
+_SIGNS = "[A-Za-z0-9+/_=-]"
+_SIGNED_TOKEN = r"eyJ[\w-]+\.eyJ[\w-]+\.[\w-]*"  # header.payload.signature, each JSON in base64
+_RUN = re.compile(rf"(?<!{_SIGNS})(?:{_SIGNED_TOKEN}|{_SIGNS}{{16,}}(?:\.{_SIGNS}{{16,}})*)")
 _WORD = re.compile(r"[^\W\d_]{3,}")
-# Words that name a credential, and words that name other long codes.
-CREDENTIAL_WORDS = re.compile(r"(?i)(token|secret|passw|pwd|api.?key|access.?key|private.?key|auth|credential|bearer)")
+# Words that name a credential (not author, secretary or tokenizer), and words that name other long codes.
+_CREDENTIAL = r"(?:token(?!i[sz])|secret(?!ar)|passw|passphrase|passcode|pwd|api.?key|access.?key|private.?key|auth(?!or(?!i[sz]))|credential|bearer)"
+CREDENTIAL_WORDS = re.compile(rf"(?i){_CREDENTIAL}")
 REFERENCE_WORDS = re.compile(r"(?i)\b(commit|revision|sha\d*|md5|checksum|digest|hash|uuid|guid|isbn|phone|tel|card|order|invoice|version|id)\b")
 _ASSIGNED = re.compile(r"[=:]\s*[\"'`]?$")
 _ADDRESS = re.compile(r"(://|www\.|@)\S*$|[/.@]$")
 
+# An assignment is looked for by its sign; a name and its quotes stand in the NAME_REACH characters before it.
+NAME_REACH = 96
+_SIGN = re.compile(r"(?:=>|:=|[=:])(?![=:~]|//)")
+_HINTS = ("token", "secret", "pass", "pwd", "key", "auth", "credential", "bearer")
+_NAME = rf"{_CREDENTIAL}[\w.-]{{0,64}}[\"'`\\\])]{{0,4}}[ \t]{{0,16}}"
+_NAME_BEFORE = re.compile(rf"(?i){_NAME}$")
+_SCHEME = r"(?:(?:bearer|basic|token)[ \t]+)?"
+_VALUE = re.compile(rf"(?i)[ \t]*+{_SCHEME}(?:(?P<quote>[\"'`]){_SCHEME}(?P<quoted>(?:\\.|(?!(?P=quote))[^\\\n])++)(?P=quote)|[\\\"'`]*+(?P<plain>\S+))")
+_NEXT_ASSIGNMENT = re.compile(r"[;&,][\"'\w.-]+[=:]")
+_GIVEN = re.compile(rf"(?i){_NAME}(?:=>|:=|[=:])[ \t]*{_SCHEME}[\\\"'`]*{_SCHEME}$")
+_LOGIN = re.compile(r"://[^\s:/@]*:(?!\d{1,5}[/?#])(?:([^\s/?\"<>]+)|((?:(?!://)[^\s\"<>])+?))@")
+_LOGIN_BEFORE = re.compile(r"://[^\s:/@]*:$")
+# What stands for a value without being one: null, a variable, a call or a mask; after a colon also the next word of a sentence.
+_NO_VALUE = re.compile(r"(?i)none|null|nil|true|false|undefined|\$\w+|\$?\{+[^{}]*\}+|\$\(.*\)?|<[^<>]*>|[*.•]+|(?:os\.environ|process\.env)\b.*"
+                       r"|[a-z_]\w*\((?:\)|[\"'].*)|[a-z_]\w*(?:\.\w+)+\([^()]*\)?")
+_SENTENCE_WORD = re.compile(r"(?i)an?|the|this|that|is|are|it|in|of|to|for|and|or|not|no|see|your")
+# Words, alone or joined by signs.
+_WORDS = re.compile(r"[+/_=.-]*(?:[A-Z]?[a-z]+|[A-Z]+)(?:[+/_=.-]+(?:[A-Z]?[a-z]+|[A-Z]+))*[+/_=.-]*")
+
+
+def _is_no_value(before, candidate):
+    return bool(_NO_VALUE.fullmatch(candidate) or before[-2:] == ": " and _SENTENCE_WORD.fullmatch(candidate))
+
+
+def _assigned(text):
+    """(start of the name, start and end of the value) of every assignment to a credential's name."""
+    end = 0
+    for sign in _SIGN.finditer(text):
+        if sign.start() < end:  # part of the value before
+            continue
+        since = max(0, sign.start() - NAME_REACH)
+        head = text[since:sign.start()]
+        lower = head.lower()
+        if not any(h in lower for h in _HINTS) or not (name := _NAME_BEFORE.search(head)) or not (value := _VALUE.match(text, sign.end())):
+            continue
+        start, end = value.span("quoted" if value["quoted"] else "plain")
+        if value["plain"]:
+            if more := _NEXT_ASSIGNMENT.search(text, start, end):
+                end = more.start()
+            if not _NO_VALUE.fullmatch(text, start, end):
+                end = start + len(text[start:end].rstrip("\\\"'`,;.)]}>"))
+        if start < end and not text.startswith(REDACTED[:-1], start):
+            yield since + name.start(), start, end
+
+
+def _logins(text):
+    """(start of the address, start and end of the password) of every address with a password."""
+    for login in _LOGIN.finditer(text):
+        start, end = login.span(1 if login[1] else 2)
+        if text[start:end] != REDACTED:
+            yield login.start(), start, end
+
 
 def candidates(text):
-    """(start, candidate) of every token-like string."""
-    return [(m.start(), m.group()) for m in _CANDIDATE.finditer(text) if _DIGIT.search(m.group())]
+    """(start of what names it, start, candidate) of every value given as a credential and every token-like string, in order."""
+    found, at = [], 0
+    for since, start, end in [*sorted([*_assigned(text), *_logins(text)]), (len(text),) * 3]:
+        if start < at:  # overlaps the one before
+            if end > at:
+                since, start, _ = found.pop()
+                found.append((since, start, text[start:end]))
+                at = end
+            continue
+        found += [(m.start(), m.start(), m.group()) for m in _RUN.finditer(text, at, max(at, since)) if any(map(str.isalnum, m.group()))]
+        if start < end:
+            found.append((since, start, text[start:end]))
+        at = end
+    return found
+
+
+def is_given(before, candidate, after):
+    """Whether a candidate is assigned to a credential's name, is the password of an address, or is a signed token."""
+    return bool(_GIVEN.search(before) or _ASSIGNED.search(before) and CREDENTIAL_WORDS.search(before[-32:])
+                or after[:1] == "@" and _LOGIN_BEFORE.search(before) or re.fullmatch(_SIGNED_TOKEN, candidate))
 
 
 def rule_label(before, candidate, after):
-    """1 for a value assigned to a credential's name, 0 for a number, an address or a named other code, else None."""
-    if _ASSIGNED.search(before) and CREDENTIAL_WORDS.search(before[-32:]):
-        return 1
-    if candidate.isdigit() or _ADDRESS.search(before) or after[:1] in ("@", "/") or REFERENCE_WORDS.search(before[-32:]):
+    """1 for a value given as a credential, 0 for what only stands for a value, a number, an address, words or a named other code, else None."""
+    if is_given(before, candidate, after):
+        return int(not _is_no_value(before, candidate))
+    if (candidate.isdigit() or _ADDRESS.search(before) or after[:1] in ("@", "/") or REFERENCE_WORDS.search(before[-32:])
+            or _WORDS.fullmatch(candidate)):
         return 0
     return None
 
 
+def _examples(rng, count=400):
+    """Made-up values in every form, so that the forest also knows forms that a corpus has few of: (is_secret, before, candidate, after)."""
+    forms = [('password = "', '"'), ("pwd: ", " "), ("api_key=", " "), ("secret='", "'"), ("://user:", "@host"), ("Authorization: Bearer ", " "), ("passwd=", "\n")]
+    signs = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHJKMNPQRSTabcdefghjkmnpqrst", "abcdefghkmnpRSTUVW23456789", "abcdefgRSTUVW2345!@#$%^&*.-_", "0123456789"]
+    nothing = ["None", "null", "${PASSWORD}", "<password>", "****", "get_token()", "$TOKEN", "os.environ"]
+    plain = ["internationalization", "state-of-the-art-design", "getElementsByClassName", "src/main/resources/images", "MAXIMUM_NUMBER_OF_ROWS", "x" * 400, "ha" * 12, "Donaudampfschifffahrt"]
+    for i in range(count):
+        before, after = forms[i % len(forms)]
+        if i % 2:
+            yield 1, before, "".join(rng.choice(list(signs[i % len(signs)]), rng.integers(3, 48))), after
+        elif i % 8 == 0:
+            yield 0, before, nothing[i // 8 % len(nothing)], after
+        elif i % 8 == 2:
+            yield 0, "token: ", ("the", "a", "is", "your")[i // 8 % 4], " "
+        else:
+            yield 0, "with ", plain[i // 8 % len(plain)], " "
+
+
 @dataclass
 class Tree:
     """Nodes as parallel lists; a leaf has feature -1 and its share of secrets as value."""
@@ -93,12 +186,13 @@ class Scanner:
     def features(self, before, candidate, after):
         kinds = np.array([0 if c.isdigit() else 1 if c.islower() else 2 if c.isupper() else 3 for c in candidate])
         letters = candidate.lower()
-        likely = [self.pairs.get(letters[i:i + 2], -9.0) for i in range(len(letters) - 1)]
+        likely = [self.pairs.get(letters[i:i + 2], -9.0) for i in range(len(letters) - 1)] or [-9.0]
         known = sum(len(w) for w in _WORD.findall(letters) if w in self.words)
         near = before[-32:]
-        return [len(candidate), (np.diff(kinds) != 0).mean(), (kinds == 0).mean(), len(set(letters)) / len(letters), sum(likely) / len(likely),
+        return [len(candidate), (np.diff(kinds) != 0).sum() / len(likely), (kinds == 0).mean(), len(set(letters)) / len(letters), sum(likely) / len(likely),
                 known / len(candidate), float(bool(_ADDRESS.search(before)) or after[:1] in ("/", "@") or candidate.count("/") > 1),
-                float(bool(CREDENTIAL_WORDS.search(near))), float(bool(REFERENCE_WORDS.search(near))), float(bool(_ASSIGNED.search(before)))]
+                float(bool(CREDENTIAL_WORDS.search(near))), float(bool(REFERENCE_WORDS.search(near))), float(bool(_ASSIGNED.search(before))),
+                float(is_given(before, candidate, after)), float(_is_no_value(before, candidate))]
 
     def scores(self, findings):
         """Probability of a secret for each (before, candidate, after)."""
@@ -111,11 +205,12 @@ class Scanner:
 
 
 def _in_context(text):
-    return [(start, text[max(0, start - CONTEXT):start], found, text[start + len(found):start + len(found) + CONTEXT]) for start, found in candidates(text)]
+    return [(start, text[max(0, min(since, start - CONTEXT)):start], found, text[start + len(found):start + len(found) + CONTEXT])
+            for since, start, found in candidates(text)]
 
 
 def find_candidates(docs, text="text"):
-    """Every token-like string of every whole text: doc_id, start, length, before, candidate, after."""
+    """Every candidate of every whole text: doc_id, start, length, before, candidate, after."""
     ship_package(docs.sparkSession)
 
     def run(batches):
@@ -141,7 +236,7 @@ def rule_labelled(found):
 
 
 def train(labelled, per_label=SAMPLE_PER_LABEL, trees=24, depth=6, seed=3):
-    """Fit a scanner to findings with before, candidate, after and is_secret, at most ``per_label`` different ones of each label.
+    """Fit a scanner to findings with before, candidate, after and is_secret, at most ``per_label`` different ones of each label with a digit, and as many without.
 
     With findings of one kind only there is nothing to learn, and the labelling rule decides.
     """
@@ -149,7 +244,8 @@ def train(labelled, per_label=SAMPLE_PER_LABEL, trees=24, depth=6, seed=3):
     different = (labelled.where(F.col("is_secret").isin(0, 1)).groupBy("is_secret", "candidate")
                  .agg(F.min("before").alias("before"), F.min("after").alias("after")).persist())
     try:
-        sample = sample_per_label(different, "is_secret", "candidate", per_label).select(columns).toPandas().sort_values(columns, ignore_index=True)
+        kinds = different.withColumn("kind", F.col("is_secret") + F.when(F.col("candidate").rlike("[0-9]"), 0).otherwise(2))
+        sample = sample_per_label(kinds, "kind", "candidate", per_label).select(columns).toPandas().sort_values(columns, ignore_index=True)
     finally:
         different.unpersist()
     if sample.is_secret.nunique() < 2:
@@ -158,8 +254,9 @@ def train(labelled, per_label=SAMPLE_PER_LABEL, trees=24, depth=6, seed=3):
     names, counts = np.unique(words, return_counts=True) if words else ([], np.zeros(0))
     pairs, times = np.unique([w[i:i + 2] for w in words for i in range(len(w) - 1)], return_counts=True) if words else ([], np.zeros(0))
     scanner = Scanner([], dict(zip(map(str, pairs), np.log(times / max(1, times.sum())).tolist(), strict=True)), frozenset(str(n) for n, c in zip(names, counts, strict=True) if c > 1))
-    x = np.array([scanner.features(*f) for f in sample[columns[1:]].itertuples(index=False)], float)
-    y, rng = sample.is_secret.to_numpy(float), np.random.default_rng(seed)
+    rng = np.random.default_rng(seed)
+    rows = [*sample[columns].itertuples(index=False, name=None), *_examples(rng)]
+    x, y = np.array([scanner.features(*f[1:]) for f in rows], float), np.array([f[0] for f in rows], float)
     sides = [np.flatnonzero(y == label) for label in (0, 1)]
     for _ in range(trees):  # each tree sees as many secrets as other findings
         rows = np.concatenate([rng.choice(side, max(map(len, sides))) for side in sides])

@@ -75,6 +75,25 @@ def test_secrets_are_found_and_other_codes_left(spark):
     assert secret_scan.train(spark.createDataFrame([], secret_scan.FINDINGS + ", is_secret int")).trees == []
 
 
+def test_secrets_of_any_form_are_found(spark):
+    rng = random.Random(5)
+    code = lambda n=40: "".join(rng.choice("0123456789abcdef") for _ in range(n))
+    # Credentials and codes are made up for this test. The forest learns from one form only.
+    docs = spark.createDataFrame(list(enumerate([f'words token = "{code()}" more' for _ in range(200)] + [f"see commit {code()} for it" for _ in range(200)])), "doc_id long, text string")
+    scanner = secret_scan.train(secret_scan.rule_labelled(secret_scan.find_candidates(docs)))
+    forms = ['password = "{}"', "pwd: {} then", '{{"api_key": "{}", "user": "bob"}}', "postgres://bob:{}@db.host/x", "Authorization: Bearer {}", "DB_PASSWORD={}\n"]
+    values = ["hunter2!", "p@ss!w0rd#1", "abcdefghijklmnopqrst", "Kq!", "eyJhbGciOiJIUzI1.eyJzdWIiOiIxMjM0.c2lnbmF0dXJl-abc"]
+    texts = [(f, v) for f in forms for v in values] + [("sent {} along", values[-1]), ('secret = "{}"', "four words, one phrase")]
+    new = spark.createDataFrame([(i, f.format(v)) for i, (f, v) in enumerate(texts)], "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in secret_scan.redact(new, scanner).collect()}
+    assert clean == {i: f.format("[secret]") for i, (f, _) in enumerate(texts)}
+    assert {r.is_secret for r in secret_scan.rule_labelled(secret_scan.find_candidates(new)).collect()} == {1}
+    harmless = ["author: Anna", "if token == other", "password = None", "token: the smallest unit", "http://host:8080/@view", "token = get_token()",
+                "internationalization-of-words", "password=[secret]"]
+    kept = secret_scan.redact(spark.createDataFrame(list(enumerate(harmless)), "doc_id long, text string"), scanner).collect()
+    assert [r.text for r in sorted(kept)] == harmless
+
+
 def test_samples_hold_different_rows_of_every_label(spark):
     rows = [("a", "copy")] * 500 + [("a", f"text {i}") for i in range(400)] + [("b", "only")]
     sample = sample_per_label(spark.createDataFrame(rows, "label string, text string"), "label", "text", 50).collect()
