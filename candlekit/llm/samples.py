@@ -4,14 +4,20 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 
+def label_totals(rows, label, key):
+    """For each label its number of different values of ``key`` and its number of rows; copies are merged before the shuffle."""
+    merged = rows.groupBy(label, F.xxhash64(key).alias("_place")).agg(F.count(F.lit(1)).alias("_copies"))
+    return {r[0]: (r[1], r[2]) for r in merged.groupBy(label).agg(F.count(F.lit(1)), F.sum("_copies")).collect()}
+
+
 def sample_per_label(rows, label, key, size, totals=None, spare=4):
     """At most ``size`` rows of each label with different values of ``key``, chosen by a hash of the key.
 
-    Rows are thinned to about ``spare * size`` of each label where they are read, and copies are
+    Rows are thinned to about ``spare * size`` different keys of each label where they are read, and copies are
     merged before the shuffle, so no task gets a label's rows as a whole. Labels must be few and not null;
-    ``totals`` may give their numbers of rows, which are counted otherwise.
+    ``totals`` may give their numbers of different keys, which are counted otherwise.
     """
-    totals = totals or {r[0]: r[1] for r in rows.groupBy(label).count().collect()}
+    totals = totals or {k: different for k, (different, _) in label_totals(rows, label, key).items()}
     if not totals:
         return rows
     place = F.xxhash64(key)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from candlekit.llm.batches import add_columns, ship_package
-from candlekit.llm.samples import sample_per_label
+from candlekit.llm.samples import label_totals, sample_per_label
 
 SAMPLE_PER_LABEL = 3000
 MOST_TERMS = 2000
@@ -98,10 +98,13 @@ def score(docs, lexicon, text="text", threshold=THRESHOLD):
     return add_columns(docs, "score double, predicted int", compute)
 
 
+def _labelled_texts(labelled):
+    return labelled.where(F.col("toxic").isin(0, 1)).select(F.col("toxic").cast("int").alias("toxic"), F.coalesce("text", F.lit("")).alias("text"))
+
+
 def training_sample(labelled, per_label=SAMPLE_PER_LABEL, totals=None):
     """At most ``per_label`` different texts of each label 0 and 1, chosen by a hash of the text."""
-    rows = labelled.where(F.col("toxic").isin(0, 1)).select(F.col("toxic").cast("int").alias("toxic"), F.coalesce("text", F.lit("")).alias("text"))
-    return sample_per_label(rows, "toxic", "text", per_label, totals)
+    return sample_per_label(_labelled_texts(labelled), "toxic", "text", per_label, totals)
 
 
 def _terms(text):
@@ -175,10 +178,11 @@ def learn(labelled, per_label=SAMPLE_PER_LABEL, least_weight=2.5, least_evidence
     Without labelled texts of both kinds the lexicon is empty.
     """
     ship_package(labelled.sparkSession)
-    labels = {r.toxic: r["count"] for r in labelled.where(F.col("toxic").isin(0, 1)).groupBy("toxic").count().collect()}
+    totals = label_totals(_labelled_texts(labelled), "toxic", "text")
+    labels = {label: rows for label, (_, rows) in totals.items()}
     if len(labels) < 2:
         return Lexicon()
-    sample = training_sample(labelled, per_label, labels).persist()
+    sample = training_sample(labelled, per_label, {label: different for label, (different, _) in totals.items()}).persist()
     try:
         sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
         toxic, clean, every = F.col("toxic"), F.col("clean"), F.col("toxic") + F.col("clean")

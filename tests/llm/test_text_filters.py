@@ -100,3 +100,16 @@ def test_samples_hold_different_rows_of_every_label(spark):
     assert len({tuple(r) for r in sample}) == len(sample)
     assert Counter(r.label for r in sample) == {"a": 50, "b": 1}
     assert sample_per_label(spark.createDataFrame([], "label string, text string"), "label", "text", 5).isEmpty()
+
+
+def test_samples_are_full_when_most_rows_are_copies(spark):
+    rows = [("a", "copy")] * 20_000 + [("a", f"text {i}") for i in range(200)] + [("b", f"text {i}") for i in range(30)]
+    sample = sample_per_label(spark.createDataFrame(rows, "label string, text string"), "label", "text", 50).collect()
+    assert Counter(r.label for r in sample) == {"a": 50, "b": 30}
+
+
+def test_few_toxic_texts_among_copies_are_learned(spark):
+    # Insults are made up for this test.
+    toxic = [("calm copy of a text", 1)] * 30_000 + [(f"you grumpibloop number {i}", 1) for i in range(60)]
+    labelled = spark.createDataFrame(toxic + [(f"a kind sentence, number {i}", 0) for i in range(300)], "text string, toxic int")
+    assert any("grump" in t for t in toxicity.learn(labelled, per_label=100).weights)
