@@ -4,7 +4,7 @@ Every different word of the corpus is cut into all its substrings of bounded len
 joined to the table of pieces: the matches are the edges of the word's lattice. Edges are grouped
 by word and folded with a higher-order ``aggregate``: the best path by piece scores (Viterbi) for
 unigram models, the model's merges in order of rank for byte-pair models. Documents then take the
-ids of their words, a part of the corpus at a time.
+ids of their words, a part of the corpus at a time. Decoding looks up the piece of each id.
 """
 
 import re
@@ -15,7 +15,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import functions as F
 
-from candlekit.llm.batches import ship_package, working_folder
+from candlekit.llm.batches import add_columns, ship_package, working_folder
 
 SPACE = "▁"
 UNIGRAM, MERGES = "unigram", "merges"
@@ -136,10 +136,20 @@ def _look_up(texts, known):
 
 
 def decode(encoded, pieces):
-    """Texts of encoded documents: doc_id and text, the reverse of ``encode`` for every text."""
-    table = F.broadcast(pieces.select("id", F.coalesce(F.hex(F.encode("piece", "UTF-8")), F.lpad(F.hex("byte"), 2, "0")).alias("raw")))
-    keyed = encoded.select(F.monotonically_increasing_id().alias("row"), "doc_id", "ids")
-    placed = keyed.select("row", "doc_id", F.posexplode_outer("ids").alias("place", "id")).join(table, "id", "left")
-    whole = placed.groupBy("row", "doc_id").agg(F.array_sort(F.collect_list(F.struct("place", "raw"))).alias("parts"))
-    marked = F.decode(F.unhex(F.array_join(F.transform("parts", lambda p: p["raw"]), "")), "UTF-8")
-    return whole.select("doc_id", F.replace(F.substr(marked, F.lit(2), F.length(marked)), F.lit(SPACE), F.lit(" ")).alias("text"))
+    """Add ``text`` to encoded documents, the reverse of ``encode`` for every text; a document without ids has an empty one.
+
+    The pieces are few enough to go to every task, so each document is put together where it is.
+    """
+    raw = {r.id: bytes([r.byte]) if r.piece is None else r.piece.replace(SPACE, " ").encode() for r in pieces.select("id", "piece", "byte").collect()}
+
+    def compute(batch):
+        texts = (b"".join([raw[i] for i in ids.tolist()]) for ids in _rows(batch.column("ids")))
+        return [pa.array([t[1:].decode(errors="replace") for t in texts], pa.string())]
+
+    return add_columns(encoded, "text string", compute)
+
+
+def _rows(lists):
+    """The values of each row of a list column; those of a null row are empty."""
+    values, ends = lists.values.to_numpy(zero_copy_only=False), lists.offsets.to_numpy()
+    return (values[start:end] for start, end in zip(ends[:-1], ends[1:], strict=True))

@@ -51,10 +51,11 @@ def languages(spark, tables_dir):
 
 
 def encoded_pieces(spark, tables_dir):
-    """Piece ids of every document."""
+    """Piece ids of every document, and a checksum of the text that they decode to."""
     docs = _documents(spark, tables_dir)
     pieces = piece_lattice.piece_table(spark, vocabulary("piece_bpe_32k.model"))
-    return piece_lattice.encode(docs, pieces).withColumn("n_pieces", F.size("ids"))
+    decoded = piece_lattice.decode(piece_lattice.encode(docs, pieces), pieces)
+    return decoded.select("doc_id", "ids", F.size("ids").alias("n_pieces"), F.sha2("text", 256).alias("text_sha256"))
 
 
 def packed_sequences(spark, tables_dir):

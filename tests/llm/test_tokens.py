@@ -1,5 +1,6 @@
 """Tokenizing, packing and chat formatting against the tokenizer libraries and exact round trips."""
 
+import hashlib
 import random
 import zlib
 
@@ -9,7 +10,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from candlekit.llm import chat_format, packing, piece_lattice, token_counts
+from candlekit.llm import chat_format, packing, piece_lattice, queries, token_counts
 from candlekit.llm.queries import vocabulary
 
 ODD = ["", " ", "  a", "a ", "a  b", "▁ a▁b", "<s> <0x0A> <|endoftext|> x", "\n\n a\t b ", "é漢𝕏" * 50, "the " * 3000, "x" * 5000, "don't  's", "\x00a\x85 b"]
@@ -106,6 +107,12 @@ def test_piece_lattice_equals_the_library_and_decodes(spark):
     assert [decoded[i] for i in range(len(texts))] == texts
 
 
+def test_encoded_documents_decode_to_their_texts(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    expected = sorted((r.doc_id, hashlib.sha256((r.text or "").encode()).hexdigest()) for r in docs.collect())
+    assert sorted((r.doc_id, r.text_sha256) for r in queries.encoded_pieces(spark, sf0001).collect()) == expected
+
+
 def test_unigram_lattice_takes_the_best_path(spark):
     scores = {"▁": -3.0, "a": -2.0, "b": -2.5, "ab": -3.5, "▁a": -4.0, "ba": -3.0, "bab": -6.0}
     pieces = spark.createDataFrame([(p, None, i, s) for i, (p, s) in enumerate(scores.items())], "piece string, byte int, id int, score double")
