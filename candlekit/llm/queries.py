@@ -8,7 +8,9 @@ import os
 
 from pyspark.sql import functions as F
 
-from candlekit.llm import jaccard_join, language_id, packing, piece_lattice, secret_scan, token_counts, toxicity, vector_search
+from candlekit.llm import (
+    collocations, jaccard_join, language_id, lexical_search, packing, piece_lattice, quality_rules, secret_scan, token_counts, toxicity,
+    vector_search)
 
 
 def vocabulary(name):
@@ -74,3 +76,22 @@ def found_secrets(spark, tables_dir):
     """Secrets in all documents: where they are and a checksum, without the secret itself."""
     found = secret_scan.find_candidates(_documents(spark, tables_dir))
     return secret_scan.secrets(found, secret_scan.train(secret_scan.rule_labelled(found)))
+
+
+def phrases(spark, tables_dir):
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.collocations(_documents(spark, tables_dir))
+
+
+def quality_verdicts(spark, tables_dir):
+    """What the quality rules measure on every document, the bits of the rules it fails, and whether the newest policy keeps it."""
+    ledger = quality_rules.ledger(_documents(spark, tables_dir).select("doc_id", "text"))
+    return ledger.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        (~quality_rules.passes(quality_rules.POLICIES[1])).alias("base_failed"),
+        quality_rules.passes(quality_rules.POLICIES[quality_rules.NEWEST]).alias("kept"), "failed_rules")
+
+
+def ranked_documents(spark, tables_dir):
+    """The 20 documents that match each benchmark item's words best."""
+    return lexical_search.search(_documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
