@@ -12,6 +12,7 @@ from candlekit import schemas
 from candlekit.functions.intervals import interval_seconds, is_known_interval
 from candlekit.functions.timefmt import seconds_between
 from candlekit.operators.dedup import first_per_key
+from candlekit.operators.quality import failed_checks
 
 # Positions of the bar fields in a feed response element, in the feed's order.
 FEED_FIELDS = ["time", "low", "high", "open", "close", "volume"]
@@ -39,17 +40,25 @@ def classify_payloads(feed: DataFrame) -> DataFrame:
     the checks and the decoder reference, so the optimizer does not re-inline the parse.
     """
     cols = feed.columns
-    # the parser stops after the first value; a field behind the body shows that nothing else followed it
-    whole = F.concat(F.lit('{"body":'), "payload", F.lit(',"end":0}'))
-    parsed = feed.dropDuplicates().select(*cols, F.try_parse_json(whole).alias("_v"))
-    shaped = parsed.select(*cols, F.try_variant_get(F.col("_v"), "$.end", "int").isNull().alias("_bad_json"),
-                           F.try_variant_get(F.col("_v"), "$.body", "array<variant>").alias("bars"))
+    # the parser stops after the first value, so the body is followed by its own hash, which no body can hold:
+    # an array of just these two shows that the body is one JSON value
+    mark = F.sha2("payload", 256)
+    whole = F.concat(F.lit("["), "payload", F.lit(',"'), mark, F.lit('"]'))
+    parsed = feed.dropDuplicates().select(*cols, whole.alias("_whole"), mark.alias("_mark"), F.try_parse_json(whole).alias("_v"))
+    is_whole = (F.size(_items(F.col("_v"))) == 2) & (F.try_variant_get(F.col("_v"), "$[1]", "string") == F.col("_mark"))
+    # objects that name a key twice are valid JSON, but not to the variant parser
+    texts = F.from_json("_whole", "array<string>", {"allowSingleQuotes": "false"})
+    repeats_key = F.col("_v").isNull() & F.coalesce((F.size(texts) == 2) & (F.get(texts, F.lit(1)) == F.col("_mark")), F.lit(False))
+    shaped = parsed.select(
+        *cols, F.when(F.coalesce(is_whole, F.lit(False)), F.lit(None)).when(
+            repeats_key, F.when(F.ltrim("payload").startswith("["), "short_row").otherwise("not_array")).otherwise("not_json").alias("_fault"),
+        F.try_variant_get(F.col("_v"), "$[0]", "array<variant>").alias("bars"))
     short = F.exists("bars", lambda e: F.coalesce(F.size(_items(e)) < 6, F.lit(True)))
     bad_time = F.exists("bars", lambda e: ~_is_integer(F.try_variant_get(e, "$[0]", "variant")))
     reason = (
         F.when(F.col("payload").isNull(), "null_payload")
         .when(~F.coalesce(is_known_interval(F.col("interval")), F.lit(False)), "unknown_interval")
-        .when(F.col("_bad_json"), "not_json")
+        .when(F.col("_fault").isNotNull(), F.col("_fault"))
         .when(F.col("bars").isNull(), "not_array")
         .when(short, "short_row")
         .when(bad_time, "bad_time")
@@ -103,6 +112,15 @@ def dedupe_feed(decoded: DataFrame) -> DataFrame:
                        *schemas.VALUE_COLUMNS)
 
 
+def final_versions(decoded: DataFrame) -> DataFrame:
+    """The final values of every candle: those of the latest response fetched after its bucket closed, if
+    they pass all checks. Candles without such a response are left out."""
+    closed = F.unix_micros("timestamp") + interval_seconds(F.col("interval")).cast("long") * 1_000_000
+    sound = decoded.where((F.unix_micros("fetched_at") >= closed) & (F.size(failed_checks()) == 0))
+    latest = F.max_by(F.struct(*schemas.VALUE_COLUMNS), F.struct(*ARRIVAL_ORDER)).alias("latest")
+    return sound.groupBy(*schemas.NATURAL_KEY).agg(latest).select(*schemas.NATURAL_KEY, "latest.*")
+
+
 def unstored(candidates: DataFrame, store: DataFrame, since=None) -> DataFrame:
     """Candidates whose natural key the store does not hold (exact strings).
 

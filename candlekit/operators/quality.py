@@ -45,6 +45,19 @@ def series_gaps(store: DataFrame) -> DataFrame:
         (F.floor(diff / F.col("len")) - 1).cast("long").alias("missing"))
 
 
+def gap_requests(gaps: DataFrame, most: int = 300) -> DataFrame:
+    """Time ranges (symbol, interval, start, end; both included) of at most ``most`` buckets that cover all gaps.
+
+    Ranges start and end on whole buckets, so gaps that hold none need no request.
+    """
+    length = interval_seconds(F.col("interval")).cast("long") * MICROS
+    first, last = F.ceil(F.unix_micros("gap_start") / length), F.floor(F.unix_micros("gap_end") / length)
+    ranges = gaps.select(*schemas.SERIES_KEY, length.alias("length"), first.alias("first"), last.alias("last")).where("first <= last")
+    cut = ranges.withColumn("from", F.explode(F.sequence("first", "last", F.lit(most).cast("long"))))
+    return cut.select(*schemas.SERIES_KEY, F.timestamp_micros(F.col("from") * F.col("length")).alias("start"),
+                      F.timestamp_micros(F.least(F.col("from") + (most - 1), "last") * F.col("length")).alias("end"))
+
+
 def daily_coverage(store: DataFrame) -> DataFrame:
     """Per known series and UTC date: stored candles, expected candles and their ratio."""
     known = store.where(is_known_interval(F.col("interval")))

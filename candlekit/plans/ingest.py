@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, functions as F
 from candlekit import schemas
 from candlekit.operators import feed as ops
 from candlekit.sources.feed_source import request_series
-from candlekit.sources.tables import append_rows, read_or_empty, read_path, stage_numbered
+from candlekit.sources.tables import append_candles, append_rows, read_or_empty, read_path, stage_numbered
 
 INGEST_COLUMNS = ["symbol", "interval", "timestamp", *schemas.VALUE_COLUMNS]
 
@@ -45,7 +45,7 @@ def ingest_candles(spark, feed_path, store_path, run_dir, quarantine_path, count
         append_unheld(spark, ops.rejected_payloads(classified), quarantine_path)
     finally:
         classified.unpersist()
-    append_rows(appended.select(*schemas.CANDLE_COLUMNS), store_path)
+    append_candles(appended.select(*schemas.CANDLE_COLUMNS), store_path)
     append_rows(appended.groupBy(*schemas.SERIES_KEY).agg(F.count(F.lit(1)).alias("stored"))
                 .withColumn("run", F.lit(run_dir)), counts_path)
     return appended.select(*INGEST_COLUMNS)

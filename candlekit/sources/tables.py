@@ -95,6 +95,11 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def append_candles(df: DataFrame, path: str) -> None:
+    """Append candles to a store in the layout that it has: by symbol and interval, or plain."""
+    append_partitioned(df, path) if has_partitions(df.sparkSession, path) else append_rows(df, path)
+
+
 def stage_numbered(rows: DataFrame, path: str, name: str, above: int) -> DataFrame:
     """Write rows to a new folder and return them with a number column ``name``: consecutive, from ``above`` + 1.
 
@@ -117,6 +122,13 @@ def path_exists(spark, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def has_partitions(spark, path: str) -> bool:
+    """Whether a table lies in folders by symbol and interval."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/symbol=*")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return found is not None and len(found) > 0
+
+
 def read_or_empty(spark, path: str, schema) -> DataFrame:
     """Read a table that may not have been written yet."""
     if path_exists(spark, path):

@@ -196,3 +196,12 @@ def test_revisions_new_keys_counts_and_lag_match_reference(spark, data_root, fol
         lag[series] = None if f is None or k is None else int((f - k).total_seconds())
     got_lag = {(r["symbol"], r["interval"]): r["lag_seconds"] for r in plans.ingest_lag(spark, tables).collect()}
     assert got_lag == lag
+
+
+def test_bodies_that_are_nearly_json(spark):
+    bar = "[1700000040, 1, 4, 2, 3, 5]"
+    bodies = {f'[{bar}],"x":1': "not_json", f"[{bar}]],[2": "not_json", f"[{bar}] 5": "not_json", '{"a":1,"a":2}': "not_array", "{'a':1}": "not_json",
+              ' {"a":1,"a":2} ': "not_array", '[{"a":1,"a":2}]': "short_row", '{"a":1,"a":2}}': "not_json", "": "not_json", "null": "not_array", f" [{bar}]\n": None}
+    rows = [(i, "A", "1m", dt.datetime(2024, 1, 1), body) for i, body in enumerate(bodies)]
+    found = ops.classify_payloads(spark.createDataFrame(rows, schemas.FEED_PAYLOADS)).collect()
+    assert {r.payload: r.reason for r in found} == bodies
