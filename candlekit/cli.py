@@ -5,12 +5,15 @@
     python -m candlekit.cli load    --store S --offsets O --landing L --work W [--lookback-minutes N]
     python -m candlekit.cli metrics --landing L --metrics M [--slice-buckets N]
     python -m candlekit.cli report  --metrics M --reports R --markdown D --work W [--as-of T]
+    python -m candlekit.cli backfill --store S --url U --work W
+    python -m candlekit.cli correct --feed F --store S --landing L --metrics M --work W
+    python -m candlekit.cli repair  --store S --offsets O --landing L --metrics M --work W
     python -m candlekit.cli refresh --feed F --store S --offsets O --landing L --metrics M \\
                                     --reports R --markdown D --work W [--as-of T]
 
 ``--work`` is a folder in shared storage for the run's intermediate tables; each run uses
 a new subfolder. ``--url`` is the exchange's candle address with {symbol} and {granularity} in
-it; without ``--series`` the series already in the feed are fetched. A failing stage raises, so the chain never starts a later stage after it.
+it, and {start} and {end} to fill gaps; without ``--series`` the series already in the feed are fetched. A failing stage raises, so the chain never starts a later stage after it.
 """
 
 import argparse
@@ -34,6 +37,9 @@ def main(argv=None, transport=None):
         "load": ["store", "offsets", "landing", "work"],
         "metrics": ["landing", "metrics"],
         "report": ["metrics", "reports", "markdown", "work"],
+        "backfill": ["store", "url", "work"],
+        "correct": ["feed", "store", "landing", "metrics", "work"],
+        "repair": ["store", "offsets", "landing", "metrics", "work"],
         "refresh": ["feed", "store", "offsets", "landing", "metrics", "reports", "markdown", "work"],
     }
     for stage, options in specs.items():
@@ -53,8 +59,8 @@ def main(argv=None, transport=None):
     args = parser.parse_args(argv)
 
     spark = build_session(args.master) if args.master else build_session("local[*]")
-    from candlekit.plans import ingest, load, metrics_jobs, reporting
-    from candlekit.sources.feed_source import http_transport
+    from candlekit.plans import corrections, ingest, load, metrics_jobs, reporting
+    from candlekit.sources.feed_source import http_transport, request_ranges
 
     if args.stage == "fetch":
         series = spark.createDataFrame(args.series, "symbol string, interval string") if args.series else None
@@ -67,6 +73,13 @@ def main(argv=None, transport=None):
                              lookback=timedelta(minutes=args.lookback_minutes))
     elif args.stage == "metrics":
         metrics_jobs.compute_metrics(spark, args.landing, args.metrics, args.slice_buckets)
+    elif args.stage == "backfill":
+        connection = transport or http_transport(args.url)
+        corrections.backfill_gaps(spark, args.store, _run_dir(args.work), lambda requests: request_ranges(requests, connection))
+    elif args.stage == "correct":
+        corrections.correct_frozen_bars(spark, args.feed, args.store, args.landing, args.metrics, _run_dir(args.work))
+    elif args.stage == "repair":
+        corrections.repair_landing(spark, args.store, args.offsets, args.landing, args.metrics, _run_dir(args.work))
     elif args.stage == "report":
         reporting.generate_report(spark, args.metrics, args.reports, args.markdown,
                                   _run_dir(args.work), args.as_of)

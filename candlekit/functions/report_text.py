@@ -78,3 +78,15 @@ def markdown_report(date_text: Column, narrative: Column, statistics: Column) ->
         F.lit(STATISTICS_HEADING),
         statistics,
     )
+
+
+def briefing_prompt(date: Column, candles: Column, symbols: Column, max_ratio: Column, top_symbols: Column) -> Column:
+    """A day's volatility anomalies in one line, and what the text generator should make of them."""
+    figures = F.format_string(
+        "On %s, %d candles of %d symbols were far more volatile than usual, up to %s times; most of all %s.",
+        date, candles, symbols, fixed(max_ratio, 1), F.array_join(top_symbols, ", "))
+    return F.concat(figures, F.lit("\nSay in two sentences how wide and how strong these moves were. Use only the figures above."))
+
+
+def first_line(text: str) -> str:
+    return text.split("\n", 1)[0]

@@ -1,9 +1,13 @@
 """Indicator queries over the landing table (bronze candles)."""
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
+from candlekit.functions import report_text
+from candlekit.functions.timefmt import utc_day_text
+from candlekit.operators import averages
 from candlekit.operators.dedup import dedupe_landed
 from candlekit.operators.indicators import series_window, trend_label, with_indicators
+from candlekit.operators.report import narrate
 from candlekit.sources.tables import read_table
 
 
@@ -22,6 +26,11 @@ def moving_averages(spark, tables_dir) -> DataFrame:
         "symbol", "interval", "timestamp", "ma_5", "ma_15", "ma_60")
 
 
+def exponential_averages(spark, tables_dir) -> DataFrame:
+    """Exponentially weighted averages of the close, which follow new prices faster than trailing means."""
+    return averages.exponential_averages(landed_candles(spark, tables_dir))
+
+
 def rolling_volatility(spark, tables_dir) -> DataFrame:
     """Trailing sample standard deviation of the close over 6 and 16 rows per series."""
     return landed_metrics(spark, tables_dir, ["vol_5", "vol_15"]).select(
@@ -74,6 +83,23 @@ def volatility_anomalies(spark, tables_dir, k: float = 3.0) -> DataFrame:
     return flag_volatility_anomalies(landed_metrics(spark, tables_dir, ["vol_5"]), k)
 
 
+def anomaly_briefing(spark, tables_dir, generator=None, k: float = 3.0) -> DataFrame:
+    """Each day's volatility anomalies in figures, with the text generator's reading of them.
+
+    ``generator`` (prompt -> text) is called once per day with anomalies; without one, or where it returns
+    nothing, the briefing is the plain sentence of figures that it is asked about.
+    """
+    flagged = volatility_anomalies(spark, tables_dir, k)
+    per_symbol = flagged.groupBy(utc_day_text(F.col("timestamp")).alias("date"), "symbol").agg(F.count(F.lit(1)).alias("candles"), F.max("ratio").alias("ratio"))
+    rank = F.row_number().over(Window.partitionBy("date").orderBy(F.desc("ratio"), "symbol"))
+    days = per_symbol.withColumn("rank", rank).groupBy("date").agg(
+        F.sum("candles").alias("candles"), F.count(F.lit(1)).alias("symbols"), F.max("ratio").alias("max_ratio"),
+        F.sort_array(F.collect_list(F.when(F.col("rank") <= 5, F.struct("rank", "symbol")))).getField("symbol").alias("top_symbols"))
+    briefed = narrate(days.withColumn("prompt", report_text.briefing_prompt(*(F.col(c) for c in days.columns))), generator or report_text.first_line, out_col="briefing")
+    text = F.when(F.length(F.trim("briefing")) > 0, F.col("briefing")).otherwise(F.substring_index("prompt", "\n", 1))
+    return briefed.select(*days.columns, text.alias("briefing"))
+
+
 def signal_backtest(spark, tables_dir) -> DataFrame:
     """Per series, how often and how well the trend signal foretold the next candle's return."""
     m = landed_metrics(spark, tables_dir, ["returns_1", "trend_signal"])

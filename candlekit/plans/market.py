@@ -9,6 +9,7 @@ from candlekit import schemas
 from candlekit.functions import report_text
 from candlekit.functions.intervals import shortness
 from candlekit.functions.timefmt import floor_to, instant_literal, seconds_between, utc_date, utc_day_text
+from candlekit.operators import known
 from candlekit.operators import snapshot as snap
 from candlekit.operators.report import narrate, report_figures, with_prompt
 from candlekit.plans.indicators import LANDED_METRICS_SQL, landed_metrics
@@ -88,6 +89,11 @@ def summary_as_of(spark, tables_dir, as_of=None) -> DataFrame:
     return snap.market_summary(snap.latest_snapshot(m)).select(now.alias("as_of"), "*")
 
 
+def summary_as_known(spark, tables_dir) -> DataFrame:
+    """Hour by hour, the market summary from only the candles that were stored by then."""
+    return known.summary_as_known(read_table(spark, tables_dir, "market_candles"), read_table(spark, tables_dir, "candle_writes"))
+
+
 def hourly_breadth(spark, tables_dir) -> DataFrame:
     """Per whole hour end, how many symbols were bullish, bearish or neutral on their latest
     candle before that hour end.

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from candlekit import schemas
 from candlekit.functions.intervals import interval_seconds
 from candlekit.functions.timefmt import floor_to
-from candlekit.operators import bars, prices, quality
+from candlekit.operators import bars, outages, prices, quality
 from candlekit.operators import feed as feed_ops
 from candlekit.operators import offsets as offset_ops
 from candlekit.operators import symbols as sym
@@ -108,6 +108,11 @@ def series_gaps(spark, tables_dir) -> DataFrame:
     return quality.series_gaps(_store(spark, tables_dir))
 
 
+def market_outages(spark, tables_dir, share: float = 0.1) -> DataFrame:
+    """Periods in which at least ``share`` of all running series miss candles: an outage of the feed, not a quiet symbol."""
+    return outages.market_outages(_store(spark, tables_dir), share)
+
+
 def daily_coverage(spark, tables_dir) -> DataFrame:
     """Per series and UTC day, stored versus expected candles."""
     return quality.daily_coverage(_store(spark, tables_dir))

@@ -8,6 +8,8 @@ granularity; tests and replays pass their own callable.
 """
 
 import json
+import queue
+import threading
 import uuid
 from datetime import datetime, timezone
 
@@ -16,25 +18,56 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from candlekit import schemas
 from candlekit.functions.intervals import INTERVAL_SECONDS
+from candlekit.functions.timefmt import iso_utc_text
 
 FORMAT_NAME = "candle_feed"
 DEFAULT_TIMEOUT = 10.0
 
 
 def http_transport(url_template: str, timeout: float = DEFAULT_TIMEOUT):
-    """GET ``url_template`` formatted with symbol and granularity; HTTP errors raise."""
+    """GET ``url_template`` formatted with symbol and granularity; HTTP errors raise.
 
-    def fetch(symbol: str, interval: str, granularity: int) -> str:
+    For requests by time range it also gets start and end, in ISO-8601 text.
+    """
+
+    def fetch(symbol: str, interval: str, granularity: int, start: str = "", end: str = "") -> str:
         import urllib.parse
         import urllib.request
 
-        url = url_template.format(symbol=urllib.parse.quote(symbol), granularity=granularity)
+        url = url_template.format(symbol=urllib.parse.quote(symbol), granularity=granularity, start=start, end=end)
         with urllib.request.urlopen(url, timeout=timeout) as resp:
             return resp.read().decode("utf-8")
 
     return fetch
 
 
+def with_deadline(transport, seconds: float = DEFAULT_TIMEOUT):
+    """The same transport, but a request that takes longer than ``seconds`` in all raises TimeoutError.
+
+    A connection's own limit holds for each read only, so a slow answer could take any time.
+    """
+
+    def fetch(*request):
+        answer = queue.SimpleQueue()
+
+        def run():
+            try:
+                answer.put((transport(*request), None))
+            except BaseException as error:
+                answer.put((None, error))
+
+        threading.Thread(target=run, daemon=True).start()
+        try:
+            body, error = answer.get(timeout=seconds)
+        except queue.Empty:
+            raise TimeoutError(f"no answer within {seconds} seconds: {request}") from None
+        if error is not None:
+            raise error
+        return body
+
+    return fetch
+
+
 class SeriesPartition(InputPartition):
     def __init__(self, index, symbol, interval):
         super().__init__(index)
@@ -76,7 +109,7 @@ def feed_source(transport=None):
             series = [tuple(x) for x in json.loads(self.options.get("series", "[]"))]
             fetch = transport or http_transport(self.options["url"], float(self.options.get("timeout",
                                                                                                 DEFAULT_TIMEOUT)))
-            return FeedReader(series, fetch)
+            return FeedReader(series, with_deadline(fetch, float(self.options.get("timeout", DEFAULT_TIMEOUT))))
 
     return CandleFeed
 
@@ -93,23 +126,41 @@ def fetch_payloads(spark, series, transport=None, url=None) -> DataFrame:
     return reader.load()
 
 
-def request_series(series: DataFrame, transport) -> DataFrame:
+def request_series(series: DataFrame, transport, timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
     """Ask for every row of ``series`` (symbol, interval) once, spread over all partitions.
 
-    Returns symbol, interval, fetched_at (the time of the request) and the unchanged payload.
+    Returns symbol, interval, fetched_at (the time of the request) and the unchanged payload. A request that
+    takes longer than ``timeout`` seconds fails the job.
+    """
+    return _request(series.select(*schemas.SERIES_KEY), transport, timeout)
+
+
+def request_ranges(ranges: DataFrame, transport, timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
+    """Ask for the candles from ``start`` to ``end`` for every row of ``ranges`` (symbol, interval, start, end).
+
+    ``transport`` also gets both times, in ISO-8601 text. Returns the columns of ``request_series`` and start.
     """
+    texts = ranges.select(*schemas.SERIES_KEY, iso_utc_text(F.col("start")).alias("start"), iso_utc_text(F.col("end")).alias("end"))
+    answers = _request(texts, transport, timeout)
+    return answers.withColumn("start", F.to_timestamp("start")).drop("end")
+
+
+def _request(rows: DataFrame, transport, timeout) -> DataFrame:
+    """Call the transport with each row's columns, the bar length after the interval."""
     from candlekit.session import portable_worker_code
 
     portable_worker_code()
-    partitions = int(series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    known = series.where(F.col("interval").isin(*INTERVAL_SECONDS)).repartition(partitions, *schemas.SERIES_KEY)
+    fetch = with_deadline(transport, timeout)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    known = rows.where(F.col("interval").isin(*INTERVAL_SECONDS)).repartition(partitions, *rows.columns)
 
     def run(batches):
         for pdf in batches:
             times, bodies = [], []
-            for symbol, interval in zip(pdf["symbol"], pdf["interval"], strict=True):
+            for symbol, interval, *rest in pdf.itertuples(index=False, name=None):
                 times.append(datetime.now(timezone.utc))
-                bodies.append(transport(symbol, interval, INTERVAL_SECONDS[interval]))
-            yield pdf[["symbol", "interval"]].assign(fetched_at=times, payload=bodies)
+                bodies.append(fetch(symbol, interval, INTERVAL_SECONDS[interval], *rest))
+            yield pdf.assign(fetched_at=times, payload=bodies)
 
-    return known.select(*schemas.SERIES_KEY).mapInPandas(run, "symbol string, interval string, fetched_at timestamp, payload string")
+    columns = ", ".join(f"{c} string" for c in rows.columns)
+    return known.mapInPandas(run, f"{columns}, fetched_at timestamp, payload string")
