@@ -89,6 +89,29 @@ def fingerprint(docs, columns=None, width=5, size=SIZE):
     return add_columns(docs, ", ".join(f"`{c}` string" for c in columns.values()), compute)
 
 
+def compare_in_order(batches, text, altered, width=5, size=SIZE):
+    """Fingerprint ordered Arrow batches: each row's text, an altered version of it, and how alike they are.
+
+    For use within a Python step that already reads rows in order. The text columns are replaced by fingerprint,
+    edited_fingerprint, near_edited and near_next, the likeness to the text of the next row. A row whose altered
+    text is null only ends the row before it and is left out.
+    """
+    held = None
+    for batch in batches:
+        kept = [c for c in batch.schema.names if c not in (text, altered)]
+        schema = pa.schema([*(batch.schema.field(c) for c in kept), ("fingerprint", pa.string()), ("edited_fingerprint", pa.string()),
+                            ("near_edited", pa.float64()), ("near_next", pa.float64())])
+        given = batch.select(kept).to_pylist()
+        rows = []
+        both = sketch_column(batch.column(text), width, size), sketch_column(batch.column(altered), width, size)
+        for row, own, other, is_end in zip(given, *both, batch.column(altered).is_null().to_pylist(), strict=True):
+            if held:
+                rows.append({**held[0], "near_next": resemblance(held[1], own, size)})
+            held = None if is_end else ({**row, "fingerprint": encode(own), "edited_fingerprint": encode(other), "near_edited": resemblance(own, other, size)}, own)
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, schema)
+
+
 def similarity(a, b, size=SIZE):
     """Column: estimated resemblance (0 to 1) of two fingerprint columns; null counts as an empty text."""
 
