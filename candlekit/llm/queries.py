@@ -35,7 +35,7 @@ def near_duplicates(spark, tables_dir):
 def toxicity_scores(spark, tables_dir):
     """Toxicity of every document, learned from the labelled ones that are not held out."""
     docs, labels = _documents(spark, tables_dir), spark.read.parquet(f"{tables_dir}/labels.parquet")
-    lexicon = toxicity.learn(docs.where(~held_out()).select("doc_id", "text").join(labels.select("doc_id", "toxic"), "doc_id"))
+    lexicon = toxicity.learn_from_documents(docs.where(~held_out()), labels)
     return toxicity.score(docs.select("doc_id", held_out().alias("held_out"), "text"), lexicon).drop("text")
 
 

@@ -169,20 +169,39 @@ def most_specific(counts):
     return kept
 
 
-def learn(labelled, per_label=SAMPLE_PER_LABEL, least_weight=2.5, least_evidence=20.0):
-    """Learn a lexicon from columns text and toxic (0 or 1), on a bounded sample.
+def learn(labelled, per_label=SAMPLE_PER_LABEL, **bounds):
+    """Learn a lexicon from columns text and toxic (0 or 1), on a bounded sample; see ``learn_from_sample``."""
+    totals = label_totals(_labelled_texts(labelled), "toxic", "text")
+    sample = training_sample(labelled, per_label, {label: different for label, (different, _) in totals.items()})
+    return learn_from_sample(sample, {label: rows for label, (_, rows) in totals.items()}, **bounds)
+
+
+def learn_from_documents(docs, labels, per_label=SAMPLE_PER_LABEL, **bounds):
+    """Learn a lexicon from documents (doc_id, text) and their labels (doc_id, toxic), on a bounded sample.
+
+    Labels are joined to a hash of each text, so of all texts only those of the sample leave the place they are read.
+    """
+    place = F.xxhash64(F.coalesce("text", F.lit(""))).alias("place")
+    labelled = docs.select("doc_id", place).join(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("toxic IN (0, 1)"), "doc_id")
+    totals = label_totals(labelled, "toxic", "place")
+    chosen = sample_per_label(labelled, "toxic", "place", per_label, {label: different for label, (different, _) in totals.items()})
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), place)
+    sample = texts.join(F.broadcast(chosen), ["doc_id", "place"]).select("toxic", "text").dropDuplicates()
+    return learn_from_sample(sample, {label: rows for label, (_, rows) in totals.items()}, **bounds)
+
+
+def learn_from_sample(sample, labels, least_weight=2.5, least_evidence=20.0):
+    """Learn a lexicon from a bounded sample (toxic, text); ``labels`` has the number of all rows of each label.
 
     Terms are words and stems whose log odds ratio is ``least_weight`` or more and whose counts are
     so uneven that chance explains them less than once in exp(``least_evidence``) times. Exceptions
     are phrases of a term and its neighbour that clean texts hold and toxic texts nearly never do.
     Without labelled texts of both kinds the lexicon is empty.
     """
-    ship_package(labelled.sparkSession)
-    totals = label_totals(_labelled_texts(labelled), "toxic", "text")
-    labels = {label: rows for label, (_, rows) in totals.items()}
     if len(labels) < 2:
         return Lexicon()
-    sample = training_sample(labelled, per_label, {label: different for label, (different, _) in totals.items()}).persist()
+    ship_package(sample.sparkSession)
+    sample = sample.persist()
     try:
         sizes = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
         toxic, clean, every = F.col("toxic"), F.col("clean"), F.col("toxic") + F.col("clean")
