@@ -24,7 +24,7 @@ from candlekit.llm.words import split_texts
 LENGTH = 2048
 SEPARATOR = 0
 SHARD_DOCUMENTS = 100_000
-REMEMBERED = 600_000
+REMEMBERED = 300_000
 LONGEST_REMEMBERED = 40
 SEGMENT = 1 << 20
 
@@ -101,7 +101,7 @@ class WordEncoder(dict):
 
 @lru_cache(maxsize=2)
 def encoder(path):
-    """One encoder per worker process, so that later tasks know the words of earlier ones."""
+    """One encoder per worker process; its words are forgotten at the end of a task, so that they don't take memory from other steps."""
     return WordEncoder(path)
 
 
@@ -143,6 +143,7 @@ def cut(docs, tokenizer_path, text="text", length=LENGTH, separator=SEPARATOR, w
                             rows = []
         if rows:
             yield batch(rows)
+        encoder(tokenizer_path).clear()
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text).mapInArrow(run, schema)
 
