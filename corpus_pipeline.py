@@ -11,18 +11,27 @@ from candlekit.llm.batches import working_folder
 from candlekit.llm.queries import vocabulary
 
 
+def numbered(docs):
+    """The documents with columns c0, c1, ... that no result can clash with, the text's new name, and the columns that bring back the old names."""
+    names = [f"c{i}" for i in range(len(docs.columns))]
+    back = [F.col(n).alias(c) for n, c in zip(names, docs.columns, strict=True)]
+    return docs.toDF(*names), names[docs.columns.index("text")], back
+
+
 def known_language(spark, docs, sf_dir):
     """Keep texts in a language; a missing language is filled in. Texts that are null or have no letter go."""
-    found = language_id.identify(docs.withColumn("_given", F.struct(*docs.columns)), language_id.train(docs.select("text", "lang")))
-    kept = found.where(F.col("lang_pred") != language_id.UNDETERMINED)
-    return kept.select(*(F.coalesce("_given.lang", "lang_pred").alias(c) if c == "lang" else F.col(f"_given.{c}").alias(c) for c in docs.columns))
+    rows, text, back = numbered(docs)
+    found = language_id.identify(rows, language_id.train(docs.select("text", "lang")), text)
+    lang = docs.columns.index("lang")
+    back[lang] = F.coalesce(f"c{lang}", "lang_pred").alias("lang")
+    return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*back)
 
 
 def civil(spark, docs, sf_dir):
     """Drop toxic texts, as learned from the labelled documents."""
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
-    lexicon = toxicity.learn(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return toxicity.score(docs, lexicon).where("predicted = 0").select(*docs.columns)
+    lexicon = toxicity.learn_from_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    rows, text, back = numbered(docs)
+    return toxicity.score(rows, lexicon, text).where("predicted = 0").select(*back)
 
 
 def distinct(spark, docs, sf_dir):
