@@ -5,10 +5,14 @@ joined to the table of pieces: the matches are the edges of the word's lattice.
 by word and folded with a higher-order ``aggregate``: the best path by piece scores (Viterbi) for
 unigram models, the model's merges in order of rank for byte-pair models. Documents then take the
 ids of their words, a part of the corpus at a time. Decoding looks up the piece of each id.
+
+A fold looks through a word's edges again at each step, which suits words but not runs of text without a
+space. Words over ``LONGEST_FOLDED`` characters are therefore cut up where their document is, by the same rule.
 """
 
 import re
 from array import array
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +24,7 @@ from candlekit.llm.batches import add_columns, ship_package, working_folder
 SPACE = "▁"
 UNIGRAM, MERGES = "unigram", "merges"
 PART_CHARS = 8_000_000
+LONGEST_FOLDED = 40
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 _INNER_SPACE = re.compile(f"[^{SPACE}]{SPACE}")
 
@@ -115,28 +120,82 @@ def encode(docs, pieces, text="text", kind=MERGES):
     chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     texts = texts.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(least, chars // PART_CHARS))))
     listed = f"{working_folder(spark, 'pieces')}/words"
-    texts.select("part", F.explode(words(F.col("text"))).alias("word")).distinct().write.parquet(listed)
+    each = texts.select("part", F.explode(words(F.col("text"))).alias("word"))
+    each.where(F.length("word") <= LONGEST_FOLDED).distinct().write.parquet(listed)
     needed = spark.read.schema("part long, word string").parquet(listed)
     # words are small but take long to encode, so their number of partitions must not follow their bytes
     coded = encode_words(needed.select("word").distinct().repartition(least, "word"), pieces, kind)
     known = needed.join(coded, "word").select("part", "word", "ids")
-    return texts.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(_look_up, "doc_id long, ids array<int>")
-
-
-def _look_up(texts, known):
+    cutter = LongWords(pieces, kind)
+    return texts.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(
+        lambda texts, known: _look_up(texts, known, cutter), "doc_id long, ids array<int>")
+
+
+class LongWords:
+    """Encodes single words of any length in about n log n steps."""
+
+    def __init__(self, pieces, kind):
+        rows = pieces.collect()
+        self.kind, self.pieces = kind, {r.piece: (r.score, r.id) for r in rows if r.piece is not None}
+        self.bytes = {r.byte: r.id for r in rows if r.piece is None}
+        self.longest = max(map(len, self.pieces), default=1)
+
+    def ids(self, word):
+        start = 0
+        for end in (self._merged if self.kind == MERGES else self._best)(word):
+            found = self.pieces.get(word[start:end])
+            yield from [found[1]] if found else (self.bytes[b] for b in word[start:end].encode())
+            start = end
+
+    def _merged(self, word):
+        """Ends of the pieces that are left after all merges: best score first, leftmost of equals."""
+        n, pieces = len(word), self.pieces
+        after, before = list(range(1, n + 1)), list(range(-1, n))
+        pairs = [(-pieces[word[i:i + 2]][0], i, i + 2) for i in range(n - 1) if word[i:i + 2] in pieces]
+        heapify(pairs)
+        while pairs:
+            _, left, end = heappop(pairs)
+            right = after[left]
+            if right is None or right == n or after[right] != end:
+                continue  # one of the two has been merged since
+            after[left], after[right], before[end] = end, None, left
+            for start, stop in ((left, after[end] if end < n else None), (before[left], end)):
+                if start >= 0 and stop is not None and (found := pieces.get(word[start:stop])):
+                    heappush(pairs, (-found[0], start, stop))
+        place = 0
+        while place < n:
+            place = after[place]
+            yield place
+
+    def _best(self, word):
+        """Ends of the pieces on the path of greatest score sum; characters without a piece cost most."""
+        best = [(0.0, 0)]
+        for end in range(1, len(word) + 1):
+            single = best[end - 1][0] - 1e6, end - 1
+            best.append(max([single] + [(best[start][0] + found[0], start) for start in range(max(0, end - self.longest), end)
+                                        if (found := self.pieces.get(word[start:end]))]))
+        ends = [len(word)]
+        while ends[-1]:
+            ends.append(best[ends[-1]][1])
+        return ends[-2::-1]
+
+
+def _look_up(texts, known, cutter):
     """Ids of each text of a part from the ids of the part's words."""
     ids_of = dict(zip(known.column("word").to_pylist(), known.column("ids").to_pylist(), strict=True))
     ids, ends = array("i"), [0]
     for value in texts.column("text"):
         content = value.as_py()
         for word in _WORD.findall(SPACE + content.replace(" ", SPACE)) if content else ():
-            ids.extend(ids_of[word])
+            ids.extend(ids_of[word] if len(word) <= LONGEST_FOLDED else cutter.ids(word))
         ends.append(len(ids))
     return pa.table({"doc_id": texts.column("doc_id"), "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(ids, "i4")))})
 
 
 def decode(encoded, pieces):
-    """Add ``text`` to encoded documents, the reverse of ``encode`` for every text; a document without ids has an empty one.
+    """Add ``text`` to encoded documents, the reverse of ``encode`` but for the sign ``▁``, which comes back as a space.
+
+    A document without ids has an empty text.
 
     The pieces are few enough to go to every task, so each document is put together where it is.
     """

@@ -97,14 +97,16 @@ def test_chat_round_trip(spark):
 def test_piece_lattice_equals_the_library_and_decodes(spark):
     path = vocabulary("piece_bpe_32k.model")
     library, pieces = sentencepiece.SentencePieceProcessor(model_file=path), piece_lattice.piece_table(spark, path)
-    texts = [t for t in odd_texts(60) if len(t) < 500 and "▁" not in t]
+    rng = random.Random(3)
+    runs = ["".join(rng.choice(letters) for _ in range(20_000)) for letters in ("abcdefghijklmnopqrstuvwxyz0123456789+/", "的一是不了人我在有他这", "=", "aé𝄞 ")]
+    texts = [*odd_texts(60), *runs, "a▁b ▁", "x" * 41 + " y"]
     docs = documents(spark, texts)
     encoded = piece_lattice.encode(docs, pieces)
     found = {r.doc_id: r.ids for r in encoded.collect()}
     assert [found[i] for i in range(len(texts))] == [library.encode(t) for t in texts]
     assert found[7000] == [] and encoded.where("doc_id = 7001").count() == 2
     decoded = {r.doc_id: r.text for r in piece_lattice.decode(encoded, pieces).collect()}
-    assert [decoded[i] for i in range(len(texts))] == texts
+    assert [decoded[i] for i in range(len(texts))] == [t.replace("▁", " ") for t in texts]
 
 
 def test_encoded_documents_decode_to_their_texts(spark, sf0001):
@@ -124,4 +126,7 @@ def test_unigram_lattice_takes_the_best_path(spark):
     words = ["▁ab", "▁abab", "▁bbaab", "▁a"]
     found = piece_lattice.encode_words(spark.createDataFrame([(w,) for w in words], "word string"), pieces, piece_lattice.UNIGRAM)
     names = list(scores)
-    assert {r.word: [names[i] for i in r.ids] for r in found.collect()} == {w: best(w)[0][1] for w in words}
+    expected = {w: best(w)[0][1] for w in words}
+    assert {r.word: [names[i] for i in r.ids] for r in found.collect()} == expected
+    cutter = piece_lattice.LongWords(pieces, piece_lattice.UNIGRAM)
+    assert {w: [names[i] for i in cutter.ids(w)] for w in words} == expected
