@@ -42,6 +42,16 @@ def working_folder(spark, label):
         return fresh_workspace(spark, label)
 
 
+def giving_back(step):
+    """The same Arrow step, after which a worker gives back the memory that Arrow keeps for later use."""
+
+    def run(batches):
+        yield from step(batches)
+        pa.default_memory_pool().release_unused()
+
+    return run
+
+
 def add_columns(docs, fields, compute, rows=2000):
     """Append columns that ``compute`` derives from each Arrow record batch.
 
@@ -61,4 +71,4 @@ def add_columns(docs, fields, compute, rows=2000):
                 yield pa.RecordBatch.from_arrays(
                     [*(part.column(c) for c in kept), *compute(part)], [*kept, *added.names])
 
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(giving_back(run), schema)

@@ -18,13 +18,13 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from candlekit.llm.batches import ship_package
+from candlekit.llm.batches import giving_back, ship_package
 from candlekit.llm.words import split_texts
 
 LENGTH = 2048
 SEPARATOR = 0
 SHARD_DOCUMENTS = 100_000
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 LONGEST_REMEMBERED = 40
 SEGMENT = 1 << 20
 
@@ -133,8 +133,8 @@ def cut(docs, tokenizer_path, text="text", length=LENGTH, separator=SEPARATOR, w
     def run(batches):
         rows = []
         for given in batches:
-            for start in range(0, given.num_rows, 1000):
-                part = given.slice(start, 1000)
+            for start in range(0, given.num_rows, 500):
+                part = given.slice(start, 500)
                 for doc_id, ids in zip(part.column(0).to_pylist(), encoder(tokenizer_path).encode_column(part.column(1)), strict=True):
                     for row in pieces(doc_id, ids + end):
                         rows.append(row)
@@ -145,7 +145,7 @@ def cut(docs, tokenizer_path, text="text", length=LENGTH, separator=SEPARATOR, w
             yield batch(rows)
         encoder(tokenizer_path).clear()
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text).mapInArrow(run, schema)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text).mapInArrow(giving_back(run), schema)
 
 
 class OpenSequences:

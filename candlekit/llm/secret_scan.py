@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from candlekit.llm.batches import add_columns, ship_package
+from candlekit.llm.batches import add_columns, giving_back, ship_package
 from candlekit.llm.samples import sample_per_label
 
 SAMPLE_PER_LABEL = 3000
@@ -222,7 +222,7 @@ def find_candidates(docs, text="text"):
             columns = zip(*rows, strict=True) if rows else [[]] * 6
             yield pa.RecordBatch.from_arrays(list(map(pa.array, columns, kinds)), ["doc_id", "start", "length", "before", "candidate", "after"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text).mapInArrow(run, FINDINGS)
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text).mapInArrow(giving_back(run), FINDINGS)
 
 
 def rule_labelled(found):
