@@ -70,8 +70,3 @@ def instant_literal(value) -> Column:
     dt = as_instant(value)
     micros = (dt - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)
     return F.timestamp_micros(F.lit(int(micros)))
-
-
-def day_text_of(value) -> str:
-    """UTC day of a timestamp parameter as ``yyyy-MM-dd``."""
-    return as_instant(value).strftime("%Y-%m-%d")

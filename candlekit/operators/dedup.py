@@ -1,4 +1,4 @@
-"""Keep one row per key, chosen by an ordering, as a hash aggregate.
+"""Keep one row per key, chosen by an ordering, as an aggregate.
 
 ``min_by`` over a struct is evaluated with partial aggregation on the map side, so a key that
 holds a large share of all rows (heavily replayed copies) is collapsed before the shuffle

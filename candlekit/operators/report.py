@@ -104,9 +104,3 @@ def hosted_text_generator(url: str, headers: dict, model: str, max_tokens: int =
         return ""
 
     return generate
-
-
-def markdown_page(figures: DataFrame, date_col="date", narrative_col="narrative") -> DataFrame:
-    return figures.withColumn(
-        "report", report_text.markdown_report(F.col(date_col), F.col(narrative_col), F.col("statistics"))
-    )

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, Window, functions as F
 
 from candlekit.functions.intervals import shortness
-from candlekit.operators.indicators import trend_label
 
 SNAPSHOT_COLUMNS = ["symbol", "interval", "timestamp", "close", "ma_5", "ma_15", "vol_5", "trend_signal"]
 LATEST_SERIES_COLUMNS = ["symbol", "interval", "timestamp", "close", "ma_5", "ma_15", "ma_60", "vol_5", "trend_signal"]
@@ -66,7 +65,3 @@ def top_volatile_per_interval(latest_series: DataFrame, k: int = 5) -> DataFrame
         .where(F.col("rank") <= k)
         .select("interval", "rank", "symbol", "vol_5", "trend_signal")
     )
-
-
-def with_trend_label(df: DataFrame) -> DataFrame:
-    return df.withColumn("trend", trend_label(F.col("trend_signal")))

@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 def normal_form(symbol: Column) -> Column:
     """Trimmed, upper case, '/' replaced by '-'."""
-    return F.replace(F.upper(F.regexp_replace(symbol, r"^\s+|\s+$", "")), F.lit("/"), F.lit("-"))
+    return F.replace(F.upper(F.regexp_replace(symbol, r"(?U)^\s+|\s+$", "")), F.lit("/"), F.lit("-"))
 
 
 def symbol_coverage(store: DataFrame, listing: DataFrame) -> DataFrame:
