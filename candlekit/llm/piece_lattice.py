@@ -6,8 +6,8 @@ by word and folded with a higher-order ``aggregate``: the best path by piece sco
 unigram models, the model's merges in order of rank for byte-pair models. Documents then take the
 ids of their words, a part of the corpus at a time. Decoding looks up the piece of each id.
 
-A fold looks through a word's edges again at each step, which suits words but not runs of text without a
-space. Words over ``LONGEST_FOLDED`` characters are therefore cut up where their document is, by the same rule.
+The borders between a word's pieces are the bits of one number, so a fold's step is a few operations on whole
+numbers. Words over ``LONGEST_FOLDED`` characters don't fit and are cut up where their document is, by the same rule.
 """
 
 import re
@@ -16,6 +16,7 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import regex
 import sentencepiece
 from pyspark.sql import functions as F
 
@@ -25,7 +26,10 @@ SPACE = "▁"
 UNIGRAM, MERGES = "unigram", "merges"
 PART_CHARS = 8_000_000
 LONGEST_FOLDED = 40
-_WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
+# Words end before a space. Where no piece holds a letter next to another sign, they also end between these.
+BY_SPACE = f"{SPACE}+[^{SPACE}]*"
+BY_KIND = rf"{SPACE}*(?:[\p{{L}}\p{{M}}]+|[^\p{{L}}\p{{M}}{SPACE}]+)|{SPACE}+"
+_MIXED = rf"[\p{{L}}\p{{M}}][^\p{{L}}\p{{M}}]|[^\p{{L}}\p{{M}}{SPACE}][\p{{L}}\p{{M}}]"
 _INNER_SPACE = re.compile(f"[^{SPACE}]{SPACE}")
 
 
@@ -39,70 +43,61 @@ def piece_table(spark, model_path):
     return spark.createDataFrame(rows, "piece string, byte int, id int, score double")
 
 
-def words(text):
+def word_pattern(pieces):
+    """The pattern of the shortest words that no piece of the model reaches out of."""
+    return BY_KIND if pieces.where(F.col("piece").rlike(_MIXED)).isEmpty() else BY_SPACE
+
+
+def words(text, pattern=BY_SPACE):
     """Column: a text's words, each with the spaces before it (the text begins with one); an empty text has none."""
     marked = F.concat(F.lit(SPACE), F.replace(text, F.lit(" "), F.lit(SPACE)))
-    return F.when(F.length(text) > 0, F.regexp_extract_all(marked, F.lit(f"({SPACE}+[^{SPACE}]*)"), F.lit(1))).otherwise(F.array().cast("array<string>"))
+    return F.when(F.length(text) > 0, F.regexp_extract_all(marked, F.lit(f"({pattern})"), F.lit(1))).otherwise(F.array().cast("array<string>"))
 
 
 def lattice(different, pieces, longest):
-    """Edges of every word: word and edges, an array of (start, end, id, score) with places counted in characters."""
+    """Edges of every word, best score first and leftmost of equals: word and edges.
+
+    An edge has its cost (the score's opposite), start, end and id. Its two ends are also given as the bits of
+    ``ends``, and the places between them as those of ``inner``.
+    """
     n = F.length("word")
     starts = different.select("word", F.explode(F.sequence(F.lit(0), n - 1)).alias("start"))
     cut = starts.select("word", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), n - F.col("start")))).alias("size"))
     cut = cut.withColumn("piece", F.substr("word", F.col("start") + 1, F.col("size")))
     edges = cut.join(F.broadcast(pieces.where("piece IS NOT NULL").select("piece", "id", "score")), "piece", "left").where("id IS NOT NULL OR size = 1")
-    return edges.groupBy("word").agg(F.collect_list(F.struct("start", (F.col("start") + F.col("size")).alias("end"), "id", "score")).alias("edges"))
+    edge = F.expr("""struct(-score AS cost, start, start + size AS end, id, shiftleft(1L, start) | shiftleft(1L, start + size) AS ends,
+                            shiftleft(1L, start + size) - shiftleft(2L, start) AS inner)""")
+    return edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
 
 
-def best_path(edges, n):
-    """Column: ends of the pieces on the path of greatest score sum (Viterbi); characters without a piece cost most.
-
-    The fold walks the places of the word; its state holds the best score and the whole path to each place so far.
-    """
-    first = F.array(F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("path")))
-
-    def extend(state, place):
-        arriving = F.transform(F.filter(edges, lambda e: e["end"] == place), lambda e: F.struct(
-            (F.get(state, e["start"])["score"] + F.coalesce(e["score"], F.lit(-1e6))).alias("score"),
-            F.concat(F.get(state, e["start"])["path"], F.array(place)).alias("path")))
-        return F.concat(state, F.array(F.array_max(arriving)))
+# Borders of the path of greatest score sum (Viterbi); characters without a piece cost most. The fold walks
+# the places of a word; its state holds the best score and the borders up to each place so far.
+BEST_PATH = """
+element_at(aggregate(sequence(1, length(word)), array(struct(0D AS score, 1L AS borders)), (state, place) ->
+  concat(state, array(array_max(transform(filter(edges, e -> e.end = place), e -> struct(
+    get(state, e.start).score - coalesce(e.cost, 1e6D) AS score, get(state, e.start).borders | e.ends AS borders)))))), -1).borders"""
 
-    return F.element_at(F.aggregate(F.sequence(F.lit(1), n), first, extend), -1)["path"]
-
-
-def merged_path(edges, n):
-    """Column: ends of the pieces that a byte-pair model leaves after its merges.
-
-    The fold makes one merge in each step: of the edges that span two neighbouring pieces, the one
-    with the best score, leftmost first. Its state holds the borders between pieces.
-    """
-    def merge(borders, _):
-        spans = F.filter(edges, lambda e: e["id"].isNotNull() & (
-            F.array_position(borders, e["end"]) - F.array_position(borders, e["start"]) == 2) & F.array_contains(borders, e["start"]))
-        best = F.array_min(F.transform(spans, lambda e: F.struct((-e["score"]).alias("rank"), e["start"].alias("start"), e["end"].alias("end"))))
-        return F.when(best.isNull(), borders).otherwise(F.filter(borders, lambda b: (b <= best["start"]) | (b >= best["end"])))
-
-    start = F.sequence(F.lit(0), n)
-    return F.aggregate(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))), start, merge, lambda borders: F.slice(borders, 2, n))
+# Borders that a byte-pair model's merges leave. A piece ranks behind the pieces it is merged from, so merges
+# come in the order of the edges, and one pass makes them all: an edge that spans two pieces joins them.
+MERGED_PATH = """
+aggregate(edges, shiftleft(2L, length(word)) - 1, (borders, e) ->
+  if((borders & e.ends) = e.ends AND bit_count(borders & e.inner) = 1, borders & ~e.inner, borders))"""
 
 
 def encode_words(different, pieces, kind=MERGES):
     """Ids of each different word: word and ids. Characters without a piece become the pieces of their bytes."""
     longest = pieces.agg(F.max(F.length("piece"))).first()[0]
-    n = F.length("word")
-    path = (merged_path if kind == MERGES else best_path)(F.col("edges"), n)
     byte_ids = {r.byte: r.id for r in pieces.where("byte IS NOT NULL").collect()}
     by_byte = F.array(*(F.lit(byte_ids.get(b)).cast("int") for b in range(256)))
 
-    def ids(end, i):
-        start = F.when(i == 0, F.lit(0)).otherwise(F.get("path", i - 1))
-        found = F.get(F.filter("edges", lambda e: (e["start"] == start) & (e["end"] == end)), F.lit(0))["id"]
-        raw = F.hex(F.encode(F.substr("word", start + 1, F.lit(1)), "UTF-8"))
-        fallback = F.transform(F.sequence(F.lit(1), F.length(raw), F.lit(2)), lambda k: F.get(by_byte, F.conv(F.substr(raw, k, F.lit(2)), 16, 10).cast("int")))
-        return F.when(found.isNotNull(), F.array(found)).otherwise(fallback)
+    def ids(edge):
+        raw = F.hex(F.encode(F.substr("word", edge["start"] + 1, F.lit(1)), "UTF-8"))
+        return F.when(edge["id"].isNotNull(), F.array(edge["id"])).otherwise(F.transform(
+            F.sequence(F.lit(1), F.length(raw), F.lit(2)), lambda k: F.get(by_byte, F.conv(F.substr(raw, k, F.lit(2)), 16, 10).cast("int"))))
 
-    return lattice(different, pieces, longest).withColumn("path", path).select("word", F.flatten(F.transform("path", ids)).alias("ids"))
+    folded = lattice(different, pieces, longest).withColumn("borders", F.expr(MERGED_PATH if kind == MERGES else BEST_PATH))
+    taken = F.expr("array_sort(transform(filter(edges, e -> (borders & (e.ends | e.inner)) = e.ends), e -> struct(e.start, e.id)))")
+    return folded.select("word", taken.alias("taken")).select("word", F.flatten(F.transform("taken", ids)).alias("ids"))
 
 
 def encode(docs, pieces, text="text", kind=MERGES):
@@ -118,17 +113,18 @@ def encode(docs, pieces, text="text", kind=MERGES):
     least = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
     chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    texts = texts.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(max(least, chars // PART_CHARS))))
+    parts, pattern = max(least, chars // PART_CHARS), word_pattern(pieces)
+    texts = texts.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)))
     listed = f"{working_folder(spark, 'pieces')}/words"
-    each = texts.select("part", F.explode(words(F.col("text"))).alias("word"))
+    each = texts.select("part", F.explode(words(F.col("text"), pattern)).alias("word"))
     each.where(F.length("word") <= LONGEST_FOLDED).distinct().write.parquet(listed)
     needed = spark.read.schema("part long, word string").parquet(listed)
     # words are small but take long to encode, so their number of partitions must not follow their bytes
-    coded = encode_words(needed.select("word").distinct().repartition(least, "word"), pieces, kind)
+    coded = encode_words(needed.select("word").distinct().repartition(parts, "word"), pieces, kind)
     known = needed.join(coded, "word").select("part", "word", "ids")
     cutter = LongWords(pieces, kind)
     return texts.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(
-        lambda texts, known: _look_up(texts, known, cutter), "doc_id long, ids array<int>")
+        lambda texts, known: _look_up(texts, known, cutter, pattern), "doc_id long, ids array<int>")
 
 
 class LongWords:
@@ -180,14 +176,15 @@ class LongWords:
         return ends[-2::-1]
 
 
-def _look_up(texts, known, cutter):
+def _look_up(texts, known, cutter, pattern):
     """Ids of each text of a part from the ids of the part's words."""
     ids_of = dict(zip(known.column("word").to_pylist(), known.column("ids").to_pylist(), strict=True))
-    ids, ends = array("i"), [0]
+    find, ids, ends = regex.compile(pattern).findall, array("i"), [0]
     for value in texts.column("text"):
         content = value.as_py()
-        for word in _WORD.findall(SPACE + content.replace(" ", SPACE)) if content else ():
-            ids.extend(ids_of[word] if len(word) <= LONGEST_FOLDED else cutter.ids(word))
+        for word in find(SPACE + content.replace(" ", SPACE)) if content else ():
+            # a letter that only one of the two Unicode versions knows makes other words, which are not listed
+            ids.extend(ids_of.get(word) or cutter.ids(word))
         ends.append(len(ids))
     return pa.table({"doc_id": texts.column("doc_id"), "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(ids, "i4")))})
 
