@@ -21,6 +21,21 @@ def symbol_coverage(store: DataFrame, listing: DataFrame) -> DataFrame:
                          F.col("entry.active").alias("active"))
 
 
+def listed_once(listing: DataFrame) -> DataFrame:
+    """The listing with one row per normal form: its least id, and the first known name and active flag in order of id."""
+    def first(name):
+        known = F.when(F.col(name).isNotNull(), F.struct("id", name))
+        return F.min(known)[name].alias(name)
+
+    return listing.withColumn("symbol", normal_form(F.col("symbol"))).where("symbol IS NOT NULL").groupBy("symbol").agg(
+        F.min("id").alias("id"), first("name"), first("active"))
+
+
+def traded_symbols(store: DataFrame) -> DataFrame:
+    """The normal form of every symbol that has candles."""
+    return store.select("symbol").distinct().select(normal_form(F.col("symbol")).alias("symbol")).dropna().distinct()
+
+
 def symbol_mismatches(store: DataFrame, listing: DataFrame) -> DataFrame:
     """Texts of either side without an exact partner, with the least text of the other side
     that shares their normal form. Each side is reduced to one row per normal form before

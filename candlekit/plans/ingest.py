@@ -18,11 +18,15 @@ from candlekit.sources.tables import append_candles, append_rows, read_or_empty,
 INGEST_COLUMNS = ["symbol", "interval", "timestamp", *schemas.VALUE_COLUMNS]
 
 
-def new_candles(classified: DataFrame, store: DataFrame) -> DataFrame:
-    """The candles of decoded responses that the store does not hold yet."""
-    decoded = ops.decode_bars(classified)
-    kept = ops.dedupe_feed(decoded).drop("copies").where(F.col("timestamp").isNotNull())
-    return ops.unstored(kept, store, decoded.agg(F.min(F.unix_micros("timestamp"))).first()[0]).select(*INGEST_COLUMNS)
+def new_candles(spark, feed: DataFrame, store: DataFrame, staged) -> DataFrame:
+    """The candles of the feed's responses that the store does not hold yet.
+
+    Each candle's first arrival is written to the folder ``staged``, so the long responses are decoded once.
+    """
+    first = ops.dedupe_feed(ops.decode_feed(feed)).where(F.col("timestamp").isNotNull()).select(*INGEST_COLUMNS)
+    first.write.mode("errorifexists").parquet(staged)
+    kept = read_path(spark, staged, first.schema)
+    return ops.unstored(kept, store, kept.agg(F.min(F.unix_micros("timestamp"))).first()[0]).select(*INGEST_COLUMNS)
 
 
 def append_unheld(spark, rejects: DataFrame, quarantine_path) -> None:
@@ -37,14 +41,9 @@ def ingest_candles(spark, feed_path, store_path, run_dir, quarantine_path, count
     """Append new candles to the store; returns the appended rows (without ids)."""
     feed = read_path(spark, feed_path, schemas.FEED_PAYLOADS)
     store = read_or_empty(spark, store_path, schemas.CANDLES)
-    # the parsed responses feed both the new rows and the quarantine; keep them for the run
-    classified = ops.classify_payloads(feed).persist()
-    try:
-        greatest = store.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-        appended = stage_numbered(new_candles(classified, store), f"{run_dir}/new_rows", "id", greatest)
-        append_unheld(spark, ops.rejected_payloads(classified), quarantine_path)
-    finally:
-        classified.unpersist()
+    greatest = store.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    appended = stage_numbered(new_candles(spark, feed, store, f"{run_dir}/first_arrivals"), f"{run_dir}/new_rows", "id", greatest)
+    append_unheld(spark, ops.rejected_payloads(ops.classify_payloads(feed)), quarantine_path)
     append_candles(appended.select(*schemas.CANDLE_COLUMNS), store_path)
     append_rows(appended.groupBy(*schemas.SERIES_KEY).agg(F.count(F.lit(1)).alias("stored"))
                 .withColumn("run", F.lit(run_dir)), counts_path)

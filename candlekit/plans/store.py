@@ -65,6 +65,21 @@ def market_beta(spark, tables_dir, lead: str = "BTC-USD") -> DataFrame:
         F.when(market_moves & own_moves, F.corr("own", "market")).alias("correlation"))
 
 
+def market_index(spark, tables_dir) -> DataFrame:
+    """The whole market as one hourly index in which every symbol weighs the same; it starts from 100.
+
+    A return needs a positive close exactly one hour earlier. The running product covers one row per hour.
+    """
+    hourly = _store(spark, tables_dir).where("interval = '1h'").select("symbol", "timestamp", "id", "close").dropna(subset=["symbol", "timestamp"])
+    closes = first_per_key(hourly, ["symbol", "timestamp"], ["id"]).where("close > 0")
+    hour = 3_600_000_000
+    earlier = F.max("close").over(Window.partitionBy("symbol").orderBy(F.unix_micros("timestamp")).rangeBetween(-hour, -hour))
+    returns = closes.select("timestamp", ((F.col("close") - earlier).cast("double") / earlier.cast("double")).alias("own")).dropna()
+    market = returns.groupBy("timestamp").agg(F.count("own").alias("symbols"), F.avg("own").alias("market_return"))
+    growth = F.sum(F.log1p("market_return")).over(Window.orderBy("timestamp").rowsBetween(Window.unboundedPreceding, 0))
+    return market.withColumn("index_value", 100 * F.exp(growth))
+
+
 def rollup_bars(spark, tables_dir) -> DataFrame:
     """5-minute, 15-minute and hourly bars built from the stored one-minute bars."""
     return bars.rollup_bars(_store(spark, tables_dir).where(F.col("interval") == "1m"))
@@ -261,6 +276,17 @@ SELECT c.*, w.stored_at FROM market_candles c JOIN (SELECT DISTINCT * FROM candl
 WHERE w.stored_at >= c."timestamp" + CASE c."interval" WHEN '1m' THEN INTERVAL 1 MINUTE WHEN '5m' THEN INTERVAL 5 MINUTE
                                      WHEN '15m' THEN INTERVAL 15 MINUTE WHEN '1h' THEN INTERVAL 1 HOUR END"""
 
+MARKET_INDEX_SQL = """
+WITH hourly AS (
+  SELECT symbol, "timestamp", close FROM market_candles WHERE "interval" = '1h'
+  QUALIFY row_number() OVER (PARTITION BY symbol, "timestamp" ORDER BY id) = 1
+), market AS (
+  SELECT a."timestamp", count(*) AS symbols, avg((a.close - b.close)::DOUBLE / b.close::DOUBLE) AS market_return
+  FROM hourly a JOIN hourly b ON a.symbol = b.symbol AND a."timestamp" = b."timestamp" + INTERVAL 1 HOUR
+  WHERE a.close > 0 AND b.close > 0 GROUP BY a."timestamp"
+)
+SELECT *, 100 * product(1 + market_return) OVER (ORDER BY "timestamp") AS index_value FROM market"""
+
 MARKET_BETA_SQL = """
 WITH hourly AS (
   SELECT symbol, "timestamp", close FROM market_candles WHERE "interval" = '1h'
