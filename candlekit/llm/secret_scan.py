@@ -3,9 +3,9 @@
 Candidates are values of any length and signs that are assigned to a credential's name, passwords
 in addresses (``scheme://user:password@host``), and long runs of letters, digits and a few signs,
 also joined by dots. The forest judges each by its length, how it moves between kinds of characters,
-how likely its letter pairs are in ordinary words, how much of it is made of known words, whether it
-is given as a credential or is part of a path or address, and the words next to it. It is trained on
-labelled findings.
+how likely its letter pairs are in ordinary words, how much of it is made of known words, its signs, whether
+it is part of a path or address, and the words next to it. It is trained on labelled findings and never
+sees the rule that labels them.
 """
 
 import hashlib
@@ -121,16 +121,24 @@ def rule_label(before, candidate, after):
     return None
 
 
-def _examples(rng, count=400):
+def _examples(rng, count=1000):
     """Made-up values in every form, so that the forest also knows forms that a corpus has few of: (is_secret, before, candidate, after)."""
     forms = [('password = "', '"'), ("pwd: ", " "), ("api_key=", " "), ("secret='", "'"), ("://user:", "@host"), ("Authorization: Bearer ", " "), ("passwd=", "\n")]
     signs = ["abcdefghijklmnopqrstuvwxyz", "ABCDEFGHJKMNPQRSTabcdefghjkmnpqrst", "abcdefghkmnpRSTUVW23456789", "abcdefgRSTUVW2345!@#$%^&*.-_", "0123456789"]
     nothing = ["None", "null", "${PASSWORD}", "<password>", "****", "get_token()", "$TOKEN", "os.environ"]
+    words = ["river", "cold", "seven", "lamp,", "stone", "of", "green", "window", "a", "table"]
     plain = ["internationalization", "state-of-the-art-design", "getElementsByClassName", "src/main/resources/images", "MAXIMUM_NUMBER_OF_ROWS", "x" * 400, "ha" * 12, "Donaudampfschifffahrt"]
     for i in range(count):
         before, after = forms[i % len(forms)]
-        if i % 2:
-            yield 1, before, "".join(rng.choice(list(signs[i % len(signs)]), rng.integers(3, 48))), after
+        value = "".join(rng.choice(list(signs[i // 2 % len(signs)]), rng.integers(3, 48)))
+        if i % 6 == 1:  # a word with a few other signs
+            value = rng.choice(words[:3]) + "".join(rng.choice(list(signs[3][-17:]), rng.integers(1, 5)))
+        if i % 10 == 9:  # a signed token needs no name
+            yield 1, "with ", ".".join("eyJ" + "".join(rng.choice(list(signs[2]), rng.integers(12, 30))) for _ in range(3)), " "
+        elif i % 10 == 7:  # a passphrase
+            yield 1, forms[i // 10 % 2 * 3][0], " ".join(rng.choice(words, rng.integers(3, 7))), "'"
+        elif i % 2:
+            yield 1, before, value, after
         elif i % 8 == 0:
             yield 0, before, nothing[i // 8 % len(nothing)], after
         elif i % 8 == 2:
@@ -192,7 +200,7 @@ class Scanner:
         return [len(candidate), (np.diff(kinds) != 0).sum() / len(likely), (kinds == 0).mean(), len(set(letters)) / len(letters), sum(likely) / len(likely),
                 known / len(candidate), float(bool(_ADDRESS.search(before)) or after[:1] in ("/", "@") or candidate.count("/") > 1),
                 float(bool(CREDENTIAL_WORDS.search(near))), float(bool(REFERENCE_WORDS.search(near))), float(bool(_ASSIGNED.search(before))),
-                float(is_given(before, candidate, after)), float(_is_no_value(before, candidate))]
+                (kinds == 3).mean(), float(before[-1:] == ":"), float(candidate.count(".") == 2), float(" " in candidate), float(candidate[0] in "$<*{"), float(candidate[-1] in ">*)}")]
 
     def scores(self, findings):
         """Probability of a secret for each (before, candidate, after)."""
