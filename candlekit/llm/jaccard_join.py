@@ -98,16 +98,14 @@ def chosen_paths(sets, runs, depth=DEPTH):
 def small_buckets(paths, depth=DEPTH, most=BUCKET):
     """Buckets to compare: the first on each path with at most ``most`` sets, or else the last.
 
-    Buckets with the same members are compared once. A last bucket that is still larger is cut into
-    ``parts``; its smallest set, the ``leader``, goes to each part and holds them together.
+    Buckets with the same members are compared once. A last bucket can hold more than ``most`` sets; ``n`` is their number.
     """
     sizes = paths.groupBy("level", "bucket", "above").agg(
-        F.count("*").alias("n"), F.sum(F.xxhash64("set_id") % (1 << 31)).alias("members"), F.min("set_id").alias("leader")).where("n > 1")
+        F.count("*").alias("n"), F.sum(F.xxhash64("set_id") % (1 << 31)).alias("members"), F.min("set_id").alias("first")).where("n > 1")
     dealt_on = sizes.where((F.col("n") > most) & (F.col("level") < depth)).select(F.col("bucket").alias("above"))
     ends = sizes.where((F.col("n") <= most) | (F.col("level") == depth))
     chosen = ends.where("level = 1").unionByName(ends.where("level > 1").join(dealt_on, "above", "left_semi").select(ends.columns))
-    return chosen.groupBy("n", "members", "leader").agg(F.min("bucket").alias("bucket")).select(
-        "bucket", "leader", F.ceil(F.col("n") / most).cast("int").alias("parts"))
+    return chosen.groupBy("n", "members", "first").agg(F.min("bucket").alias("bucket")).select("bucket", "n")
 
 
 def _groups(batches, keys):
@@ -160,18 +158,22 @@ def _linked(n, near):
 
 
 def candidate_links(sets, runs, similarity=SIMILARITY):
-    """Edges (a, b) that connect all sets whose estimated similarity may reach ``similarity``."""
+    """Edges (a, b) that connect all sets whose estimated similarity may reach ``similarity``.
+
+    Buckets over ``BLOCK`` sets are cut into parts. Each two parts meet in a task of their own, so all members of a bucket are compared.
+    """
     paths = chosen_paths(sets, runs)
-    buckets = small_buckets(paths)
-    members = paths.select("bucket", "set_id").join(buckets, "bucket")
-    part = F.when(F.col("set_id") == F.col("leader"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(
-        F.array(F.pmod(F.xxhash64("set_id", "bucket"), F.col("parts")).cast("int")))
-    dealt = members.select("bucket", F.explode(part).alias("part"), "set_id").join(sets.select("set_id", "tokens"), "set_id")
+    members = paths.select("bucket", "set_id").join(small_buckets(paths), "bucket")
+    parts = F.ceil(F.col("n") / BLOCK).cast("int")
+    cut = members.select("bucket", "set_id", parts.alias("parts"), F.pmod(F.xxhash64("set_id", "bucket"), parts).cast("int").alias("own"))
+    met = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).where("parts = 1 OR own != other")
+    dealt = met.select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_id").join(
+        sets.select("set_id", "tokens"), "set_id")
     least = similarity - MARGIN * math.sqrt(similarity * (1 - similarity) / TOKENS)
 
     def compare(batches):
         found, held = [], 0
-        for group in _groups(batches, 2):
+        for group in _groups(batches, 3):
             ids = group.column("set_id").to_numpy()
             if len(ids) > 1:
                 tokens = np.frombuffer(b"".join(group.column("tokens").to_pylist()), "u4").reshape(-1, TOKENS)
@@ -184,7 +186,7 @@ def candidate_links(sets, runs, similarity=SIMILARITY):
                 found, held = [], 0
         yield _edges(found)
 
-    ordered = dealt.select("bucket", "part", "set_id", "tokens").repartition("bucket", "part").sortWithinPartitions("bucket", "part", "set_id")
+    ordered = dealt.select("bucket", "i", "j", "set_id", "tokens").repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j", "set_id")
     return ordered.mapInArrow(compare, "a long, b long").where("a != b").distinct()
 
 

@@ -62,6 +62,17 @@ def test_large_groups_are_cut_into_blocks(spark):
     assert totals[0] == totals[1]
 
 
+def test_all_members_of_a_large_bucket_are_compared(spark):
+    """Pairs of equal tokens stay linked where all sets share one path and their bucket is far too large for one comparison."""
+    n = 7000
+    tokens = np.repeat(np.random.default_rng(5).integers(0, 1 << 32, (n // 2, jaccard_join.TOKENS), dtype="u4"), 2, axis=0)
+    shared = (np.arange(36) + 30) % jaccard_join.TOKENS
+    tokens[:, shared] = shared
+    sets = spark.createDataFrame([(i, bytearray(t.tobytes())) for i, t in enumerate(tokens)], "set_id long, tokens binary")
+    assert jaccard_join.chosen_paths(sets, 1).where("level = 3").select("bucket").distinct().count() == 1
+    assert {(r.a, r.b) for r in jaccard_join.candidate_links(sets, 1).collect()} == {(i, i + 1) for i in range(0, n, 2)}
+
+
 def test_shingles_cross_chunks_and_long_texts(monkeypatch):
     texts = ["a b c d e f", None, "", "x", " lead  and trail \n", "é ü ß a b c", "word " * 500, "a b c d e f"]
     whole = [h[s[i]:s[i + 1]].tolist() for r, h, s in shingle_chunks(pa.array(texts)) for i in range(len(s) - 1)]
