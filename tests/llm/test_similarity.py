@@ -73,6 +73,12 @@ def test_all_members_of_a_large_bucket_are_compared(spark):
     assert {(r.a, r.b) for r in jaccard_join.candidate_links(sets, 1).collect()} == {(i, i + 1) for i in range(0, n, 2)}
 
 
+def test_last_buckets_keep_all_their_members(spark):
+    rows = [(i, 1, 7, 0) for i in range(12)] + [(i, 2, 8, 7) for i in range(12)]
+    paths = spark.createDataFrame(rows, "set_id long, level int, bucket long, above long")
+    assert [r.asDict() for r in jaccard_join.small_buckets(paths, depth=2, most=5).collect()] == [{"bucket": 8, "n": 12}]
+
+
 def test_shingles_cross_chunks_and_long_texts(monkeypatch):
     texts = ["a b c d e f", None, "", "x", " lead  and trail \n", "é ü ß a b c", "word " * 500, "a b c d e f"]
     whole = [h[s[i]:s[i + 1]].tolist() for r, h, s in shingle_chunks(pa.array(texts)) for i in range(len(s) - 1)]
