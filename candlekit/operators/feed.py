@@ -53,7 +53,7 @@ def classify_payloads(feed: DataFrame) -> DataFrame:
         *cols, F.when(F.coalesce(is_whole, F.lit(False)), F.lit(None)).when(
             repeats_key, F.when(F.ltrim("payload").startswith("["), "short_row").otherwise("not_array")).otherwise("not_json").alias("_fault"),
         F.try_variant_get(F.col("_v"), "$[0]", "array<variant>").alias("bars"))
-    short = F.exists("bars", lambda e: F.coalesce(F.size(_items(e)) < 6, F.lit(True)))
+    short = F.exists("bars", lambda e: F.try_variant_get(e, "$[5]", "variant").isNull())
     bad_time = F.exists("bars", lambda e: ~_is_integer(F.try_variant_get(e, "$[0]", "variant")))
     reason = (
         F.when(F.col("payload").isNull(), "null_payload")
@@ -66,28 +66,40 @@ def classify_payloads(feed: DataFrame) -> DataFrame:
     return shaped.select(*cols, "bars", reason.alias("reason"))
 
 
+def _candle(bar: Column, position: Column) -> Column:
+    """A feed bar as a struct of its position, timestamp and values."""
+    seconds = F.try_variant_get(bar, "$[0]", "bigint")
+    # timestamps count microseconds in 64 bits; a time beyond that decodes as null instead of failing the job
+    in_range = seconds.between(F.lit(-(2**63) // 1_000_000 + 1), F.lit(2**63 // 1_000_000 - 1))
+    return F.struct(position.cast("int").alias("position"), F.when(in_range, F.timestamp_seconds(seconds)).alias("timestamp"),
+                    *[F.try_variant_get(bar, f"$[{FEED_FIELDS.index(c)}]", "decimal(20,8)").alias(c) for c in schemas.VALUE_COLUMNS])
+
+
+def decode_responses(classified: DataFrame) -> DataFrame:
+    """Accepted and rejected responses in one table, so that a job that needs both parses them once.
+
+    An accepted response has one row per bar, a rejected one a single row with its ``payload`` and ``reason`` and no position.
+    """
+    candles = F.when(F.col("reason").isNull(), F.transform("bars", _candle))
+    return classified.select(
+        *[c for c in classified.columns if c not in ("payload", "bars", "reason")],
+        F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"), "reason", F.explode_outer(candles).alias("bar")).select("*", "bar.*").drop("bar")
+
+
+def decoded_candles(responses: DataFrame) -> DataFrame:
+    """The candles among ``decode_responses``, without bars whose time no timestamp can hold."""
+    return responses.where(F.col("position").isNotNull() & F.col("timestamp").isNotNull()).drop("payload", "reason")
+
+
 def decode_bars(classified: DataFrame) -> DataFrame:
     """One candle per bar of every accepted response, with its 0-based position.
 
+    Bars are decoded before they become rows, so filters on candles don't decode them again.
     Rejected responses explode an empty value instead of being filtered out, which keeps
     the parse from being pushed into a filter below the deduplication."""
-    accepted_bars = F.when(F.col("reason").isNull(), F.col("bars"))
-    exploded = classified.select("fetch_id", "fetched_at", "symbol", "interval",
-                                 F.posexplode(accepted_bars).alias("position", "bar"))
-    item = F.try_variant_get(F.col("bar"), "$", "array<variant>")
-    exploded = exploded.select("fetch_id", "position", "fetched_at", "symbol", "interval", item.alias("items"))
-
-    def field(name):
-        return F.try_variant_get(F.col("items")[FEED_FIELDS.index(name)], "$", "decimal(20,8)").alias(name)
-
-    seconds = F.variant_get(F.col("items")[0], "$", "bigint")
-    # timestamps count microseconds in 64 bits; a time beyond that decodes as null instead of failing the job
-    in_range = seconds.between(F.lit(-(2**63) // 1_000_000 + 1), F.lit(2**63 // 1_000_000 - 1))
-    return exploded.select(
-        "fetch_id", F.col("position").cast("int").alias("position"), "fetched_at", "symbol", "interval",
-        F.when(in_range, F.timestamp_seconds(seconds)).alias("timestamp"),
-        *[field(c) for c in schemas.VALUE_COLUMNS],
-    )
+    candles = F.when(F.col("reason").isNull(), F.transform("bars", _candle))
+    return classified.select("fetch_id", "fetched_at", "symbol", "interval", F.explode(candles).alias("bar")).select(
+        "fetch_id", "bar.position", "fetched_at", "symbol", "interval", "bar.timestamp", *[f"bar.{c}" for c in schemas.VALUE_COLUMNS])
 
 
 def decode_feed(feed: DataFrame) -> DataFrame:
