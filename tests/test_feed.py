@@ -205,3 +205,9 @@ def test_bodies_that_are_nearly_json(spark):
     rows = [(i, "A", "1m", dt.datetime(2024, 1, 1), body) for i, body in enumerate(bodies)]
     found = ops.classify_payloads(spark.createDataFrame(rows, schemas.FEED_PAYLOADS)).collect()
     assert {r.payload: r.reason for r in found} == bodies
+
+
+def test_filters_on_candles_do_not_decode_bars_again(spark):
+    feed = spark.createDataFrame([], schemas.FEED_PAYLOADS)
+    plan = ops.final_versions(ops.decode_feed(feed))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("$[4]") == 1, plan
