@@ -18,15 +18,10 @@ from candlekit.sources.tables import append_candles, append_rows, read_or_empty,
 INGEST_COLUMNS = ["symbol", "interval", "timestamp", *schemas.VALUE_COLUMNS]
 
 
-def new_candles(spark, feed: DataFrame, store: DataFrame, staged) -> DataFrame:
-    """The candles of the feed's responses that the store does not hold yet.
-
-    Each candle's first arrival is written to the folder ``staged``, so the long responses are decoded once.
-    """
-    first = ops.dedupe_feed(ops.decode_feed(feed)).where(F.col("timestamp").isNotNull()).select(*INGEST_COLUMNS)
-    first.write.mode("errorifexists").parquet(staged)
-    kept = read_path(spark, staged, first.schema)
-    return ops.unstored(kept, store, kept.agg(F.min(F.unix_micros("timestamp"))).first()[0]).select(*INGEST_COLUMNS)
+def new_candles(decoded: DataFrame, store: DataFrame) -> DataFrame:
+    """The first arrivals among decoded bars whose natural key the store does not hold yet."""
+    bars = ops.decoded_candles(decoded)
+    return ops.unstored(ops.dedupe_feed(bars), store, bars.agg(F.min(F.unix_micros("timestamp"))).first()[0]).select(*INGEST_COLUMNS)
 
 
 def append_unheld(spark, rejects: DataFrame, quarantine_path) -> None:
@@ -42,8 +37,12 @@ def ingest_candles(spark, feed_path, store_path, run_dir, quarantine_path, count
     feed = read_path(spark, feed_path, schemas.FEED_PAYLOADS)
     store = read_or_empty(spark, store_path, schemas.CANDLES)
     greatest = store.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
-    appended = stage_numbered(new_candles(spark, feed, store, f"{run_dir}/first_arrivals"), f"{run_dir}/new_rows", "id", greatest)
-    append_unheld(spark, ops.rejected_payloads(ops.classify_payloads(feed)), quarantine_path)
+    # the long responses are parsed once: their bars and the rejected ones are written and read again
+    responses = ops.decode_responses(ops.classify_payloads(feed))
+    responses.write.mode("errorifexists").parquet(f"{run_dir}/decoded")
+    decoded = read_path(spark, f"{run_dir}/decoded", responses.schema)
+    appended = stage_numbered(new_candles(decoded, store), f"{run_dir}/new_rows", "id", greatest)
+    append_unheld(spark, ops.rejected_payloads(decoded), quarantine_path)
     append_candles(appended.select(*schemas.CANDLE_COLUMNS), store_path)
     append_rows(appended.groupBy(*schemas.SERIES_KEY).agg(F.count(F.lit(1)).alias("stored"))
                 .withColumn("run", F.lit(run_dir)), counts_path)

@@ -132,3 +132,15 @@ def test_quarantine_keeps_rejected_payloads_once(spark, data_root, workdir):
     raw = read_path(spark, f"{tables}/feed_payloads.parquet", schemas.FEED_PAYLOADS)
     joined = held.join(raw, ["fetch_id", "payload"], "left_semi")
     assert joined.count() == held.where(F.col("payload").isNotNull()).count()
+
+
+def test_ingest_parses_responses_once(spark, workdir, monkeypatch):
+    parsed, classify = [], ingest.ops.classify_payloads
+    monkeypatch.setattr(ingest.ops, "classify_payloads", lambda feed: parsed.append(1) or classify(feed))
+    at = dt.datetime(2023, 3, 1, tzinfo=dt.timezone.utc)
+    # responses made up for this test: a good one, one without bars and one that is no JSON
+    rows = [(1, "BTC-USD", "1m", at, "[[60,1,9,2,5,3],[120,1,9,2,6,3]]"), (2, "BTC-USD", "1m", at, "[]"), (3, "BTC-USD", "1m", at, "no")]
+    spark.createDataFrame(rows, schemas.FEED_PAYLOADS).write.parquet(f"{workdir}/feed")
+    out = ingest.ingest_candles(spark, f"{workdir}/feed", f"{workdir}/store", f"{workdir}/run", f"{workdir}/quarantine", f"{workdir}/counts")
+    assert sorted(int(r.close) for r in out.collect()) == [5, 6] and len(parsed) == 1
+    assert [(r.fetch_id, r.payload, r.reason) for r in spark.read.parquet(f"{workdir}/quarantine").collect()] == [(3, "no", "not_json")]
