@@ -1,6 +1,6 @@
 """Streaming landing of stored candles and streaming ingest of feed responses."""
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from candlekit import schemas
 from candlekit.operators import feed as feed_ops
@@ -46,10 +46,9 @@ def ingest_batch(spark, batch: DataFrame, batch_id: int, store_path: str, quaran
     arrival = batch.groupBy("fetch_id").agg(F.min("_landed").alias("_arrival"))
     classified = feed_ops.classify_payloads(batch.select(*feed_cols)).join(arrival, "fetch_id")
     quarantine = read_if_exists(spark, quarantine_path, schemas.QUARANTINE)
-    rejects = feed_ops.rejected_payloads(classified).join(quarantine.select("fetch_id"), "fetch_id", "left_anti")
-    decoded = feed_ops.decode_bars(classified.select("*")).join(
-        classified.select("fetch_id", "_arrival"), "fetch_id")
-    first = first_per_key(decoded.where(F.col("timestamp").isNotNull()), schemas.NATURAL_KEY, ["_arrival", "position"]).persist()
+    responses = feed_ops.decode_responses(classified).persist()
+    rejects = feed_ops.rejected_payloads(responses).join(quarantine.select("fetch_id"), "fetch_id", "left_anti")
+    first = first_per_key(feed_ops.decoded_candles(responses), schemas.NATURAL_KEY, ["_arrival", "position"]).persist()
     store = read_if_exists(spark, store_path, schemas.CANDLES)
     fresh = feed_ops.unstored(first, store, first.agg(F.min(F.unix_micros("timestamp"))).first()[0])
     base = store.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
@@ -66,17 +65,20 @@ def ingest_batch(spark, batch: DataFrame, batch_id: int, store_path: str, quaran
         rows.unpersist()
         rejects.unpersist()
         first.unpersist()
+        responses.unpersist()
 
 
 def streaming_feed_ingest(spark, feed_stream_path: str, store_path: str, quarantine_path: str, checkpoint: str,
-                          files_per_batch: int | None = None):
+                          files_per_batch: int | None = None, number: str | None = None):
     """Ingest feed responses continuously as they land. Batches run in arrival order, and
     inside a batch rows are ordered by the landing of their file and their row index in it,
-    so a key's values come from its first arrival in the stream whatever the batch size."""
-    stream = file_stream(spark, feed_stream_path, schemas.FEED_PAYLOADS, files_per_batch).select(
-        *schemas.FEED_PAYLOADS.fieldNames(),
-        F.struct(F.col("_metadata.file_modification_time"), F.col("_metadata.file_path"),
-                 F.col("_metadata.row_index")).alias("_landed"))
+    so a key's values come from its first arrival in the stream whatever the batch size.
+    ``number`` names a column of the files that numbers the responses as they landed; it replaces
+    that order where many tasks write files at once."""
+    schema = T.StructType([*schemas.FEED_PAYLOADS.fields, *([T.StructField(number, T.LongType())] if number else [])])
+    place = [number] if number else ["_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index"]
+    stream = file_stream(spark, feed_stream_path, schema, files_per_batch).select(
+        *schemas.FEED_PAYLOADS.fieldNames(), F.struct(*place).alias("_landed"))
     writer = stream.writeStream.foreachBatch(
         lambda df, batch_id: ingest_batch(spark, df, batch_id, store_path, quarantine_path))
     return run_until_caught_up(writer, checkpoint)

@@ -53,3 +53,22 @@ def test_streaming_ingest_keeps_first_landed_values_within_a_batch(spark, workdi
               for r in read_path(spark, f"{workdir}/store", schemas.CANDLES).collect()}
     assert stored == {1740960000: 2.5, 1740960060: 2.9}
     assert [r["fetch_id"] for r in read_path(spark, f"{workdir}/quarantine", schemas.QUARANTINE).collect()] == [9]
+
+
+def test_streaming_ingest_follows_the_number_of_landing(spark, workdir):
+    import datetime as dt
+
+    from pyspark.sql import types as T
+
+    from candlekit import schemas
+    from candlekit.streaming.landing import streaming_feed_ingest
+
+    at = dt.datetime(2023, 3, 1, tzinfo=dt.timezone.utc)
+    spark.createDataFrame([], schemas.CANDLES).write.parquet(f"{workdir}/store")
+    # the response that landed first is in the file written last; both are made up for this test
+    for number, close in ((2, 7), (1, 5)):
+        row = (number, "BTC-USD", "1m", at, f"[[60,1,9,2,{close},3]]", number)
+        schema = T.StructType([*schemas.FEED_PAYLOADS.fields, T.StructField("number", T.LongType())])
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(f"{workdir}/src")
+    streaming_feed_ingest(spark, f"{workdir}/src", f"{workdir}/store", f"{workdir}/quarantine", f"{workdir}/ckpt", number="number")
+    assert [int(r.close) for r in spark.read.parquet(f"{workdir}/store").collect()] == [5]
