@@ -4,8 +4,9 @@ Texts are sets of word shingles. A run deals all sets into buckets by a token sa
 and deals large buckets again by further sampled tokens; similar sets often share the whole path.
 Small buckets are compared all against all, and runs are repeated until the target recall is
 reached. Tokens are min-hash values, so two sets share one with a probability equal to their
-Jaccard similarity, and a comparison in a bucket estimates it. What the buckets connect is then
-compared exactly, on the whole sets, in blocks of bounded size.
+Jaccard similarity, and a comparison in a bucket estimates it. Sets that part where a large bucket
+is dealt again meet by short runs of tokens, of which similar sets always share one. What the buckets
+connect is then compared exactly, on the whole sets, in blocks of bounded size.
 
 Texts with the same shingles are joined as one set that stands for all its copies.
 """
@@ -92,7 +93,7 @@ def chosen_paths(sets, runs, depth=DEPTH):
                         ["set_id", "level", "bucket", "above"])
                     above = below
 
-    return sets.select("set_id", "tokens").mapInArrow(run, "set_id long, level int, bucket long, above long")
+    return sets.select("set_id", "tokens").mapInArrow(giving_back(run), "set_id long, level int, bucket long, above long")
 
 
 def small_buckets(paths, depth=DEPTH, most=BUCKET):
@@ -100,12 +101,48 @@ def small_buckets(paths, depth=DEPTH, most=BUCKET):
 
     Buckets with the same members are compared once. A last bucket can hold more than ``most`` sets; ``n`` is their number.
     """
-    sizes = paths.groupBy("level", "bucket", "above").agg(
-        F.count("*").alias("n"), F.sum(F.xxhash64("set_id") % (1 << 31)).alias("members"), F.min("set_id").alias("first")).where("n > 1")
+    sizes = _sizes(paths, "level", "bucket", "above")
     dealt_on = sizes.where((F.col("n") > most) & (F.col("level") < depth)).select(F.col("bucket").alias("above"))
     ends = sizes.where((F.col("n") <= most) | (F.col("level") == depth))
     chosen = ends.where("level = 1").unionByName(ends.where("level > 1").join(dealt_on, "above", "left_semi").select(ends.columns))
-    return chosen.groupBy("n", "members", "first").agg(F.min("bucket").alias("bucket")).select("bucket", "n")
+    return _different(chosen)
+
+
+def _sizes(members, *keys):
+    """Buckets of two sets or more with their number of sets, and what tells apart buckets with other members."""
+    return members.groupBy(*keys).agg(
+        F.count("*").alias("n"), F.sum(F.xxhash64("set_id") % (1 << 31)).alias("members"), F.min("set_id").alias("first")).where("n > 1")
+
+
+def _different(sizes):
+    return sizes.groupBy("n", "members", "first").agg(F.min("bucket").alias("bucket")).select("bucket", "n")
+
+
+def parted_sets(sets, runs, most=BUCKET):
+    """The sets that a run deals on from a first bucket of more than ``most`` sets, where similar ones may part."""
+    first = chosen_paths(sets, runs, depth=1)
+    large = first.groupBy("bucket").count().where(F.col("count") > most)
+    return sets.join(first.join(large, "bucket", "left_semi").select("set_id").distinct(), "set_id", "left_semi")
+
+
+def shared_parts(sets, least):
+    """Buckets in which any two sets meet that have at least ``least`` equal tokens: set_id and bucket.
+
+    Tokens are cut into one part more than tokens may differ, so that at least one part is equal.
+    """
+    parts = TOKENS - max(least, 1) + 1
+    width = TOKENS // parts
+
+    def run(batches):
+        for batch in batches:
+            tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), "u4").reshape(-1, TOKENS).astype("u8")
+            for part in range(parts):
+                bucket = mix(np.full(len(tokens), part + 1, "u8"))
+                for token in tokens[:, part * width:(part + 1) * width].T:
+                    bucket = mix(bucket * np.uint64(31) + mix(token + np.uint64(1)))
+                yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(bucket.view("i8"))], ["set_id", "bucket"])
+
+    return sets.select("set_id", "tokens").mapInArrow(giving_back(run), "set_id long, bucket long")
 
 
 def _groups(batches, keys):
@@ -162,14 +199,15 @@ def candidate_links(sets, runs, similarity=SIMILARITY):
 
     Buckets over ``BLOCK`` sets are cut into parts. Each two parts meet in a task of their own, so all members of a bucket are compared.
     """
-    paths = chosen_paths(sets, runs)
-    members = paths.select("bucket", "set_id").join(small_buckets(paths), "bucket")
+    least = math.ceil(TOKENS * (similarity - MARGIN * math.sqrt(similarity * (1 - similarity) / TOKENS)))
+    paths, shared = chosen_paths(sets, runs), shared_parts(parted_sets(sets, runs), least)
+    members = paths.select("bucket", "set_id").join(small_buckets(paths), "bucket").unionByName(
+        shared.join(_different(_sizes(shared, "bucket")), "bucket"))
     parts = F.ceil(F.col("n") / BLOCK).cast("int")
     cut = members.select("bucket", "set_id", parts.alias("parts"), F.pmod(F.xxhash64("set_id", "bucket"), parts).cast("int").alias("own"))
     met = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).where("parts = 1 OR own != other")
     dealt = met.select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "set_id").join(
         sets.select("set_id", "tokens"), "set_id")
-    least = similarity - MARGIN * math.sqrt(similarity * (1 - similarity) / TOKENS)
 
     def compare(batches):
         found, held = [], 0
@@ -177,7 +215,7 @@ def candidate_links(sets, runs, similarity=SIMILARITY):
             ids = group.column("set_id").to_numpy()
             if len(ids) > 1:
                 tokens = np.frombuffer(b"".join(group.column("tokens").to_pylist()), "u4").reshape(-1, TOKENS)
-                near = _linked(len(ids), lambda i, t=tokens: (t == t[i]).sum(1) >= least * TOKENS)
+                near = _linked(len(ids), lambda i, t=tokens: (t == t[i]).sum(1) >= least)
                 other = near != np.arange(len(ids))
                 found.append(np.column_stack([ids[near[other]], ids[other]]))
                 held += len(found[-1])
@@ -187,7 +225,7 @@ def candidate_links(sets, runs, similarity=SIMILARITY):
         yield _edges(found)
 
     ordered = dealt.select("bucket", "i", "j", "set_id", "tokens").repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j", "set_id")
-    return ordered.mapInArrow(compare, "a long, b long").where("a != b").distinct()
+    return ordered.mapInArrow(giving_back(compare), "a long, b long").where("a != b").distinct()
 
 
 def _edges(found):
@@ -242,7 +280,7 @@ def exact_links(members, similarity=SIMILARITY, block=BLOCK):
             yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(ids[roots]), pa.array(near @ copies.astype("i8"))], ["set_id", "root", "links"])
 
     ordered = dealt.repartition("label", "i", "j").sortWithinPartitions("label", "i", "j", "set_id")
-    return ordered.mapInArrow(compare, "set_id long, root long, links long")
+    return ordered.mapInArrow(giving_back(compare), "set_id long, root long, links long")
 
 
 def near_duplicates(docs, text="text", similarity=SIMILARITY, recall=RECALL, width=WIDTH):

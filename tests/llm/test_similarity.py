@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from candlekit.llm import fingerprints, jaccard_join, vector_search
-from candlekit.llm.shingles import shingle_chunks
+from candlekit.llm.shingles import mix, shingle_chunks
 
 
 def shingles(text, width=5):
@@ -73,6 +73,18 @@ def test_all_members_of_a_large_bucket_are_compared(spark):
     assert {(r.a, r.b) for r in jaccard_join.candidate_links(sets, 1).collect()} == {(i, i + 1) for i in range(0, n, 2)}
 
 
+def test_similar_sets_meet_though_a_large_bucket_parts_them(spark):
+    """All sets share the first bucket, which is too large; most pairs differ in one of the tokens by which it is dealt on."""
+    rng, n, size = np.random.default_rng(6), 2400, jaccard_join.TOKENS
+    tokens = np.repeat(rng.integers(0, 1 << 32, (n // 2, size), dtype="u4"), 2, axis=0)
+    for i in range(1, n, 2):
+        tokens[i, rng.choice(size, 24, replace=False)] = rng.integers(0, 1 << 32, 24, dtype="u4")
+    tokens[:, int(mix(mix(np.array([1], "u8")) + np.uint64(1))[0] % np.uint64(size))] = 7
+    sets = spark.createDataFrame([(i, bytearray(t.tobytes())) for i, t in enumerate(tokens)], "set_id long, tokens binary")
+    assert jaccard_join.chosen_paths(sets, 1, depth=1).select("bucket").distinct().count() == 1
+    assert {(r.a, r.b) for r in jaccard_join.candidate_links(sets, 1).collect()} == {(i, i + 1) for i in range(0, n, 2)}
+
+
 def test_last_buckets_keep_all_their_members(spark):
     rows = [(i, 1, 7, 0) for i in range(12)] + [(i, 2, 8, 7) for i in range(12)]
     paths = spark.createDataFrame(rows, "set_id long, level int, bucket long, above long")
