@@ -43,11 +43,15 @@ def working_folder(spark, label):
 
 
 def giving_back(step):
-    """The same Arrow step, after which a worker gives back the memory that Arrow keeps for later use."""
+    """The same Arrow step, after which a worker gives back the memory that Arrow and the C library keep for later use.
+
+    Workers serve one step after another, so what each of them kept would add up.
+    """
 
     def run(batches):
         yield from step(batches)
-        pa.default_memory_pool().release_unused()
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return run
 

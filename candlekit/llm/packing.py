@@ -230,7 +230,7 @@ def pack(pieces, documents, length=LENGTH, shard_documents=SHARD_DOCUMENTS):
         return pa.RecordBatch.from_arrays([*(batch.column(c) for c in names), pa.array(sequence), pa.array(offset)], [*names, "sequence_id", "offset"])
 
     shards = max(1, round(documents / shard_documents))
-    return pieces.select(*names).repartition(shards).mapInArrow(run, schema + ", sequence_id long, offset long")
+    return pieces.select(*names).repartition(shards).mapInArrow(giving_back(run), schema + ", sequence_id long, offset long")
 
 
 def sequences(packed):

@@ -19,7 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from candlekit.llm.batches import add_columns, ship_package
+from candlekit.llm.batches import add_columns, giving_back, ship_package
 from candlekit.llm.samples import label_totals, sample_per_label
 
 SAMPLE_PER_LABEL = 3000
@@ -123,7 +123,7 @@ def _phrases(text, lexicon):
     return found
 
 
-def _counts(sample, find, most_held=300_000):
+def _counts(sample, find, most_held=100_000):
     """Texts of each label that hold each word which ``find`` returns, summed up in each task before the shuffle."""
 
     def run(batches):
@@ -135,7 +135,7 @@ def _counts(sample, find, most_held=300_000):
                     yield _flush(held)
         yield _flush(held)
 
-    counted = sample.select("toxic", "text").mapInArrow(run, "word string, clean long, toxic long")
+    counted = sample.select("toxic", "text").mapInArrow(giving_back(run), "word string, clean long, toxic long")
     return counted.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
