@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from candlekit import cli, schemas
 from candlekit.plans import load, market, metrics_jobs, reporting
 from candlekit.sources.tables import append_partitioned, read_merged, read_path, replace_partitions, stage_numbered
-from helpers import candle, candles_df, ramp
+from helpers import START, candle, candles_df, ramp
 
 
 def _stored(spark, workdir, rows, offsets=()):
@@ -72,6 +72,23 @@ def test_catch_up_names_the_step_and_skips_empty_id_ranges(spark, workdir):
     assert sorted((r["id"], r["iteration"]) for r in out) == [(1, 1), (2, 1), (3, 1), (4, 1), (10**9, 250_000_000)]
 
 
+def test_catch_up_commits_each_step_without_reading_whole_tables_again(spark, workdir, monkeypatch):
+    # two rows a step; 6 is landed before, and ETH-USD has a landed row that the store lacks
+    rows = [candle(i, minute=i, close=1) for i in (1, 2)] + [candle(3, minute=1, ts=START, close=1)] + [candle(i, minute=i, close=1) for i in range(4, 9)]
+    rows += [candle(9, "ETH-USD", minute=3, close=1), candle(10, "ETH-USD", minute=4, close=1)]
+    _stored(spark, workdir, rows)
+    append_partitioned(candles_df(spark, [rows[5], candle(99, "ETH-USD", minute=9, close=1)]), f"{workdir}/landing")
+    reads, tables = [], load._tables
+    monkeypatch.setattr(load, "_tables", lambda *a: reads.append(1) or tables(*a))
+    out = load.catch_up_load(spark, *_paths(workdir), f"{workdir}/run", batch=2).collect()
+    # the first commit covers the row that was landed before, so 4 and 5 are late
+    assert sorted((r["id"], r["iteration"]) for r in out) == [(1, 1), (2, 1), (7, 4), (8, 4), (9, 5), (10, 5)]
+    log = read_path(spark, f"{workdir}/offsets", schemas.JOB_OFFSETS).select("symbol", F.unix_seconds("last_processed_ts").alias("at")).collect()
+    assert sorted((r["symbol"], (r["at"] - int(START.timestamp())) // 60) for r in log) == [("BTC-USD", 6), ("BTC-USD", 8), ("ETH-USD", 9)]
+    assert len(reads) == 2
+    assert load.process_candles(spark, *_paths(workdir), f"{workdir}/again").isEmpty()
+
+
 def test_numbers_are_consecutive_over_partitions(spark, workdir):
     rows = spark.range(1000).repartition(7).withColumnRenamed("id", "value")
     numbered = stage_numbered(rows, f"{workdir}/staged", "id", 41)
