@@ -1,35 +1,31 @@
-"""SentencePiece encoding and decoding as relational steps.
+"""SentencePiece encoding and decoding, a batch of documents at a time where the documents are.
 
-Every different word of the corpus is cut into all its substrings of bounded length, which are
-joined to the table of pieces: the matches are the edges of the word's lattice. Edges are grouped
-by word and folded with a higher-order ``aggregate``: the best path by piece scores (Viterbi) for
-unigram models, the model's merges in order of rank for byte-pair models. Documents then take the
-ids of their words, a part of the corpus at a time. Decoding looks up the piece of each id.
+Each different word of a batch has a lattice: its edges are the pieces that stand in it. All places of all words
+look for their pieces together. The edges are then folded to the word's pieces: the best path by piece scores
+(Viterbi) for unigram models, the model's merges in order of rank for byte-pair models. Documents take the ids of
+their words in the same step, so neither texts nor words are shuffled. Decoding looks up the piece of each id.
 
 The borders between a word's pieces are the bits of one number, so a fold's step is a few operations on whole
-numbers. Words over ``LONGEST_FOLDED`` characters don't fit and are cut up where their document is, by the same rule.
+numbers. Words over ``LONGEST_FOLDED`` characters don't fit, and are cut up one by one, by the same rule.
 """
 
 import re
 from array import array
+from collections import defaultdict
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-import regex
 import sentencepiece
 from pyspark.sql import functions as F
 
-from candlekit.llm.batches import add_columns, ship_package, working_folder
+from candlekit.llm.batches import add_columns, giving_back, ship_package
 
 SPACE = "▁"
 UNIGRAM, MERGES = "unigram", "merges"
-PART_CHARS = 8_000_000
 LONGEST_FOLDED = 40
-# Words end before a space. Where no piece holds a letter next to another sign, they also end between these.
-BY_SPACE = f"{SPACE}+[^{SPACE}]*"
-BY_KIND = rf"{SPACE}*(?:[\p{{L}}\p{{M}}]+|[^\p{{L}}\p{{M}}{SPACE}]+)|{SPACE}+"
-_MIXED = rf"[\p{{L}}\p{{M}}][^\p{{L}}\p{{M}}]|[^\p{{L}}\p{{M}}{SPACE}][\p{{L}}\p{{M}}]"
+ROWS, WORDS = 5000, 50_000
+_WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 _INNER_SPACE = re.compile(f"[^{SPACE}]{SPACE}")
 
 
@@ -43,88 +39,161 @@ def piece_table(spark, model_path):
     return spark.createDataFrame(rows, "piece string, byte int, id int, score double")
 
 
-def word_pattern(pieces):
-    """The pattern of the shortest words that no piece of the model reaches out of."""
-    return BY_KIND if pieces.where(F.col("piece").rlike(_MIXED)).isEmpty() else BY_SPACE
-
-
-def words(text, pattern=BY_SPACE):
-    """Column: a text's words, each with the spaces before it (the text begins with one); an empty text has none."""
-    marked = F.concat(F.lit(SPACE), F.replace(text, F.lit(" "), F.lit(SPACE)))
-    return F.when(F.length(text) > 0, F.regexp_extract_all(marked, F.lit(f"({pattern})"), F.lit(1))).otherwise(F.array().cast("array<string>"))
+def encode_words(different, pieces, kind=MERGES):
+    """Ids of each word: word and ids. Characters without a piece become the pieces of their bytes."""
+    lattices = WordLattices(LongWords(pieces, kind))
+    return add_columns(different.select("word"), "ids array<int>", lambda batch: [_lists(*lattices.encode(batch.column("word").to_pylist()))])
 
 
-def lattice(different, pieces, longest):
-    """Edges of every word, best score first and leftmost of equals: word and edges.
+def encode(docs, pieces, text="text", kind=MERGES):
+    """Encode every whole text: doc_id and ids. A null or empty text has no ids.
 
-    An edge has its cost (the score's opposite), start, end and id. Its two ends are also given as the bits of
-    ``ends``, and the places between them as those of ``inner``.
+    Each row is encoded on its own, repeated rows and ids too.
     """
-    n = F.length("word")
-    starts = different.select("word", F.explode(F.sequence(F.lit(0), n - 1)).alias("start"))
-    cut = starts.select("word", "start", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), n - F.col("start")))).alias("size"))
-    cut = cut.withColumn("piece", F.substr("word", F.col("start") + 1, F.col("size")))
-    edges = cut.join(F.broadcast(pieces.where("piece IS NOT NULL").select("piece", "id", "score")), "piece", "left").where("id IS NOT NULL OR size = 1")
-    edge = F.expr("""struct(-score AS cost, start, start + size AS end, id, shiftleft(1L, start) | shiftleft(1L, start + size) AS ends,
-                            shiftleft(1L, start + size) - shiftleft(2L, start) AS inner)""")
-    return edges.groupBy("word").agg(F.sort_array(F.collect_list(edge)).alias("edges"))
-
-
-# Borders of the path of greatest score sum (Viterbi); characters without a piece cost most. The fold walks
-# the places of a word; its state holds the best score and the borders up to each place so far.
-BEST_PATH = """
-element_at(aggregate(sequence(1, length(word)), array(struct(0D AS score, 1L AS borders)), (state, place) ->
-  concat(state, array(array_max(transform(filter(edges, e -> e.end = place), e -> struct(
-    get(state, e.start).score - coalesce(e.cost, 1e6D) AS score, get(state, e.start).borders | e.ends AS borders)))))), -1).borders"""
-
-# Borders that a byte-pair model's merges leave. A piece ranks behind the pieces it is merged from, so merges
-# come in the order of the edges, and one pass makes them all: an edge that spans two pieces joins them.
-MERGED_PATH = """
-aggregate(edges, shiftleft(2L, length(word)) - 1, (borders, e) ->
-  if((borders & e.ends) = e.ends AND bit_count(borders & e.inner) = 1, borders & ~e.inner, borders))"""
-
+    ship_package(docs.sparkSession)
+    lattices = WordLattices(LongWords(pieces, kind))
 
-def encode_words(different, pieces, kind=MERGES):
-    """Ids of each different word: word and ids. Characters without a piece become the pieces of their bytes."""
-    longest = pieces.agg(F.max(F.length("piece"))).first()[0]
-    byte_ids = {r.byte: r.id for r in pieces.where("byte IS NOT NULL").collect()}
-    by_byte = F.array(*(F.lit(byte_ids.get(b)).cast("int") for b in range(256)))
+    def run(batches):
+        for batch in batches:
+            for start in range(0, batch.num_rows, ROWS):
+                part = batch.slice(start, ROWS)
+                yield pa.RecordBatch.from_arrays([part.column(0), lattices.encode_texts(part.column(1))], ["doc_id", "ids"])
 
-    def ids(edge):
-        raw = F.hex(F.encode(F.substr("word", edge["start"] + 1, F.lit(1)), "UTF-8"))
-        return F.when(edge["id"].isNotNull(), F.array(edge["id"])).otherwise(F.transform(
-            F.sequence(F.lit(1), F.length(raw), F.lit(2)), lambda k: F.get(by_byte, F.conv(F.substr(raw, k, F.lit(2)), 16, 10).cast("int"))))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col(text).alias("text"))
+    return texts.mapInArrow(giving_back(run), "doc_id long, ids array<int>")
 
-    folded = lattice(different, pieces, longest).withColumn("borders", F.expr(MERGED_PATH if kind == MERGES else BEST_PATH))
-    taken = F.expr("array_sort(transform(filter(edges, e -> (borders & (e.ends | e.inner)) = e.ends), e -> struct(e.start, e.id)))")
-    return folded.select("word", taken.alias("taken")).select("word", F.flatten(F.transform("taken", ids)).alias("ids"))
 
+class WordLattices:
+    """Encodes many words at once.
 
-def encode(docs, pieces, text="text", kind=MERGES):
-    """Encode every whole text: doc_id and ids. A null or empty text has no ids.
-
-    Each row is encoded on its own, repeated rows and ids too. Documents are dealt into parts of
-    about ``PART_CHARS`` characters. The different words of each part are listed, every different
-    word is encoded once, and each part then looks up the ids of its own words. The list of words
-    goes to the shared checkpoint folder.
+    The pieces are a tree: ``steps`` has a number for each pair of a node and the letter that follows, ``nodes`` the
+    node it leads to. ``ids``, ``scores`` and ``ranks`` (best score first) are those of the piece that ends at a node.
+    The root, 0, stands for a character without a piece.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
-    chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    parts, pattern = max(least, chars // PART_CHARS), word_pattern(pieces)
-    texts = texts.withColumn("part", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)))
-    listed = f"{working_folder(spark, 'pieces')}/words"
-    each = texts.select("part", F.explode(words(F.col("text"), pattern)).alias("word"))
-    each.where(F.length("word") <= LONGEST_FOLDED).distinct().write.parquet(listed)
-    needed = spark.read.schema("part long, word string").parquet(listed)
-    # words are small but take long to encode, so their number of partitions must not follow their bytes
-    coded = encode_words(needed.select("word").distinct().repartition(parts, "word"), pieces, kind)
-    known = needed.join(coded, "word").select("part", "word", "ids")
-    cutter = LongWords(pieces, kind)
-    return texts.groupBy("part").cogroup(known.groupBy("part")).applyInArrow(
-        lambda texts, known: _look_up(texts, known, cutter, pattern), "doc_id long, ids array<int>")
+
+    def __init__(self, cutter):
+        steps, ends = {}, {}
+        for piece, (score, piece_id) in cutter.pieces.items():
+            node = 0
+            for letter in map(ord, piece):
+                node = steps.setdefault(node << 21 | letter, len(steps) + 1)
+            ends[node] = score, piece_id
+        self.cutter, self.steps = cutter, np.array(sorted(steps), "i8")
+        self.nodes = np.array([steps[k] for k in self.steps.tolist()], "i8")
+        self.ids, self.scores, self.ranks = np.full(len(steps) + 1, -1, "i4"), np.zeros(len(steps) + 1), np.zeros(len(steps) + 1, "i8")
+        self.scores[0], held = -1e6, np.array(list(ends), "i8")
+        self.scores[held], self.ids[held] = np.array(list(ends.values())).T
+        self.ranks[held] = np.unique(-self.scores[held], return_inverse=True)[1]
+
+    def edges(self, words, sizes):
+        """Every piece in every word, and every character without one: number of the word, start, size, node and first letter."""
+        letters = np.frombuffer("".join(words).encode("utf-32-le"), "u4").astype("i8")
+        word = np.repeat(np.arange(len(words)), sizes)
+        start = np.arange(len(letters)) - (np.cumsum(sizes) - sizes)[word]
+        left, place, node, found = sizes[word] - start, np.arange(len(letters)), np.zeros(len(letters), "i8"), []
+        for size in range(1, self.cutter.longest + 1):
+            inside = left[place] >= size
+            place, node = place[inside], node[inside]
+            step = node << 21 | letters[place + size - 1]
+            at = np.minimum(np.searchsorted(self.steps, step), len(self.steps) - 1)
+            known = self.steps[at] == step
+            place, node = place[known], self.nodes[at[known]]
+            held = self.ids[node] >= 0
+            found.append((place[held], np.full(held.sum(), size), node[held]))
+        bare = np.ones(len(letters), bool)
+        bare[found[0][0]] = False
+        bare = np.flatnonzero(bare)
+        found.append((bare, np.ones_like(bare), np.zeros_like(bare)))
+        place, size, node = map(np.concatenate, zip(*found, strict=True))
+        return word[place], start[place], size, node, letters[place]
+
+    def merged(self, sizes, word, start, size, node):
+        """Borders that a byte-pair model's merges leave.
+
+        A piece ranks behind the pieces it is merged from, so merges come in the order of the edges, and one pass
+        makes them all: an edge that spans two pieces joins them. Each turn takes the next edge of every word.
+        """
+        wide = size > 1
+        ranked = np.sort((word[wide] * len(self.ids) + self.ranks[node[wide]]) << 12 | start[wide] << 6 | size[wide])
+        first, end = ranked >> 6 & 63, (ranked >> 6 & 63) + (ranked & 63)
+        ends, inner = 1 << first | 1 << end, (1 << end) - (2 << first)
+        count = np.bincount(word[wide], minlength=len(sizes))
+        begin, borders = np.cumsum(count) - count, (2 << sizes) - 1
+        order = np.argsort(-count, kind="stable")
+        fewest = -count[order]
+        for turn in range(count.max(initial=0)):
+            active = order[:np.searchsorted(fewest, -turn)]
+            edge, held = begin[active] + turn, borders[active]
+            between = held & inner[edge]
+            joins = ((held & ends[edge]) == ends[edge]) & (between != 0) & (between & (between - 1) == 0)
+            borders[active[joins]] &= ~inner[edge[joins]]
+        return borders
+
+    def best(self, sizes, word, start, size, node):
+        """Borders of the path of greatest score sum (Viterbi): the best way to each place, from the first to the last."""
+        score = np.full((len(sizes), LONGEST_FOLDED + 1), -np.inf)
+        borders = np.ones(score.shape, "i8")
+        score[:, 0], end = 0, start + size
+        order = np.lexsort((size, end))
+        # edges of one end and size belong to different words
+        for group in np.split(order, np.flatnonzero(np.diff((end << 6 | size)[order])) + 1):
+            w, a, b = word[group], start[group], end[group]
+            reached = score[w, a] + self.scores[node[group]]
+            better = reached > score[w, b]
+            w, a, b = w[better], a[better], b[better]
+            score[w, b], borders[w, b] = reached[better], borders[w, a] | 1 << b
+        return borders[np.arange(len(sizes)), sizes]
+
+    def fold(self, words):
+        """Ids of words of up to ``LONGEST_FOLDED`` characters, one after another, and how many each word has."""
+        sizes = np.fromiter(map(len, words), "i8", len(words))
+        word, start, size, node, letter = self.edges(words, sizes)
+        borders = (self.merged if self.cutter.kind == MERGES else self.best)(sizes, word, start, size, node)
+        ends = 1 << start | 1 << start + size
+        taken = np.flatnonzero((borders[word] & ((2 << start + size) - (1 << start))) == ends)
+        taken = taken[np.argsort(word[taken] << 6 | start[taken])]
+        ids, times = self.ids[node[taken]], np.ones(len(taken), "i8")
+        bare = ids < 0
+        raw = [chr(c).encode() for c in letter[taken[bare]].tolist()]
+        times[bare] = list(map(len, raw))
+        ids = np.repeat(ids, times)
+        ids[ids < 0] = [self.cutter.bytes[b] for b in b"".join(raw)]
+        return ids, np.bincount(word[taken], times, len(words)).astype("i8")
+
+    def encode(self, words, index=None):
+        """Ids of all words, or of those that ``index`` numbers, one after another, and how many each has."""
+        values, counts = [np.zeros(0, "i4")], [np.zeros(0, "i8")]
+        for first in range(0, len(words), WORDS):
+            ids, count = self.fold([w if len(w) <= LONGEST_FOLDED else "" for w in words[first:first + WORDS]])
+            values.append(ids)
+            counts.append(count)
+        count = np.concatenate(counts)
+        begin, total = np.cumsum(count) - count, count.sum()
+        for i, word in enumerate(words):
+            if len(word) > LONGEST_FOLDED:
+                values.append(np.fromiter(self.cutter.ids(word), "i4"))
+                begin[i], count[i] = total, len(values[-1])
+                total += count[i]
+        index = np.arange(len(words)) if index is None else index
+        sizes = count[index]
+        places = np.repeat(begin[index] - np.cumsum(sizes) + sizes, sizes)
+        return np.concatenate(values)[places + np.arange(len(places))], sizes
+
+    def encode_texts(self, column):
+        """Ids of every text of an Arrow column; each different word is encoded once."""
+        numbers, index, ends = defaultdict(), array("q"), [0]
+        numbers.default_factory = numbers.__len__
+        for value in column:
+            if content := value.as_py():
+                index.extend(map(numbers.__getitem__, _WORD.findall(SPACE + content.replace(" ", SPACE))))
+            ends.append(len(index))
+        values, sizes = self.encode(list(numbers), np.array(index, "i8"))
+        return _lists(values, np.diff(np.concatenate([[0], np.cumsum(sizes)])[ends]))
+
+
+def _lists(values, counts):
+    """An Arrow list column of ``counts`` values a row."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(values, pa.int32()))
 
 
 class LongWords:
@@ -176,19 +245,6 @@ class LongWords:
         return ends[-2::-1]
 
 
-def _look_up(texts, known, cutter, pattern):
-    """Ids of each text of a part from the ids of the part's words."""
-    ids_of = dict(zip(known.column("word").to_pylist(), known.column("ids").to_pylist(), strict=True))
-    find, ids, ends = regex.compile(pattern).findall, array("i"), [0]
-    for value in texts.column("text"):
-        content = value.as_py()
-        for word in find(SPACE + content.replace(" ", SPACE)) if content else ():
-            # a letter that only one of the two Unicode versions knows makes other words, which are not listed
-            ids.extend(ids_of.get(word) or cutter.ids(word))
-        ends.append(len(ids))
-    return pa.table({"doc_id": texts.column("doc_id"), "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.array(ids, "i4")))})
-
-
 def decode(encoded, pieces):
     """Add ``text`` to encoded documents, the reverse of ``encode`` but for the sign ``▁``, which comes back as a space.
 

@@ -109,6 +109,18 @@ def test_piece_lattice_equals_the_library_and_decodes(spark):
     assert [decoded[i] for i in range(len(texts))] == [t.replace("▁", " ") for t in texts]
 
 
+def test_texts_are_encoded_where_they_are(spark):
+    path = vocabulary("piece_bpe_32k.model")
+    library, pieces = sentencepiece.SentencePieceProcessor(model_file=path), piece_lattice.piece_table(spark, path)
+    # characters without a piece inside words, and words as long as a lattice can be and one longer
+    texts = ["one\ntwo 𝄞x𝄞\n\n end", "thethethe " + "ab" * 19 + "c " + "ab" * 20, "  two  spaces ", "\n"]
+    encoded = piece_lattice.encode(documents(spark, texts), pieces)
+    found = {r.doc_id: r.ids for r in encoded.collect()}
+    assert [found[i] for i in range(len(texts))] == [library.encode(t) for t in texts]
+    plan = encoded._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan, plan
+
+
 def test_encoded_documents_decode_to_their_texts(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     expected = sorted((r.doc_id, hashlib.sha256((r.text or "").encode()).hexdigest()) for r in docs.collect())
