@@ -12,7 +12,7 @@ from candlekit import schemas
 from candlekit.functions.intervals import interval_seconds, is_known_interval
 from candlekit.functions.timefmt import seconds_between
 from candlekit.operators.dedup import first_per_key
-from candlekit.operators.quality import failed_checks
+from candlekit.operators.quality import is_sound
 
 # Positions of the bar fields in a feed response element, in the feed's order.
 FEED_FIELDS = ["time", "low", "high", "open", "close", "volume"]
@@ -67,12 +67,25 @@ def classify_payloads(feed: DataFrame) -> DataFrame:
 
 
 def _candle(bar: Column, position: Column) -> Column:
-    """A feed bar as a struct of its position, timestamp and values."""
-    seconds = F.try_variant_get(bar, "$[0]", "bigint")
+    """A feed bar with the texts of its values (``_with_texts``) as a struct of its position, timestamp and values."""
+
+    def value(field, kind):
+        return F.coalesce(F.get(bar["texts"], F.lit(field)).try_cast(kind), F.try_variant_get(bar["bar"], f"$[{field}]", kind))
+
     # timestamps count microseconds in 64 bits; a time beyond that decodes as null instead of failing the job
-    in_range = seconds.between(F.lit(-(2**63) // 1_000_000 + 1), F.lit(2**63 // 1_000_000 - 1))
-    return F.struct(position.cast("int").alias("position"), F.when(in_range, F.timestamp_seconds(seconds)).alias("timestamp"),
-                    *[F.try_variant_get(bar, f"$[{FEED_FIELDS.index(c)}]", "decimal(20,8)").alias(c) for c in schemas.VALUE_COLUMNS])
+    in_range = value(0, "bigint").between(F.lit(-(2**63) // 1_000_000 + 1), F.lit(2**63 // 1_000_000 - 1))
+    return F.struct(position.cast("int").alias("position"), F.when(in_range, F.timestamp_seconds(value(0, "bigint"))).alias("timestamp"),
+                    *[value(FEED_FIELDS.index(c), "decimal(20,8)").alias(c) for c in schemas.VALUE_COLUMNS])
+
+
+def _with_texts(bar: Column) -> Column:
+    """A bar and the texts of its values if all are plain numbers: casting a text takes far less time than casting a variant."""
+    numbers = F.regexp_extract(bar.cast("string"), r"^\[([-0-9.,]+)\]$", 1)
+    return F.struct(bar.alias("bar"), F.split(numbers, ",").alias("texts"))
+
+
+def _candles(bars) -> Column:
+    return F.transform(F.transform(bars, _with_texts), _candle)
 
 
 def decode_responses(classified: DataFrame) -> DataFrame:
@@ -80,7 +93,7 @@ def decode_responses(classified: DataFrame) -> DataFrame:
 
     An accepted response has one row per bar, a rejected one a single row with its ``payload`` and ``reason`` and no position.
     """
-    candles = F.when(F.col("reason").isNull(), F.transform("bars", _candle))
+    candles = F.when(F.col("reason").isNull(), _candles("bars"))
     return classified.select(
         *[c for c in classified.columns if c not in ("payload", "bars", "reason")],
         F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"), "reason", F.explode_outer(candles).alias("bar")).select("*", "bar.*").drop("bar")
@@ -97,7 +110,7 @@ def decode_bars(classified: DataFrame) -> DataFrame:
     Bars are decoded before they become rows, so filters on candles don't decode them again.
     Rejected responses explode an empty value instead of being filtered out, which keeps
     the parse from being pushed into a filter below the deduplication."""
-    candles = F.when(F.col("reason").isNull(), F.transform("bars", _candle))
+    candles = F.when(F.col("reason").isNull(), _candles("bars"))
     return classified.select("fetch_id", "fetched_at", "symbol", "interval", F.explode(candles).alias("bar")).select(
         "fetch_id", "bar.position", "fetched_at", "symbol", "interval", "bar.timestamp", *[f"bar.{c}" for c in schemas.VALUE_COLUMNS])
 
@@ -128,7 +141,7 @@ def final_versions(decoded: DataFrame) -> DataFrame:
     """The final values of every candle: those of the latest response fetched after its bucket closed, if
     they pass all checks. Candles without such a response are left out."""
     closed = F.unix_micros("timestamp") + interval_seconds(F.col("interval")).cast("long") * 1_000_000
-    sound = decoded.where((F.unix_micros("fetched_at") >= closed) & (F.size(failed_checks()) == 0))
+    sound = decoded.where((F.unix_micros("fetched_at") >= closed) & is_sound())
     latest = F.max_by(F.struct(*schemas.VALUE_COLUMNS), F.struct(*ARRIVAL_ORDER)).alias("latest")
     return sound.groupBy(*schemas.NATURAL_KEY).agg(latest).select(*schemas.NATURAL_KEY, "latest.*")
 

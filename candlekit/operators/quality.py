@@ -1,5 +1,8 @@
 """Market-rule checks on stored candles, gaps inside series, and daily coverage."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from candlekit import schemas
@@ -9,10 +12,10 @@ from candlekit.functions.timefmt import MICROS, seconds_between, utc_date
 PRICES = ["open", "high", "low", "close"]
 
 
-def failed_checks(c=F.col) -> F.Column:
-    """Sorted array of the codes of every failed check; empty for a clean candle."""
+def _checks(c):
+    """Code and condition of every check; a candle fails a check whose condition is true."""
     length = interval_seconds(c("interval"))
-    checks = [
+    return [
         ("unknown_interval", ~F.coalesce(is_known_interval(c("interval")), F.lit(False))),
         ("misaligned_time", F.unix_micros(c("timestamp")) % (length.cast("long") * MICROS) != 0),
         ("null_price", F.greatest(*[c(p).isNull().cast("int") for p in PRICES]) == 1),
@@ -23,10 +26,19 @@ def failed_checks(c=F.col) -> F.Column:
         ("open_outside_range", (c("open") < c("low")) | (c("open") > c("high"))),
         ("close_outside_range", (c("close") < c("low")) | (c("close") > c("high"))),
     ]
-    flags = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(code)) for code, cond in checks])
+
+
+def failed_checks(c=F.col) -> F.Column:
+    """Sorted array of the codes of every failed check; empty for a clean candle."""
+    flags = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(code)) for code, cond in _checks(c)])
     return F.array_sort(F.filter(flags, lambda x: x.isNotNull()))
 
 
+def is_sound(c=F.col) -> F.Column:
+    """Whether a candle passes every check, without listing those that fail."""
+    return ~reduce(or_, [F.coalesce(cond, F.lit(False)) for _, cond in _checks(c)])
+
+
 def with_reasons(store: DataFrame) -> DataFrame:
     return store.withColumn("reasons", failed_checks())
 

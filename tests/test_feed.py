@@ -7,9 +7,11 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from candlekit import schemas
 from candlekit.operators import feed as ops
+from candlekit.operators.quality import failed_checks, is_sound
 from candlekit.plans import feed as plans
 
 KNOWN = {"1m": 60, "5m": 300, "15m": 900, "1h": 3600}
@@ -211,3 +213,27 @@ def test_filters_on_candles_do_not_decode_bars_again(spark):
     feed = spark.createDataFrame([], schemas.FEED_PAYLOADS)
     plan = ops.final_versions(ops.decode_feed(feed))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("$[4]") == 1, plan
+
+
+def test_bars_of_unusual_values(spark):
+    # made up for this test: values that are no plain numbers, or that candles can't hold
+    body = """[[1700000040, "1.5", 4e0, 2.123456785, [3, 9], 1e30], [1700000100, 1.50, 4, -2, 123456789012.5, 1234567890123],
+               [1700000160, "1,2", null, {"a": 7}, 0.000000005, 7, 8]]"""
+    decoded = ops.decode_feed(spark.createDataFrame([(1, "A", "1m", dt.datetime(2024, 1, 1), body)], schemas.FEED_PAYLOADS))
+    found = [tuple(r) for r in decoded.orderBy("position").select("low", "high", "open", "close", "volume").collect()]
+    assert found == [tuple(map(_dec, row)) for row in (("1.5", 4, "2.12345679", None, None), ("1.5", 4, -2, "123456789012.5", None),
+                                                       (None, None, None, "0.00000001", 7))]
+
+
+def test_final_versions_do_not_list_failed_checks(spark):
+    feed = spark.createDataFrame([], schemas.FEED_PAYLOADS)
+    plan = ops.final_versions(ops.decode_feed(feed))._jdf.queryExecution().optimizedPlan().toString()
+    assert "open_outside_range" not in plan, plan
+
+
+def test_sound_candles_fail_no_check(spark, sf0001):
+    store = spark.read.schema(schemas.CANDLES).parquet(f"{sf0001}/market_candles.parquet")
+    odd = store.limit(50).selectExpr("id", "symbol", "if(id % 3 = 0, '2m', interval) AS interval", "timestamp", "open", "if(id % 5 = 0, NULL, high) AS high", "low", "close", "-volume AS volume")
+    candles = store.unionByName(odd.to(schemas.CANDLES))
+    assert candles.where(is_sound() != (F.size(failed_checks()) == 0)).isEmpty()
+    assert not candles.where(~is_sound()).isEmpty() and candles.where(is_sound().isNull()).isEmpty()
