@@ -31,17 +31,20 @@ METRICS_LOG_SCHEMA = T.StructType([*schemas.METRICS.fields, T.StructField("batch
 
 def metrics_batch(spark, batch: DataFrame, batch_id: int, state_path: str, metrics_log: str, alerts_log: str,
                   k: float = 3.0) -> None:
-    rows = dedupe_landed(batch.select(*schemas.CANDLE_COLUMNS))
+    arrived = batch.select(*schemas.CANDLE_COLUMNS)
+    # one row per touched series, worked out first: knowing how few there are, Spark reads only their part of the
+    # state and filters it where it lies, instead of shuffling all of it
+    since = arrived.groupBy(*schemas.SERIES_KEY).agg(F.min("timestamp").alias("timestamp")).persist()
+    since.count()
     state = read_if_exists(spark, state_path, schemas.CANDLES)
     # seen rows of the touched series from the batch's earliest time on, plus the rows before
     # it that any recomputed frame can reach
-    seen = with_context(state, rows, REACH + 1)
-    new = rows.join(seen.select(*schemas.NATURAL_KEY, F.col("id").alias("_old")), schemas.NATURAL_KEY, "left").where(
-        F.col("_old").isNull() | (F.col("id") < F.col("_old"))).drop("_old")
-    inputs = seen.withColumn("_new", F.lit(0)).unionByName(new.withColumn("_new", F.lit(1)))
-    # when a key arrives again with a smaller id, the new row replaces the seen one
-    current = inputs.withColumn("_rk", F.row_number().over(
-        Window.partitionBy(*schemas.NATURAL_KEY).orderBy(F.desc("_new")))).where(F.col("_rk") == 1).drop("_rk")
+    seen = with_context(state, since, REACH + 1)
+    inputs = seen.withColumn("_new", F.lit(0)).unionByName(dedupe_landed(arrived).withColumn("_new", F.lit(1)))
+    # when a key arrives again, the smaller id stays: the seen row if they are equal, the new one if neither has an id
+    first = [F.asc_nulls_last("id"), F.when(F.col("id").isNull(), -F.col("_new")).otherwise(F.col("_new"))]
+    current = inputs.repartition(*schemas.SERIES_KEY).withColumn("_rk", F.row_number().over(
+        Window.partitionBy(*schemas.NATURAL_KEY).orderBy(*first))).where(F.col("_rk") == 1).drop("_rk")
     touched = F.max("_new").over(series_window().rowsBetween(-REACH, 0))
     computed = with_indicators(current).withColumn("_touched", touched)
     computed = computed.withColumn(
@@ -58,9 +61,11 @@ def metrics_batch(spark, batch: DataFrame, batch_id: int, state_path: str, metri
                                    F.try_divide(F.col("vol_5"), F.col("_baseline")).alias("ratio"),
                                    F.coalesce(flagged, F.lit(False)).alias("flagged"),
                                    F.lit(batch_id).cast("long").alias("batch_id")), alerts_log)
-        append_partitioned(new.select(*schemas.CANDLE_COLUMNS), state_path)
+        # every new row is among the emitted ones
+        append_partitioned(emitted.where(F.col("_new") == 1).select(*schemas.CANDLE_COLUMNS), state_path)
     finally:
         emitted.unpersist()
+        since.unpersist()
 
 
 def streaming_metrics(spark, landed_stream_path: str, state_path, metrics_log: str, alerts_log: str,

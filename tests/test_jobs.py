@@ -84,6 +84,37 @@ def test_streaming_metrics_with_out_of_order_arrival_equal_batch(spark, data_roo
     _assert_same(g, e)
 
 
+def _candles(spark, rows):
+    """One candle per (id, symbol, minute, close)."""
+    rows = spark.createDataFrame(rows, "id long, symbol string, minute long, close double")
+    return rows.select("id", "symbol", F.lit("1m").alias("interval"), F.timestamp_seconds(F.col("minute") * 60).alias("timestamp"),
+                       *[F.col("close").cast(schemas.PRICE).alias(c) for c in schemas.VALUE_COLUMNS])
+
+
+def test_streaming_metrics_keep_the_smaller_id_of_a_key_that_arrives_again(spark, workdir):
+    ids = {"smaller": (5, 3), "equal": (5, 5), "greater": (5, 7), "had none": (None, 4), "has none": (5, None), "no ids": (None, None)}
+    for n in (0, 1):
+        stream_metrics.metrics_batch(spark, _candles(spark, [(v[n], s, 1, n + 1.0) for s, v in ids.items()]), n, f"{workdir}/state",
+                                     f"{workdir}/mlog", f"{workdir}/alog")
+    got = {r.symbol: int(r.close) for r in stream_metrics.current_metrics(spark, f"{workdir}/mlog").collect()}
+    assert got == {"smaller": 2, "equal": 1, "greater": 1, "had none": 2, "has none": 1, "no ids": 2}
+    assert spark.read.parquet(f"{workdir}/state").count() == 9
+
+
+def test_streaming_metrics_read_a_batch_twice_at_most(spark, workdir):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for b in batches:
+            read.add(b.num_rows)
+            yield b
+
+    for n in (0, 1):
+        rows = _candles(spark, [(100 * n + i, f"S{i % 5}", 20 * n + i // 5, 1.0 + i) for i in range(100)])
+        stream_metrics.metrics_batch(spark, rows.mapInArrow(counted, rows.schema), n, f"{workdir}/state", f"{workdir}/mlog", f"{workdir}/alog")
+    assert read.value <= 2 * 200
+
+
 def test_streaming_rollup_equals_batch(spark, data_root, workdir):
     tables = f"{data_root}/sf0.001"
     store = read_table(spark, tables, "market_candles")
