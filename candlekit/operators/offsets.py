metrics_repair: read only the series that late rows belong to

Symptom: To find the candles after late rows, metrics_repair shuffled the whole landing table once it had more than a few series, even when no row was late. The offset commit of every load did the same with the landing table's keys.
Evidence: On 600,038 landed candles without late rows the search for them shuffled 27.5 MB and the offset commit 4.3 MB; on a table a tenth of that size the offset commit shuffled next to nothing. Shuffles grew as power 1.05 of the input, CPU seconds as power 0.80.
Fix: The late rows are written first. Spark then knows how few they are and reads only the landing partitions of their series. The offset commit reduces landed rows to one per series before its join.
Effect: at 1 GB of input CPU 996 -> 1000 s, shuffle 1.28 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.89 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 169 -> 117 MB; at 6 GB of input CPU 4332 -> 3415 s, shuffle 7.97 -> 6.13 GB, spill 0.00 -> 0.00 GB, read 6.93 -> 5.39 GB, longest task 95 -> 51 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1182 -> 841 s, shuffle 1.28 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 0.89 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 169 -> 117 MB.

@@ -72,10 +72,13 @@ def high_water_marks(rows: DataFrame) -> DataFrame:
 
 def commit_rows(landed_after: DataFrame, loaded: DataFrame, job: str = LOAD_JOB) -> DataFrame:
     """Offset rows to append after a load: per loaded series, its greatest landed timestamp
-    (over previously landed rows and the new ones together)."""
+    (over previously landed rows and the new ones together).
+
+    Landed rows are reduced to one per series before the join, so they are not shuffled. Spark
+    moves the join below that by itself where the loaded series are few enough to broadcast."""
     loaded_series = loaded.select(*schemas.SERIES_KEY).distinct()
-    marks = landed_after.join(loaded_series, schemas.SERIES_KEY, "left_semi").groupBy(*schemas.SERIES_KEY).agg(
-        F.max("timestamp").alias("last_processed_ts"))
+    marks = landed_after.groupBy(*schemas.SERIES_KEY).agg(F.max("timestamp").alias("last_processed_ts")).join(
+        loaded_series, schemas.SERIES_KEY, "left_semi")
     return marks.select(F.lit(job).alias("job_name"), *schemas.SERIES_KEY, "last_processed_ts")
 
 

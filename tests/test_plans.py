@@ -2,8 +2,12 @@
 
 import pytest
 
+from candlekit import schemas
+from candlekit.operators.offsets import commit_rows
 from candlekit.plans import feed, indicators, market, offsets, store
 from candlekit.plans.market import summary_as_of
+from candlekit.plans.metrics_jobs import rows_of_series
+from candlekit.sources.tables import append_partitioned, read_path, read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
@@ -33,3 +37,23 @@ def test_read_queries_run_without_python(spark, data_root, query):
     plan = _plan(query(spark, f"{data_root}/sf0.001"))
     assert not any(node in plan for node in PYTHON_NODES)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_landed_rows_are_reduced_to_series_before_the_offset_join(spark, data_root):
+    landed = read_table(spark, f"{data_root}/sf0.001", "bronze_candles")
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with many series
+    try:
+        plan = commit_rows(landed, landed.where("id < 50"))._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    assert plan.index("Join LeftSemi") < plan.index("max(timestamp")
+
+
+def test_rows_of_few_series_are_read_from_their_partitions(spark, data_root, workdir):
+    append_partitioned(read_table(spark, f"{data_root}/sf0.001", "bronze_candles"), f"{workdir}/landing")
+    landed = read_path(spark, f"{workdir}/landing", schemas.CANDLES)
+    landed.where("symbol = 'BTC-USD' AND interval = '1m'").limit(3).write.parquet(f"{workdir}/late")
+    found = rows_of_series(landed, spark.read.parquet(f"{workdir}/late"))
+    assert "dynamicpruning" in _plan(found)
+    assert found.count() == landed.where("symbol = 'BTC-USD' AND interval = '1m'").count() > 3
