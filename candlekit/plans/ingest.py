@@ -42,7 +42,9 @@ def ingest_candles(spark, feed_path, store_path, run_dir, quarantine_path, count
     responses.write.mode("errorifexists").parquet(f"{run_dir}/decoded")
     decoded = read_path(spark, f"{run_dir}/decoded", responses.schema)
     appended = stage_numbered(new_candles(decoded, store), f"{run_dir}/new_rows", "id", greatest)
-    append_unheld(spark, ops.rejected_payloads(decoded), quarantine_path)
+    # the few rejected responses are picked from all bars once
+    ops.rejected_payloads(decoded).write.mode("errorifexists").parquet(f"{run_dir}/rejects")
+    append_unheld(spark, read_path(spark, f"{run_dir}/rejects", schemas.QUARANTINE), quarantine_path)
     append_candles(appended.select(*schemas.CANDLE_COLUMNS), store_path)
     append_rows(appended.groupBy(*schemas.SERIES_KEY).agg(F.count(F.lit(1)).alias("stored"))
                 .withColumn("run", F.lit(run_dir)), counts_path)

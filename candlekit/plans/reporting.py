@@ -16,15 +16,16 @@ from candlekit.sources.tables import read_merged, read_path, replace_partitions
 REPORT_COLUMNS = ["date", "report", "total_stocks", "avg_volatility"]
 
 
-def _as_of(metrics, as_of):
-    return instant_literal(as_of) if as_of is not None else metrics.agg(F.max("timestamp")).scalar()
+def _as_of(snapshot, as_of):
+    # the newest time with metrics is that of a symbol's latest row, so the snapshot has it
+    return instant_literal(as_of) if as_of is not None else snapshot.agg(F.max("timestamp")).scalar()
 
 
-def report_row(metrics: DataFrame, as_of_col, generator=None, k: int = 5) -> DataFrame:
+def report_row(metrics: DataFrame, as_of=None, generator=None, k: int = 5) -> DataFrame:
     """One report row (plus the summary counts) from a metrics table."""
-    figures = with_prompt(report_figures(snap.latest_snapshot(metrics), k))
-    narrated = narrate(figures, generator)
-    dated = narrated.withColumn("date", utc_day_text(as_of_col))
+    snapshot = snap.latest_snapshot(metrics)
+    narrated = narrate(with_prompt(report_figures(snapshot, k)), generator)
+    dated = narrated.withColumn("date", utc_day_text(_as_of(snapshot, as_of)))
     return dated.select(
         "date",
         report_text.markdown_report(F.col("date"), F.col("narrative"), F.col("statistics")).alias("report"),
@@ -49,7 +50,7 @@ def build_and_store_report(spark, metrics_path, reports_path, markdown_path, run
     ``as_of`` only labels the report and defaults to the newest time with metrics.
     """
     metrics = read_merged(spark, metrics_path, schemas.METRICS)
-    row = report_row(metrics, _as_of(metrics, as_of), generator, k)
+    row = report_row(metrics, as_of, generator, k)
     staged = f"{run_dir}/report"
     row.write.mode("errorifexists").parquet(staged)
     kept = spark.read.parquet(staged)

@@ -64,6 +64,12 @@ def test_report_twice_keeps_one_row_per_date(spark, data_root, workdir):
         d == "date=2025-03-09" for d in os.listdir(f"{workdir}/markdown"))
 
 
+def test_report_is_dated_by_the_newest_metrics_of_any_series(spark, workdir):
+    metrics_jobs.metrics_of(_candles(spark, [(1, "A", 5, 1.0), (2, "A", 3000, 1.0), (3, "B", 9, 1.0), (4, "C", None, 1.0)])).write.parquet(f"{workdir}/m")
+    row = reporting.report_row(spark.read.parquet(f"{workdir}/m")).first()
+    assert (row["date"], row["total_stocks"]) == ("1970-01-03", 3)
+
+
 def _files_in_order(spark, df, order, folder, files=4):
     ranked = df.withColumn("_slice", F.ntile(files).over(Window.orderBy(*order)))
     for i in range(1, files + 1):

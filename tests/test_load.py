@@ -144,3 +144,9 @@ def test_ingest_parses_responses_once(spark, workdir, monkeypatch):
     out = ingest.ingest_candles(spark, f"{workdir}/feed", f"{workdir}/store", f"{workdir}/run", f"{workdir}/quarantine", f"{workdir}/counts")
     assert sorted(int(r.close) for r in out.collect()) == [5, 6] and len(parsed) == 1
     assert [(r.fetch_id, r.payload, r.reason) for r in spark.read.parquet(f"{workdir}/quarantine").collect()] == [(3, "no", "not_json")]
+
+
+def test_ingest_of_an_empty_feed_stores_nothing(spark, workdir):
+    spark.createDataFrame([], schemas.FEED_PAYLOADS).write.parquet(f"{workdir}/feed")
+    out = ingest.ingest_candles(spark, f"{workdir}/feed", f"{workdir}/store", f"{workdir}/run", f"{workdir}/quarantine", f"{workdir}/counts")
+    assert out.count() == 0 and not os.path.exists(f"{workdir}/quarantine")
